@@ -15,7 +15,7 @@ from glimmer.functions import profiles as prof
 from glimmer.functions.names import IMAGE_NAME_PATTERN
 from glimmer.functions.text import from_hex, to_hex
 from glimmer.operators import matching, pixels, store
-from glimmer.plans import gallery
+from glimmer.plans import classification, gallery, screening, text_tables
 from glimmer.sources.blobs import export_files
 from glimmer.workspace import fresh_folder, write_table
 
@@ -240,3 +240,84 @@ def pack_wide_table(spark: SparkSession, tables: str) -> DataFrame:
     profiled = pixels.profiles(named, ["name"]).where(F.col("profile").isNotNull())
     cells = pack_wide_rows(profiled, work)
     return write_table(cells, f"{work}/cells")
+
+
+# ---- stock screening --------------------------------------------------------
+
+def _screening_inputs(spark: SparkSession, tables: str):
+    return (table(spark, tables, "watchlist"), table(spark, tables, "daily_bars"),
+            table(spark, tables, "company_pages"))
+
+
+def download_enrich_prices(spark: SparkSession, tables: str) -> DataFrame:
+    """Enriched daily series of the watch list (adjusted, averaged, described)."""
+    work = fresh_folder(spark, "download_enrich_prices")
+    return screening.enrich(*_screening_inputs(spark, tables), work)
+
+
+def company_descriptions(spark: SparkSession, tables: str) -> DataFrame:
+    """Latest stored profile page of each watched company and its description."""
+    watchlist, _, pages = _screening_inputs(spark, tables)
+    return screening.descriptions(watchlist, pages)
+
+
+def log_returns(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily log return of every watched symbol's adjusted close."""
+    watchlist, bars, _ = _screening_inputs(spark, tables)
+    return screening.returns(watchlist, bars)
+
+
+def stock_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Score of every watched symbol from bullish days and relative stability."""
+    work = fresh_folder(spark, "stock_scores")
+    watchlist, bars, pages = _screening_inputs(spark, tables)
+    enriched = screening.enrich(watchlist, bars, pages, work)
+    return screening.score_symbols(enriched, watchlist, work)
+
+
+def screen_recommend_stocks(spark: SparkSession, tables: str) -> DataFrame:
+    """The five best-scoring watched symbols, read from the saved enriched series."""
+    work = fresh_folder(spark, "screen_recommend_stocks")
+    watchlist, bars, pages = _screening_inputs(spark, tables)
+    screening.enrich(watchlist, bars, pages, work)
+    return screening.recommend(f"{work}/enriched", watchlist, work)
+
+
+# ---- text tables ------------------------------------------------------------
+
+def people_age_view(spark: SparkSession, tables: str) -> DataFrame:
+    """Upper-cased names of people aged strictly between 28 and 30."""
+    work = fresh_folder(spark, "people_age_view")
+    return text_tables.people_in_age_range(table(spark, tables, "people_lines"), work)
+
+
+def describe_people_schema(spark: SparkSession, tables: str) -> DataFrame:
+    """Column names and types of the parsed person table."""
+    return text_tables.people_schema(table(spark, tables, "people_lines"))
+
+
+def load_student_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Create the student table if absent, append the lines, return the table."""
+    return text_tables.load_student_table(table(spark, tables, "student_lines"))
+
+
+def list_warehouse_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """Tables of the warehouse's default database."""
+    table(spark, tables, "student_lines")
+    return text_tables.warehouse_tables(spark)
+
+
+# ---- classification ---------------------------------------------------------
+
+def train_evaluate_mlp(spark: SparkSession, tables: str) -> DataFrame:
+    """Held-out accuracy of a 4-5-4-3 perceptron on the labelled points."""
+    work = fresh_folder(spark, "train_evaluate_mlp")
+    summary, _ = classification.train_and_evaluate(table(spark, tables, "labeled_points"), work)
+    return summary
+
+
+def predict_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """Predicted class and true label of every held-out labelled point."""
+    work = fresh_folder(spark, "predict_labels")
+    _, predictions = classification.train_and_evaluate(table(spark, tables, "labeled_points"), work)
+    return predictions
