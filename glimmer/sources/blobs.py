@@ -54,6 +54,19 @@ def _open_filesystem(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
+MAX_NAME_BYTES = 255
+NAME_CHUNK = 200
+
+
+def storage_path(name: str) -> str:
+    """Relative storage path of a file name: names longer than a file system
+    allows are cut into folders of at most 200 characters, whose joined
+    segments spell the name."""
+    if len(name.encode("utf-8")) <= MAX_NAME_BYTES:
+        return name
+    return "/".join(name[i:i + NAME_CHUNK] for i in range(0, len(name), NAME_CHUNK))
+
+
 def write_files(df: DataFrame, folder: str, name_col: str, content_col: str) -> DataFrame:
     """Write each row's bytes to ``folder/<name>``; returns the manifest
     ``(file_name, length)`` lazily. Run an action on it to write."""
@@ -66,7 +79,10 @@ def write_files(df: DataFrame, folder: str, name_col: str, content_col: str) ->
             lengths = []
             for name, content in zip(names, contents):
                 data = content or b""
-                with filesystem.open_output_stream(f"{base}/{name}") as out:
+                target = f"{base}/{storage_path(name)}"
+                if "/" in storage_path(name):
+                    filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                with filesystem.open_output_stream(target) as out:
                     out.write(data)
                 lengths.append(len(data))
             yield pa.RecordBatch.from_pydict({
