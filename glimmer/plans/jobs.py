@@ -17,6 +17,8 @@ from glimmer.functions.text import from_hex, to_hex
 from glimmer.operators import matching, pixels, store
 from glimmer.plans import classification, gallery, screening, text_tables
 from glimmer.sources.blobs import export_files
+from glimmer.streaming import jobs as streams
+from glimmer.streaming.snapshots import stream_table
 from glimmer.workspace import fresh_folder, write_table
 
 
@@ -321,3 +323,37 @@ def predict_labels(spark: SparkSession, tables: str) -> DataFrame:
     work = fresh_folder(spark, "predict_labels")
     _, predictions = classification.train_and_evaluate(table(spark, tables, "labeled_points"), work)
     return predictions
+
+
+# ---- streams ------------------------------------------------------------------
+
+def match_uploads_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Match each upload as it arrives in the upload stream, once per upload."""
+    work = fresh_folder(spark, "match_uploads_stream")
+    current = gallery.compact_store(table(spark, tables, "feature_puts"), work)
+    uploads = stream_table(spark, tables, "uploads")
+    return streams.match_upload_stream(uploads, current, f"{work}/out", f"{work}/checkpoint", work)
+
+
+def stream_feature_store(spark: SparkSession, tables: str) -> DataFrame:
+    """The current feature store, kept up to date while the put log streams in."""
+    work = fresh_folder(spark, "stream_feature_store")
+    puts = stream_table(spark, tables, "feature_puts")
+    return streams.maintain_feature_store(puts, f"{work}/store", f"{work}/checkpoint")
+
+
+def stream_gallery_index(spark: SparkSession, tables: str) -> DataFrame:
+    """The feature store, kept current while gallery files land."""
+    work = fresh_folder(spark, "stream_gallery_index")
+    current = gallery.compact_store(table(spark, tables, "feature_puts"), work)
+    files = stream_table(spark, tables, "photo_files")
+    return streams.maintain_gallery_index(files, current, f"{work}/index", f"{work}/checkpoint",
+                                          work)
+
+
+def stream_stock_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Every watched symbol's score, kept current while daily bars stream in."""
+    work = fresh_folder(spark, "stream_stock_scores")
+    bars = stream_table(spark, tables, "daily_bars")
+    return streams.maintain_stock_scores(bars, table(spark, tables, "watchlist"),
+                                         f"{work}/scores", f"{work}/checkpoint")
