@@ -110,26 +110,32 @@ def _sum(cols: list[Column]) -> Column:
 
 def with_pair_distances(pairs: DataFrame, a_prefix: str, b_prefix: str,
                         floored: str | None = "distance",
-                        numerator: str | None = None) -> DataFrame:
-    """Add the floored variance of ``a - b`` (BIGINT) and/or the exact numerator
-    ``30 * sum(d^2) - (sum d)^2`` for value columns ``a0..a29`` and ``b0..b29``."""
+                        numerator: str | None = None,
+                        keep: list[str] | None = None) -> DataFrame:
+    """Floored variance of ``a - b`` (BIGINT) and/or the exact numerator
+    ``30 * sum(d^2) - (sum d)^2`` for value columns ``a0..a29`` and ``b0..b29``.
+
+    Returns the ``keep`` columns plus the requested measures. Every projection
+    stays below Spark's field limit for whole-stage code generation, and all
+    arithmetic is on integers.
+    """
     n = PROFILE_LENGTH
+    keep = list(keep or [])
     d = [f"_d{i}" for i in range(n)]
     diffs = [(F.col(f"{a_prefix}{i}") - F.col(f"{b_prefix}{i}")).cast("bigint").alias(d[i])
              for i in range(n)]
-    out = pairs.select("*", *diffs)
-    out = out.withColumn("_dsum", _sum([F.col(c) for c in d]))
-    added = []
+    out = pairs.select(*keep, *diffs)
+    out = out.select(*keep, *d, F.expr(" + ".join(d)).alias("_dsum"))
+    measures = []
     if numerator:
-        squares = _sum([F.col(c) * F.col(c) for c in d])
-        out = out.withColumn(numerator, F.lit(n) * squares - F.col("_dsum") * F.col("_dsum"))
-        added.append(numerator)
+        squares = " + ".join(f"{c} * {c}" for c in d)
+        measures.append(F.expr(f"{n} * ({squares}) - _dsum * _dsum").alias(numerator))
     if floored:
-        out = out.withColumn("_dmean", F.floor(F.col("_dsum") / F.lit(n)))
-        # Each square is a non-negative integer far below 2^53: the double
-        # quotient floors exactly.
-        terms = [F.floor(((F.col(c) - F.col("_dmean")) * (F.col(c) - F.col("_dmean"))) / F.lit(n))
-                 for c in d]
-        out = out.withColumn(floored, _sum(terms).cast("bigint"))
-        added.append(floored)
-    return out.drop(*d, "_dsum", "_dmean")
+        # floor(sum / 30): integer division truncates toward zero, so negative
+        # sums with a remainder step down by one.
+        mean = f"(_dsum div {n} - CASE WHEN _dsum % {n} < 0 THEN 1 ELSE 0 END)"
+        out = out.select("*", F.expr(mean).alias("_dmean"))
+        # Squares are never negative, so integer division floors them.
+        terms = " + ".join(f"(({c} - _dmean) * ({c} - _dmean)) div {n}" for c in d)
+        measures.append(F.expr(terms).alias(floored))
+    return out.select(*keep, *measures)
