@@ -1,0 +1,3 @@
+-- Columns of the parsed person table: every field is text.
+SELECT * FROM (VALUES (1, 'id', 'string'), (2, 'name', 'string'), (3, 'age', 'string'))
+  AS t(position, col_name, data_type)
