@@ -1,0 +1,224 @@
+"""Multi-scale face detection with a caller-supplied Haar cascade.
+
+The model is a boosted cascade of Haar-like features in the OpenCV XML layout
+(``<cascade>`` with ``<stages>`` of stump classifiers and ``<features>`` of
+weighted rectangles); the caller passes its text, which travels to the tasks
+with the closure. Detection follows Viola and Jones (2001): an image pyramid,
+integral images, variance-normalised feature values, stage-wise rejection and
+neighbour grouping of the surviving windows. Every window of one pyramid level
+is evaluated at once with NumPy. Tilted features are not supported.
+
+Presets: cat faces (scale 1.10, 3 neighbours) and human faces (scale 1.14,
+5 neighbours), both with a 5 x 5 minimum size.
+"""
+
+from __future__ import annotations
+
+import xml.etree.ElementTree as ET
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from glimmer.operators.pixels import _images, to_gray
+from glimmer.workspace import ship_package
+
+PRESETS = {
+    "cat": {"scale_factor": 1.10, "min_neighbors": 3, "min_size": (5, 5)},
+    "human": {"scale_factor": 1.14, "min_neighbors": 5, "min_size": (5, 5)},
+}
+GROUP_EPS = 0.2
+
+
+@dataclass
+class Cascade:
+    width: int
+    height: int
+    stages: list[tuple[float, list[tuple[int, float, float, float]]]]
+    features: list[list[tuple[int, int, int, int, float]]]
+
+
+def parse_cascade(text: str) -> Cascade:
+    """Read an OpenCV Haar cascade (new XML layout, stump classifiers)."""
+    root = ET.fromstring(text)
+    node = root.find("cascade") if root.tag != "cascade" else root
+    width = int(node.findtext("width"))
+    height = int(node.findtext("height"))
+    stages = []
+    for stage in node.find("stages"):
+        threshold = float(stage.findtext("stageThreshold"))
+        weak = []
+        for clf in stage.find("weakClassifiers"):
+            internal = clf.findtext("internalNodes").split()
+            leaves = [float(x) for x in clf.findtext("leafValues").split()]
+            if len(internal) != 4 or len(leaves) != 2:
+                raise ValueError("only single-split (stump) classifiers are supported")
+            weak.append((int(internal[2]), float(internal[3]), leaves[0], leaves[1]))
+        stages.append((threshold, weak))
+    features = []
+    for feat in node.find("features"):
+        if (feat.findtext("tilted") or "0").strip() not in ("0", ""):
+            raise ValueError("tilted features are not supported")
+        rects = []
+        for r in feat.find("rects"):
+            x, y, w, h, weight = r.text.split()
+            rects.append((int(x), int(y), int(w), int(h), float(weight)))
+        features.append(rects)
+    return Cascade(width, height, stages, features)
+
+
+def _integral(img: np.ndarray) -> np.ndarray:
+    out = np.zeros((img.shape[0] + 1, img.shape[1] + 1), dtype=np.float64)
+    out[1:, 1:] = img.cumsum(axis=0).cumsum(axis=1)
+    return out
+
+
+def _box_sums(ii: np.ndarray, x: int, y: int, w: int, h: int, ny: int, nx: int) -> np.ndarray:
+    """Sums of the ``w x h`` box at offset (x, y) of every window position."""
+    return (ii[y + h:y + h + ny, x + w:x + w + nx] - ii[y:y + ny, x + w:x + w + nx]
+            - ii[y + h:y + h + ny, x:x + nx] + ii[y:y + ny, x:x + nx])
+
+
+def _resize_linear(gray: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
+    h, w = gray.shape
+    ys = np.clip((np.arange(out_h) + 0.5) * h / out_h - 0.5, 0, h - 1)
+    xs = np.clip((np.arange(out_w) + 0.5) * w / out_w - 0.5, 0, w - 1)
+    y0, x0 = np.floor(ys).astype(int), np.floor(xs).astype(int)
+    y1, x1 = np.minimum(y0 + 1, h - 1), np.minimum(x0 + 1, w - 1)
+    fy, fx = (ys - y0)[:, None], (xs - x0)[None, :]
+    g = gray.astype(np.float64)
+    top = g[y0][:, x0] * (1 - fx) + g[y0][:, x1] * fx
+    bottom = g[y1][:, x0] * (1 - fx) + g[y1][:, x1] * fx
+    return np.rint(top * (1 - fy) + bottom * fy)
+
+
+def _windows(cascade: Cascade, gray: np.ndarray) -> np.ndarray:
+    """Boolean map of window positions that pass every stage."""
+    ii = _integral(gray)
+    sq = _integral(gray * gray)
+    ny = gray.shape[0] - cascade.height + 1
+    nx = gray.shape[1] - cascade.width + 1
+    nw, nh = cascade.width - 2, cascade.height - 2
+    area = float(nw * nh)
+    s = _box_sums(ii, 1, 1, nw, nh, ny, nx)
+    s2 = _box_sums(sq, 1, 1, nw, nh, ny, nx)
+    norm = area * s2 - s * s
+    norm = np.where(norm > 0, np.sqrt(np.maximum(norm, 0)), 1.0)
+    alive = np.ones((ny, nx), dtype=bool)
+    cache: dict[int, np.ndarray] = {}
+    for threshold, weak in cascade.stages:
+        total = np.zeros((ny, nx), dtype=np.float64)
+        for feature, node_threshold, left, right in weak:
+            if feature not in cache:
+                value = np.zeros((ny, nx), dtype=np.float64)
+                for x, y, w, h, weight in cascade.features[feature]:
+                    value += weight * _box_sums(ii, x, y, w, h, ny, nx)
+                cache[feature] = value
+            total += np.where(cache[feature] < node_threshold * norm, left, right)
+        alive &= total >= threshold
+        if not alive.any():
+            break
+    return alive
+
+
+def _group(rects: list[tuple[int, int, int, int]], min_neighbors: int, eps: float = GROUP_EPS
+           ) -> list[tuple[int, int, int, int]]:
+    """Merge similar detections; keep clusters with more than ``min_neighbors``
+    members, averaged.
+
+    Two boxes are similar when every edge differs by at most ``eps`` times
+    their mean smaller side. Boxes are bucketed by position on a grid as wide
+    as the largest such tolerance, so each box is only compared with boxes in
+    the neighbouring buckets.
+    """
+    n = len(rects)
+    if n == 0:
+        return []
+    labels = list(range(n))
+
+    def find(i: int) -> int:
+        while labels[i] != i:
+            labels[i] = labels[labels[i]]
+            i = labels[i]
+        return i
+
+    cell = max(1.0, eps * max(r[2] + r[3] for r in rects) * 0.5)
+    buckets: dict[tuple[int, int], list[int]] = {}
+    for i, (x, y, _, _) in enumerate(rects):
+        buckets.setdefault((int(x // cell), int(y // cell)), []).append(i)
+    for (bx, by), members in buckets.items():
+        near = [j for dx in (-1, 0, 1) for dy in (-1, 0, 1) for j in buckets.get((bx + dx, by + dy), [])]
+        for i in members:
+            a = rects[i]
+            for j in near:
+                if j <= i:
+                    continue
+                b = rects[j]
+                delta = eps * (min(a[2], b[2]) + min(a[3], b[3])) * 0.5
+                if (abs(a[0] - b[0]) <= delta and abs(a[1] - b[1]) <= delta
+                        and abs(a[0] + a[2] - b[0] - b[2]) <= delta
+                        and abs(a[1] + a[3] - b[1] - b[3]) <= delta):
+                    labels[find(i)] = find(j)
+    clusters: dict[int, list[tuple[int, int, int, int]]] = {}
+    for i in range(n):
+        clusters.setdefault(find(i), []).append(rects[i])
+    out = []
+    for members in clusters.values():
+        if len(members) > min_neighbors:
+            m = np.asarray(members, dtype=np.float64).mean(axis=0)
+            out.append(tuple(int(round(v)) for v in m))
+    return out
+
+
+def detect(cascade: Cascade, bgr: np.ndarray, scale_factor: float, min_neighbors: int,
+           min_size: tuple[int, int]) -> list[tuple[int, int, int, int]]:
+    """Face boxes ``(x, y, w, h)`` of one B-G-R image, ordered by (y, x, w, h)."""
+    gray = to_gray(bgr).astype(np.float64)
+    h, w = gray.shape
+    found = []
+    factor = 1.0
+    while True:
+        win_w, win_h = int(round(cascade.width * factor)), int(round(cascade.height * factor))
+        sw, sh = int(round(w / factor)), int(round(h / factor))
+        if sw < cascade.width or sh < cascade.height:
+            break
+        if win_w >= min_size[0] and win_h >= min_size[1]:
+            level = gray if factor == 1.0 else _resize_linear(gray, sh, sw)
+            passed = _windows(cascade, level)
+            # Windows step by two pixels of the scaled image up to a factor of 2.
+            step = 1 if factor > 2 else 2
+            ys, xs = np.nonzero(passed[::step, ::step])
+            found += [(int(round(x * step * factor)), int(round(y * step * factor)), win_w, win_h)
+                      for y, x in zip(ys, xs)]
+        factor *= scale_factor
+    boxes = _group(found, min_neighbors)
+    return sorted(boxes, key=lambda b: (b[1], b[0], b[2], b[3]))
+
+
+def detect_faces(images: DataFrame, cascade_xml: str, preset: str = "human", key: str = "path"
+                 ) -> DataFrame:
+    """``(key, face_no, x, y, w, h)``: every box found in every decodable image
+    (zero or more rows per image), ``face_no`` in (y, x, w, h) order."""
+    params = PRESETS[preset]
+    key_type = images.schema[key].dataType.simpleString()
+
+    def run(batches):
+        cascade = parse_cascade(cascade_xml)
+        for batch in batches:
+            keys = batch.column(key).to_pylist()
+            out = {key: [], "face_no": [], "x": [], "y": [], "w": [], "h": []}
+            for i, img in _images(batch):
+                if img is None:
+                    continue
+                for n, (x, y, w, h) in enumerate(detect(cascade, img, params["scale_factor"],
+                                                        params["min_neighbors"], params["min_size"])):
+                    for col, v in zip((key, "face_no", "x", "y", "w", "h"), (keys[i], n, x, y, w, h)):
+                        out[col].append(v)
+            yield pa.RecordBatch.from_pydict({
+                key: pa.array(out[key], batch.schema.field(key).type),
+                **{c: pa.array(out[c], pa.int32()) for c in ("face_no", "x", "y", "w", "h")}})
+
+    ship_package(images.sparkSession)
+    return images.select(key, "height", "width", "n_channels", "data").mapInArrow(
+        run, f"`{key}` {key_type}, face_no int, x int, y int, w int, h int")

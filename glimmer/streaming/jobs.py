@@ -39,12 +39,13 @@ SEEN_SCHEMA = ("upload_id bigint")
 
 
 def match_upload_stream(uploads: DataFrame, store: DataFrame, out: str, checkpoint: str,
-                        work: str) -> DataFrame:
+                        work: str, profile=gallery.probe_profiles) -> DataFrame:
     """Match every upload of a stream against the store's valid profiles, once.
 
     ``out/matches`` holds one row per distinct decodable upload; ``out/seen``
     the ids already handled (a redelivered upload is skipped in later batches);
-    ``out/rejected`` the uploads that fail to decode.
+    ``out/rejected`` the uploads that fail to decode. ``profile`` turns a
+    batch of uploads into ``(upload_id, profile)`` (whole photo by default).
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -54,7 +55,7 @@ def match_upload_stream(uploads: DataFrame, store: DataFrame, out: str, checkpoi
             fresh = fresh.join(seen, "upload_id", "left_anti")
         attempt = _attempt(work, batch_id)
         fresh = write_table(fresh.select("upload_id", "content"), f"{attempt}/uploads")
-        probes = gallery.probe_profiles(fresh, attempt)
+        probes = profile(fresh, attempt)
         if probes.isEmpty():
             matches = spark.createDataFrame([], MATCH_SCHEMA)
         else:

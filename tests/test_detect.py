@@ -1,0 +1,34 @@
+"""Cascade detection finds a planted pattern."""
+
+import numpy as np
+
+from glimmer.operators import detect
+
+# A one-stage cascade made up for the test: a dark band above a light band.
+BANDS = """<opencv_storage><cascade>
+<height>24</height><width>24</width>
+<stages><_><stageThreshold>0.0</stageThreshold><weakClassifiers>
+<_><internalNodes>0 -1 0 0.9</internalNodes><leafValues>-1.0 1.0</leafValues></_>
+</weakClassifiers></_></stages>
+<features><_><rects><_>0 0 24 12 -1.</_><_>0 12 24 12 1.</_></rects><tilted>0</tilted></_></features>
+</cascade></opencv_storage>"""
+
+
+def test_planted_pattern_is_found():
+    cascade = detect.parse_cascade(BANDS)
+    img = np.full((90, 90, 3), 128, dtype=np.uint8)
+    img[30:42, 40:64] = 0          # dark band
+    img[42:54, 40:64] = 255        # light band below it
+    boxes = detect.detect(cascade, img, 1.1, 1, (5, 5))
+    assert any(abs(x - 40) <= 3 and abs(y - 30) <= 3 and 22 <= w <= 28 for x, y, w, h in boxes)
+    assert boxes == sorted(boxes, key=lambda b: (b[1], b[0], b[2], b[3]))
+
+
+def test_flat_image_has_no_faces():
+    cascade = detect.parse_cascade(BANDS)
+    assert detect.detect(cascade, np.full((60, 60, 3), 90, dtype=np.uint8), 1.1, 1, (5, 5)) == []
+
+
+def test_grouping_keeps_dense_clusters():
+    rects = [(10 + i % 2, 10, 24, 24) for i in range(5)] + [(70, 70, 24, 24)]
+    assert detect._group(rects, 3) == [(10, 10, 24, 24)]
