@@ -44,3 +44,10 @@ def parse_labelled(lines: DataFrame, num_features: int = 4, classes: int = 3
         array_to_vector(dense).alias("features"))
     invalid = parsed.where(~good).select("line_id", "line")
     return out, invalid
+
+
+def read_libsvm(spark, path: str, num_features: int = 4) -> DataFrame:
+    """LIBSVM files read by Spark's ``libsvm`` source: ``(label, features)``
+    with sparse vectors. Use :func:`parse_labelled` for text that may hold
+    malformed lines, which that source rejects as a whole."""
+    return spark.read.format("libsvm").option("numFeatures", num_features).load(path)
