@@ -64,9 +64,12 @@ def ingest_gallery(files: DataFrame, work: str, pattern: str = IMAGE_NAME_PATTER
 def decode_files(files: DataFrame, work: str, key: str = "path") -> DataFrame:
     """Decode a binary table's ``content``; one row per input row, keyed by ``key``.
 
-    Each call stages its bytes in a folder of its own below ``work``.
+    Each call stages its bytes in a folder of its own below ``work`` and writes
+    the decoded samples once, so later steps (reject lists, pixel stages) read
+    them instead of decoding again.
     """
-    return decode_content(files, key, "content", f"{work}/staged/{uuid.uuid4().hex[:12]}")
+    stage = f"{work}/staged/{uuid.uuid4().hex[:12]}"
+    return write_table(decode_content(files, key, "content", f"{stage}/blobs"), f"{stage}/decoded")
 
 
 def row_profiles(files: DataFrame, work: str, resize: bool = True,
