@@ -55,3 +55,14 @@ def test_libsvm_validity(spark):
     assert got == {0: (1.0, [0.5, 1.5, -2.0, 0.001]), 1: (2.0, [1.0, 0.0, 2.0, 0.0]),
                    2: (0.0, [0.0, 0.25, 0.0, 0.0])}
     assert sorted(r.line_id for r in invalid.collect()) == [3, 4, 5, 6, 7, 8, 9]
+
+
+def test_student_table_appends_and_is_listed(spark):
+    df = lines(spark, ["1\tanna", "", "1\tanna"])
+    first = text_tables.load_student_table(df).collect()
+    assert sorted(first, key=repr) == sorted([(1, "anna"), (None, None), (1, "anna")], key=repr)
+    assert len(text_tables.load_student_table(df).collect()) == 6
+    listed = [(r.namespace, r.tableName, r.isTemporary)
+              for r in text_tables.warehouse_tables(spark).collect()]
+    assert ("default", "stu1", False) in listed
+    assert all(not t for _, _, t in listed)
