@@ -116,3 +116,18 @@ def test_stock_stream_equals_batch(spark, work):
     for s in w:
         assert g[s].bullish_days == w[s].bullish_days and g[s].failed == w[s].failed
         assert g[s].score == pytest.approx(w[s].score, abs=1e-12)
+
+
+def test_gallery_index_stream_equals_batch(spark, work, data_dir):
+    tables = os.path.join(data_dir, "sf0.01")
+    files = spark.read.parquet(f"{tables}/photo_files.parquet")
+    puts = spark.read.parquet(f"{tables}/feature_puts.parquet")
+    inbox = f"{work}/inbox"
+    # Files arrive in three batches in hash order, so equal names can arrive
+    # with the smaller path last.
+    files.repartition(3, "content").write.parquet(inbox)
+    source = spark.readStream.schema(files.schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+    start = gallery.compact_store(puts, f"{work}/start")
+    got = streams.maintain_gallery_index(source, start, f"{work}/index", f"{work}/ck", work)
+    want = gallery.build_feature_index(files, puts, f"{work}/batch")
+    assert sorted(got.collect()) == sorted(want.collect())
