@@ -122,19 +122,40 @@ def _windows(cascade: Cascade, gray: np.ndarray) -> np.ndarray:
     return alive
 
 
-def _group(rects: list[tuple[int, int, int, int]], min_neighbors: int, eps: float = GROUP_EPS
-           ) -> list[tuple[int, int, int, int]]:
-    """Merge similar detections; keep clusters with more than ``min_neighbors``
-    members, averaged.
-
-    Two boxes are similar when every edge differs by at most ``eps`` times
-    their mean smaller side. Boxes are bucketed by position on a grid as wide
-    as the largest such tolerance, so each box is only compared with boxes in
-    the neighbouring buckets.
+def _components(mask: np.ndarray, radius: int) -> np.ndarray:
+    """Label the passing windows of one level: windows within ``radius``
+    grid steps of each other (Chebyshev) share a label."""
+    h, w = mask.shape
+    none = h * w
+    labels = np.where(mask, np.arange(h * w).reshape(h, w), none)
+    while True:
+        padded = np.pad(labels, radius, constant_values=none)
+        spread = labels.copy()
+        for dy in range(2 * radius + 1):
+            for dx in range(2 * radius + 1):
+                np.minimum(spread, padded[dy:dy + h, dx:dx + w], out=spread)
+        spread = np.where(mask, spread, none)
+        if np.array_equal(spread, labels):
+            return labels
+        labels = spread
+
+
+def _similar(a, b, eps: float) -> bool:
+    delta = eps * (min(a[2], b[2]) + min(a[3], b[3])) * 0.5
+    return (abs(a[0] - b[0]) <= delta and abs(a[1] - b[1]) <= delta
+            and abs(a[0] + a[2] - b[0] - b[2]) <= delta
+            and abs(a[1] + a[3] - b[1] - b[3]) <= delta)
+
+
+def _group(parts: list[tuple[float, float, float, float, int]], min_neighbors: int,
+           eps: float = GROUP_EPS) -> list[tuple[int, int, int, int]]:
+    """Merge similar detections and keep clusters of more than
+    ``min_neighbors`` raw windows, as their window-weighted mean box.
+
+    ``parts`` are ``(x, y, w, h, windows)``: per-level clusters with the number
+    of raw windows they hold (a single raw window has count 1).
     """
-    n = len(rects)
-    if n == 0:
-        return []
+    n = len(parts)
     labels = list(range(n))
 
     def find(i: int) -> int:
@@ -143,34 +164,43 @@ def _group(rects: list[tuple[int, int, int, int]], min_neighbors: int, eps: floa
             i = labels[i]
         return i
 
-    cell = max(1.0, eps * max(r[2] + r[3] for r in rects) * 0.5)
-    buckets: dict[tuple[int, int], list[int]] = {}
-    for i, (x, y, _, _) in enumerate(rects):
-        buckets.setdefault((int(x // cell), int(y // cell)), []).append(i)
-    for (bx, by), members in buckets.items():
-        near = [j for dx in (-1, 0, 1) for dy in (-1, 0, 1) for j in buckets.get((bx + dx, by + dy), [])]
-        for i in members:
-            a = rects[i]
-            for j in near:
-                if j <= i:
-                    continue
-                b = rects[j]
-                delta = eps * (min(a[2], b[2]) + min(a[3], b[3])) * 0.5
-                if (abs(a[0] - b[0]) <= delta and abs(a[1] - b[1]) <= delta
-                        and abs(a[0] + a[2] - b[0] - b[2]) <= delta
-                        and abs(a[1] + a[3] - b[1] - b[3]) <= delta):
-                    labels[find(i)] = find(j)
-    clusters: dict[int, list[tuple[int, int, int, int]]] = {}
     for i in range(n):
-        clusters.setdefault(find(i), []).append(rects[i])
+        for j in range(i + 1, n):
+            if _similar(parts[i], parts[j], eps):
+                labels[find(i)] = find(j)
+    clusters: dict[int, list[tuple[float, float, float, float, int]]] = {}
+    for i in range(n):
+        clusters.setdefault(find(i), []).append(parts[i])
     out = []
     for members in clusters.values():
-        if len(members) > min_neighbors:
-            m = np.asarray(members, dtype=np.float64).mean(axis=0)
-            out.append(tuple(int(round(v)) for v in m))
+        m = np.asarray(members, dtype=np.float64)
+        count = m[:, 4].sum()
+        if count > min_neighbors:
+            box = (m[:, :4] * m[:, 4:5]).sum(axis=0) / count
+            out.append(tuple(int(round(v)) for v in box))
     return out
 
 
+def _level_parts(passed: np.ndarray, step: int, factor: float, win_w: int, win_h: int,
+                 eps: float = GROUP_EPS) -> list[tuple[float, float, float, float, int]]:
+    """Per-level clusters of passing windows, as ``(x, y, w, h, windows)`` in
+    image pixels."""
+    grid = passed[::step, ::step]
+    if not grid.any():
+        return []
+    reach = eps * min(win_w, win_h) / factor          # tolerance in level pixels
+    radius = max(1, int(reach // step))
+    labels = _components(grid, radius)
+    ys, xs = np.nonzero(grid)
+    ids = labels[ys, xs]
+    parts = []
+    for label in np.unique(ids):
+        sel = ids == label
+        parts.append((float(xs[sel].mean() * step * factor), float(ys[sel].mean() * step * factor),
+                      float(win_w), float(win_h), int(sel.sum())))
+    return parts
+
+
 def detect(cascade: Cascade, bgr: np.ndarray, scale_factor: float, min_neighbors: int,
            min_size: tuple[int, int]) -> list[tuple[int, int, int, int]]:
     """Face boxes ``(x, y, w, h)`` of one B-G-R image, ordered by (y, x, w, h)."""
@@ -185,12 +215,9 @@ def detect(cascade: Cascade, bgr: np.ndarray, scale_factor: float, min_neighbors
             break
         if win_w >= min_size[0] and win_h >= min_size[1]:
             level = gray if factor == 1.0 else _resize_linear(gray, sh, sw)
-            passed = _windows(cascade, level)
             # Windows step by two pixels of the scaled image up to a factor of 2.
             step = 1 if factor > 2 else 2
-            ys, xs = np.nonzero(passed[::step, ::step])
-            found += [(int(round(x * step * factor)), int(round(y * step * factor)), win_w, win_h)
-                      for y, x in zip(ys, xs)]
+            found += _level_parts(_windows(cascade, level), step, factor, win_w, win_h)
         factor *= scale_factor
     boxes = _group(found, min_neighbors)
     return sorted(boxes, key=lambda b: (b[1], b[0], b[2], b[3]))

@@ -30,5 +30,5 @@ def test_flat_image_has_no_faces():
 
 
 def test_grouping_keeps_dense_clusters():
-    rects = [(10 + i % 2, 10, 24, 24) for i in range(5)] + [(70, 70, 24, 24)]
+    rects = [(10 + i % 2, 10, 24, 24, 1) for i in range(5)] + [(70, 70, 24, 24, 1)]
     assert detect._group(rects, 3) == [(10, 10, 24, 24)]
