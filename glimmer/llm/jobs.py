@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glimmer.llm import near_duplicates, nearest
+from glimmer.llm import line_dedup, mixing, near_duplicates, nearest, token_counts, trie_bpe
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,3 +25,33 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of ``documents`` by runs of four words."""
     found = near_duplicates.near_duplicates(_table(spark, folder, "documents"), width=4)
     return found.withColumnRenamed("id", "doc_id")
+
+
+def _vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document under the lower-casing word vocabulary."""
+    found = token_counts.token_counts(_table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's byte-level token ids and of the text they decode to."""
+    found = trie_bpe.encode_documents(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"))
+    return found.select(F.col("id").alias("doc_id"), (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix by source weights takes from each document."""
+    found = mixing.mix(_table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "size", "source_size", "target",
+                        (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines lost by each document and a digest of what remains."""
+    found = line_dedup.drop_common_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

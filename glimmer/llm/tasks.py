@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glimmer.workspace import fresh_folder, ship_package, write_table
+from glimmer.workspace import fresh_folder, local_path, ship_package, write_table
 
 
 def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
@@ -74,3 +76,27 @@ def grouped(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[objec
 def spread(*columns: Column | str) -> Column:
     """A non-negative hash of the columns, for dealing rows out evenly."""
     return F.xxhash64(*columns).bitwiseAND(F.lit(2**62 - 1))
+
+
+def _opened(path: str) -> tuple[fs.FileSystem, str]:
+    local = local_path(path)
+    return (fs.LocalFileSystem(), local) if local is not None else fs.FileSystem.from_uri(path)
+
+
+def write_file(path: str, content: bytes) -> None:
+    """Writes a whole file in the shared folder; readers never see part of it, and a repeat replaces it."""
+    system, target = _opened(path)
+    system.create_dir(target.rsplit("/", 1)[0], recursive=True)
+    draft = f"{target}.{uuid.uuid4().hex}"
+    with system.open_output_stream(draft) as out:
+        out.write(content)
+    system.move(draft, target)
+
+
+def read_file(path: str) -> bytes | None:
+    """A file's content, or None if there is no such file."""
+    system, source = _opened(path)
+    if system.get_file_info(source).type == fs.FileType.NotFound:
+        return None
+    with system.open_input_stream(source) as file:
+        return file.read()
