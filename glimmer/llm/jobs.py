@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glimmer.llm import line_dedup, mixing, near_duplicates, nearest, token_counts, trie_bpe
+from glimmer.llm import (line_dedup, mixing, near_duplicates, nearest, perplexity, token_counts, toxicity, trie_bpe,
+                         warc)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +56,23 @@ def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFram
     """Lines lost by each document and a digest of what remains."""
     found = line_dedup.drop_common_lines(_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality figures of each document and whether rules and perplexity bands keep it."""
+    return perplexity.quality(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of each document; a fifth of the ids is held out from training."""
+    documents = _table(spark, folder, "documents")
+    model = toxicity.train(documents, _table(spark, folder, "labels"))
+    return toxicity.score(documents, model).select(
+        F.col("id").alias("doc_id"), toxicity.held_out("id").alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What a reader finds in WARC archives written from ``pages``."""
+    records = warc.read_archives(warc.write_archives(_table(spark, folder, "pages")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

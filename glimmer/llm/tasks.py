@@ -83,6 +83,18 @@ def _opened(path: str) -> tuple[fs.FileSystem, str]:
     return (fs.LocalFileSystem(), local) if local is not None else fs.FileSystem.from_uri(path)
 
 
+def open_output(path: str) -> pa.NativeFile:
+    """A new file in the shared folder."""
+    system, target = _opened(path)
+    system.create_dir(target.rsplit("/", 1)[0], recursive=True)
+    return system.open_output_stream(target, compression=None)
+
+
+def open_input(path: str) -> pa.NativeFile:
+    system, source = _opened(path)
+    return system.open_input_stream(source, compression=None)
+
+
 def write_file(path: str, content: bytes) -> None:
     """Writes a whole file in the shared folder; readers never see part of it, and a repeat replaces it."""
     system, target = _opened(path)
