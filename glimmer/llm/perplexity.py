@@ -131,17 +131,17 @@ def _features(text: bytes, words: list[bytes], hashes: WordHashes) -> tuple[int,
 
 
 def quality(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang",
-            least_words: int = 50, repeated_percent: int = 50, width: float = 8.0,
-            least_spread: float = 0.02) -> DataFrame:
+            least_words: int = 50, repeated_percent: int = 50, width: float = 5.5,
+            least_spread: float = 0.01) -> DataFrame:
     """Base figures and the perplexity verdict of every row.
 
     Returns (id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, log_perplexity, kept). A row fails the base rules with fewer than
     ``least_words`` words or more than ``repeated_percent`` of them in repeated
     windows of three. Of the others, those within ``width`` spreads of their
-    language's median log perplexity are kept; the spread is a third of the range
-    from the 5th to the 95th percentile, ``least_spread`` at least. Null languages
-    share a band. Null and empty texts have no words and fail.
+    language's median log perplexity are kept; the spread is the standard deviation
+    that the middle half of the language's documents has if they are spread normally,
+    ``least_spread`` at least. Null languages share a band. Null and empty texts have no words and fail.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                             F.col(language_column).alias("language"))
@@ -180,8 +180,8 @@ def quality(documents: DataFrame, id_column: str = "doc_id", text_column: str =
               | (100 * F.col("n_repeat_words") > repeated_percent * F.col("n_words")))
     figures = figures.withColumn("base_failed", failed)
     bands = (figures.where("not base_failed").groupBy(F.col("language").alias("of"))
-             .agg(F.percentile_approx("log_perplexity", [0.05, 0.5, 0.95], 10_000).alias("at")))
-    reach = width * F.greatest((F.col("at")[2] - F.col("at")[0]) / 3, F.lit(least_spread))
+             .agg(F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000).alias("at")))
+    reach = width * F.greatest((F.col("at")[2] - F.col("at")[0]) / 1.349, F.lit(least_spread))
     inside = F.abs(F.col("log_perplexity") - F.col("at")[1]) <= reach
     return (figures.join(bands, F.col("language").eqNullSafe(F.col("of")), "left")
             .select("id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
