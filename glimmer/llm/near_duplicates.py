@@ -144,7 +144,8 @@ def _compared(documents: DataFrame, places: DataFrame, width: int, percent: int)
                  pa.array(labels == labels[hub])], ["star", "id", "other", "settled"])
 
     stars = places.groupBy("id").agg(F.collect_list(F.struct("star", "hub", "asks")).alias("stars"))
-    sets = map_batches(documents.join(stars, "id"), with_sets,
+    # hashing the few stars leaves the many long texts unsorted
+    sets = map_batches(documents.join(stars.hint("shuffle_hash"), "id"), with_sets,
                        "star string, hub long, asks boolean, id long, hashes array<long>")
     return map_batches(sets.repartition("star").sortWithinPartitions("star"), links,
                        "star string, id long, other long, settled boolean")
