@@ -205,7 +205,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         found = found.union(_compared(texts, across, width, percent))
 
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
-    component = F.coalesce("component", "node", "id")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "node", "id"))
     return (sketches.join(nodes.select("set", F.col("id").alias("node")), "set", "left")
             .join(groups.withColumnRenamed("id", "node"), "node", "left")
             .select("id", "n_shingles", component.alias("component_id"),

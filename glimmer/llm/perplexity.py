@@ -72,7 +72,7 @@ class KneserNey:
         """Sorted runs with their discounted share, and sorted contexts with the share left to shorter runs."""
         n = [max(1, int((counts == k).sum())) for k in (1, 2, 3, 4)]
         y = n[0] / (n[0] + 2 * n[1])
-        discounts = np.clip([0, *(k - (k + 1) * y * n[k] / n[k - 1] for k in (1, 2, 3))], 0, [0, 0.95, 1.9, 2.85])
+        discounts = np.clip([0, *(k - (k + 1) * y * n[k] / n[k - 1] for k in (1, 2, 3))], [0, 0.05, 0.05, 0.05], [0, 0.95, 1.9, 2.85])
         discount = discounts[np.minimum(counts, 3).astype(int)]
         contexts, of = np.unique(codes >> 6, return_inverse=True)
         totals = np.bincount(of, counts)

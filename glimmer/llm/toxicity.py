@@ -127,7 +127,7 @@ class Network:
 def windows_of(numbers: np.ndarray) -> np.ndarray:
     """All overlapping windows of a text's word numbers; the last one is filled up with 0."""
     count = max(1, -(-(len(numbers) - (WINDOW - STEP)) // STEP))
-    padded = np.zeros((count - 1) * STEP + WINDOW, np.int64)
+    padded = np.zeros((count - 1) * STEP + WINDOW, np.int32)
     padded[:len(numbers)] = numbers
     return np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[::STEP]
 
@@ -147,14 +147,16 @@ def _table(random: np.random.Generator, first: np.ndarray) -> np.ndarray:
 def fit(texts: list[bytes | None], toxic: np.ndarray, seed: int = 3) -> Network:
     """Trains the network on labelled texts."""
     random = np.random.default_rng(seed)
-    split_texts = [split(t) for t in texts]
-    words = {w: i + 1 for i, w in enumerate(dict.fromkeys(w for t in split_texts for w in t))}
-    numbers = [np.fromiter(map(words.__getitem__, t), np.int64, len(t)) for t in split_texts]
+    words: dict[bytes, int] = {}
+    numbers = [np.array([words.setdefault(w, len(words) + 1) for w in split(t)], np.int32) for t in texts]
     listed = [b"", *words]
     share = float(np.clip(toxic.mean(), 1e-3, 1 - 1e-3))
 
-    rows, starts = letter_runs(listed)
-    ends = np.append(starts[1:], len(rows))
+    pieces = [listed[i:i + 20_000] for i in range(0, len(listed), 20_000)]
+    rows = np.concatenate([letter_runs(piece)[0].astype(np.int32) for piece in pieces])
+    lengths = np.fromiter(map(len, listed), np.int64, len(listed)) + 1
+    ends = np.cumsum(lengths)
+    starts = ends - lengths
     found, run_found = np.zeros((2, len(listed))), np.zeros((2, LETTER_ROWS))
     for own, label in zip(numbers, toxic):
         own = np.unique(own)
@@ -171,12 +173,11 @@ def fit(texts: list[bytes | None], toxic: np.ndarray, seed: int = 3) -> Network:
     every = np.concatenate(windows)
     moments = {name: [np.zeros_like(value), np.zeros_like(value)] for name, value in network.p.items()}
     own_rows = np.fromiter((vocabulary.get(w, 0) for w in listed), np.int64, len(listed))
-    lengths = ends - starts
     step = 0
     for turn in range(ROUNDS + 1):
-        inputs = network.word_inputs(listed)
-        gates = network.gates(inputs)
-        scores = np.concatenate([network.forward(gates, every[i:i + 8192])[0] for i in range(0, len(every), 8192)])
+        gates = np.concatenate([network.gates(network.word_inputs(piece)) for piece in pieces], axis=1)
+        scores = np.concatenate([network.forward(gates, every[i:i + 2048])[0] for i in range(0, len(every), 2048)])
+        del gates
         order = np.lexsort((-scores, owner))
         first = np.searchsorted(owner[order], np.arange(len(windows)))
         worst = scores[order[first]]
@@ -222,7 +223,7 @@ def fit(texts: list[bytes | None], toxic: np.ndarray, seed: int = 3) -> Network:
     return network
 
 
-def train(documents: DataFrame, labels: DataFrame, sample: int = 3000, id_column: str = "doc_id",
+def train(documents: DataFrame, labels: DataFrame, sample: int = 1500, id_column: str = "doc_id",
           text_column: str = "text", label_column: str = "toxic") -> Network | None:
     """Fits the network to labelled documents that are not held out.
 
@@ -270,20 +271,21 @@ class WordGates(dict):
 
 
 def score_texts(words: WordGates, texts: list[bytes | None]) -> np.ndarray:
-    """The worst window's score of each text, from 0 to 1."""
+    """The worst window's score of each text, from 0 to 1; 0 without words."""
     windows = [windows_of(own) for own in words.numbers([split(t) for t in texts])]
     every, worst = np.concatenate(windows), []
     for start in range(0, len(every), 4096):
         worst.append(words.network.forward(words.table, every[start:start + 4096])[0])
     firsts = np.cumsum([0, *(len(w) for w in windows[:-1])])
-    return 1 / (1 + np.exp(-np.maximum.reduceat(np.concatenate(worst), firsts).astype(np.float64)))
+    scores = 1 / (1 + np.exp(-np.maximum.reduceat(np.concatenate(worst), firsts).astype(np.float64)))
+    return np.where(every[firsts, 0] == 0, 0.0, scores)
 
 
 def score(documents: DataFrame, network: Network | None, id_column: str = "doc_id",
           text_column: str = "text") -> DataFrame:
     """Every input column with ``id`` and ``score``, from 0 to 1, by the whole text of each row.
 
-    Null and empty texts are scored as a window without words. Without a network,
+    Null and empty texts score 0. Without a network,
     which means that nothing was labelled toxic, every score is 0.
     """
     kept = documents.drop("id", "score") if id_column not in ("id", "score") else documents.drop("score")
