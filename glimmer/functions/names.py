@@ -7,17 +7,12 @@ from pyspark.sql import functions as F
 
 # Accepted gallery image names: ASCII letters, digits and underscores, then a
 # literal ".jpg" (case-sensitive).
-IMAGE_NAME_PATTERN = r"^[0-9A-Za-z_]*\.jpg$"
+IMAGE_NAME_PATTERN = r"^[0-9A-Za-z_]*\.jpg\z"
 
 # Characters kept verbatim in exported file names; every other one becomes '_'.
 SAFE_NAME_CHARS = r"[^0-9A-Za-z_.]"
 
 
-def is_image_name(name: Column, pattern: str = IMAGE_NAME_PATTERN) -> Column:
-    """True for names the gallery accepts."""
-    return F.coalesce(name.rlike(pattern), F.lit(False))
-
-
 def base_name(path: Column) -> Column:
     """The last path segment of a file path or URI."""
     return F.regexp_extract(path, r"([^/]*)$", 1)
@@ -28,15 +23,6 @@ def parent_name(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)/[^/]*$", 1)
 
 
-def split_file_name(name: Column) -> Column:
-    """``struct<row_key, ext, column>``: text before the first dot, the second
-    dot-separated part, and the store cell column ``data:<ext>``."""
-    row_key = F.split_part(name, F.lit("."), F.lit(1))
-    ext = F.split_part(name, F.lit("."), F.lit(2))
-    return F.struct(row_key.alias("row_key"), ext.alias("ext"),
-                    F.concat(F.lit("data:"), ext).alias("column"))
-
-
 def safe_file_name(text: Column) -> Column:
     """Replace every character outside ``[0-9A-Za-z_.]`` with ``_``."""
     return F.regexp_replace(text, SAFE_NAME_CHARS, "_")

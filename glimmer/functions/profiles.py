@@ -96,11 +96,6 @@ def variance_gap(a: Column, b: Column) -> Column:
 # into whole-stage generated code. The differences and their sum are projected
 # first, so the mean is computed once per pair instead of inlined 30 times.
 
-def value_columns(feature: Column, prefix: str) -> list[Column]:
-    """The 30 profile values as separate integer columns ``prefix0 .. prefix29``."""
-    return [feature.getItem(i).alias(f"{prefix}{i}") for i in range(PROFILE_LENGTH)]
-
-
 def _sum(cols: list[Column]) -> Column:
     total = cols[0]
     for c in cols[1:]:

@@ -42,12 +42,13 @@ def annotate_faces(images: DataFrame, faces: DataFrame) -> DataFrame:
 
 
 def crop_file_name(face_no, path) -> F.Column:
-    """``<face_no or 'whole'>_<path with unsafe characters as '_'>.png``."""
+    """``<face_no or 'whole'>_<SHA-256 of the path>.png``: short and distinct for every path."""
     prefix = F.coalesce(face_no.cast("string"), F.lit("whole"))
-    return F.concat(prefix, F.lit("_"), safe_file_name(path), F.lit(".png"))
+    return F.concat(prefix, F.lit("_"), F.sha2(path, 256), F.lit(".png"))
 
 
 def annotated_file_name(path) -> F.Column:
-    """``<folder>_<base name>.png`` with unsafe characters as ``_``."""
+    """``<folder>_<base name>_<digest of the path>.png`` with unsafe characters as ``_``; the digest
+    keeps equal names in equally named folders apart."""
     return F.concat(safe_file_name(parent_name(path)), F.lit("_"), safe_file_name(base_name(path)),
-                    F.lit(".png"))
+                    F.lit("_"), F.substring(F.sha2(path, 256), 1, 16), F.lit(".png"))

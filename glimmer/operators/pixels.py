@@ -66,29 +66,24 @@ def _keys(x: np.ndarray, a: float = CUBIC_A) -> np.ndarray:
 
 
 @lru_cache(maxsize=256)
-def cubic_matrix(n_src: int, n_dst: int) -> np.ndarray:
-    """``(n_dst, n_src)`` weights of the bicubic resample along one axis."""
+def cubic_taps(n_src: int, n_dst: int) -> tuple[np.ndarray, np.ndarray]:
+    """The four source positions of each output along one axis, and their bicubic weights."""
     i = np.arange(n_dst, dtype=np.float64)
     s = (i + 0.5) * n_src / n_dst - 0.5
     x0 = np.floor(s)
     t = s - x0
-    m = np.zeros((n_dst, n_src), dtype=np.float64)
-    rows = np.arange(n_dst)
-    for off in (-1, 0, 1, 2):
-        w = _keys(t - off)
-        idx = np.clip(x0.astype(np.int64) + off, 0, n_src - 1)
-        np.add.at(m, (rows, idx), w)
-    return m
+    offsets = np.array([-1, 0, 1, 2])
+    return np.clip(x0.astype(np.int64)[:, None] + offsets, 0, n_src - 1), _keys(t[:, None] - offsets)
 
 
 def resize_bicubic(img: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
     """Resize an ``(h, w, c)`` uint8 image, ignoring aspect ratio."""
     h, w = img.shape[:2]
-    mx = cubic_matrix(w, out_w)
-    my = cubic_matrix(h, out_h)
-    src = img.astype(np.float64)
-    along_rows = np.einsum("hwc,xw->hxc", src, mx)
-    out = np.einsum("yh,hxc->yxc", my, along_rows)
+    columns, across = cubic_taps(w, out_w)
+    rows, down = cubic_taps(h, out_h)
+    needed, of = np.unique(rows, return_inverse=True)  # other rows are never read
+    along_rows = np.einsum("hxkc,xk->hxc", img[needed][:, columns].astype(np.float64), across)
+    out = np.einsum("ykxc,yk->yxc", along_rows[of.reshape(rows.shape)], down)
     return np.clip(np.rint(out), 0, 255).astype(np.uint8)
 
 

@@ -31,12 +31,13 @@ def accepted_files(files: DataFrame, pattern: str = IMAGE_NAME_PATTERN) -> DataF
 def winning_files(files: DataFrame, pattern: str = IMAGE_NAME_PATTERN) -> DataFrame:
     """One file per ``row_key``: the greatest path wins a name collision.
 
-    ``max(struct(path, ...))`` is aggregated partially before the shuffle, so a
-    camera-default name shared by many folders costs one row per map task.
+    The winner is picked without file contents and the greatest path is aggregated
+    before the shuffle, so a camera-default name shared by many folders costs one
+    path per map task. Contents are joined to the winning paths afterwards.
     """
     acc = accepted_files(files, pattern)
-    best = F.max(F.struct("path", "ext", "content")).alias("best")
-    return acc.groupBy("row_key").agg(best).select("row_key", "best.*")
+    winners = acc.groupBy("row_key").agg(F.max("path").alias("path")).select("path")
+    return acc.join(winners, "path").dropDuplicates(["path"]).select("row_key", "path", "ext", "content")
 
 
 def ingest_gallery(files: DataFrame, work: str, pattern: str = IMAGE_NAME_PATTERN
@@ -51,7 +52,8 @@ def ingest_gallery(files: DataFrame, work: str, pattern: str = IMAGE_NAME_PATTER
     write_table(rejected, f"{work}/rejected_names")
     winners = winning_files(files, pattern)
     acc = accepted_files(files, pattern).select("row_key", "path")
-    losers = acc.join(winners.select("row_key", F.col("path").alias("winner")), "row_key") \
+    chosen = acc.groupBy("row_key").agg(F.max("path").alias("winner"))
+    losers = acc.join(chosen, "row_key") \
         .where(F.col("path") != F.col("winner"))
     write_table(losers, f"{work}/collisions")
     blobs = winners.select("row_key", "ext", "path", "content") \
@@ -139,57 +141,3 @@ def match_probes(probes: DataFrame, gallery: DataFrame, work: str, k: int = 1,
 
 
 # ---- face crops -----------------------------------------------------------
-
-def face_profiles(decoded: DataFrame, key: str, cascade_xml: str, preset: str,
-                  keep_whole: bool) -> DataFrame:
-    """``(key, face_no, profile)``: the last detected face of each decoded image,
-    cropped, resized to 128 x 128 and profiled. Images without a face are used
-    whole when ``keep_whole``, else left out."""
-    from glimmer.operators import detect, faces
-
-    images = decoded.where("ok").withColumnRenamed(key, "path")
-    boxes = detect.detect_faces(images, cascade_xml, preset)
-    selected = faces.select_face(boxes)
-    joined = images.join(selected, "path", "left" if keep_whole else "inner")
-    return pixels.crops(joined, ["path", "face_no"], profile=True) \
-        .select(F.col("path").alias(key), "face_no", "profile")
-
-
-def probe_face_profiles(uploads: DataFrame, work: str, cascade_xml: str,
-                        preset: str = "human") -> DataFrame:
-    """``(upload_id, profile)`` of the detected face of each distinct upload.
-
-    Uploads that fail to decode go to ``work/undecodable_uploads``; decodable
-    uploads without a face go to ``work/faceless_uploads``.
-    """
-    distinct = uploads.dropDuplicates(["upload_id"]).select("upload_id", "content")
-    decoded = decode_files(distinct.withColumn("key", F.col("upload_id").cast("string")),
-                           work, key="key")
-    write_table(decoded.where(~F.col("ok")).select(F.col("key").cast("bigint").alias("upload_id")),
-                f"{work}/undecodable_uploads")
-    decoded = write_table(decoded.where("ok"), f"{work}/decoded_uploads")
-    found = face_profiles(decoded, "key", cascade_xml, preset, keep_whole=False)
-    found = found.select(F.col("key").cast("bigint").alias("upload_id"), "profile")
-    faceless = decoded.select(F.col("key").cast("bigint").alias("upload_id")) \
-        .join(found, "upload_id", "left_anti")
-    write_table(faceless, f"{work}/faceless_uploads")
-    return write_table(found, f"{work}/probe_profiles")
-
-
-def build_face_index(files: DataFrame, puts: DataFrame, work: str, cascade_xml: str,
-                     preset: str = "cat", pattern: str = IMAGE_NAME_PATTERN) -> DataFrame:
-    """Like :func:`build_feature_index`, but each photo is profiled from its
-    last detected face crop (the whole photo when no face is found)."""
-    winners = winning_files(files, pattern)
-    decoded = decode_files(winners.select("path", "content"), work) \
-        .withColumnRenamed("key", "path")
-    write_table(decoded.where(~F.col("ok")).select("path"), f"{work}/undecodable_files")
-    profiled = face_profiles(decoded, "path", cascade_xml, preset, keep_whole=True) \
-        .join(winners.select("path", "row_key"), "path")
-    updates = profiled.where(F.col("profile").isNotNull()).select(
-        "row_key", F.col("profile").alias("feature"), F.lit(True).alias("valid"),
-        F.lit(True).alias("from_photo"))
-    stored = compact_store(puts, work).select("row_key", "feature", "valid",
-                                              F.lit(False).alias("from_photo"))
-    index = store.upsert_features(stored, updates).repartition("row_key")
-    return write_table(index, f"{work}/index", sort_by=["row_key"])

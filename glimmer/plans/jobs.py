@@ -19,7 +19,7 @@ from glimmer.plans import classification, gallery, screening, text_tables
 from glimmer.sources.blobs import export_files
 from glimmer.streaming import jobs as streams
 from glimmer.streaming.snapshots import stream_table
-from glimmer.workspace import fresh_folder, write_table
+from glimmer.workspace import fresh_folder, table_once, write_table
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -293,19 +293,14 @@ def people_age_view(spark: SparkSession, tables: str) -> DataFrame:
     return text_tables.people_in_age_range(table(spark, tables, "people_lines"), work)
 
 
-def describe_people_schema(spark: SparkSession, tables: str) -> DataFrame:
-    """Column names and types of the parsed person table."""
-    return text_tables.people_schema(table(spark, tables, "people_lines"))
-
-
 def load_student_table(spark: SparkSession, tables: str) -> DataFrame:
     """Create the student table if absent, append the lines, return the table."""
     return text_tables.load_student_table(table(spark, tables, "student_lines"))
 
 
 def list_warehouse_tables(spark: SparkSession, tables: str) -> DataFrame:
-    """Tables of the warehouse's default database."""
-    table(spark, tables, "student_lines")
+    """Tables of the warehouse's default database once the student table is loaded."""
+    load_student_table(spark, tables)
     return text_tables.warehouse_tables(spark)
 
 
@@ -326,34 +321,37 @@ def predict_labels(spark: SparkSession, tables: str) -> DataFrame:
 
 
 # ---- streams ------------------------------------------------------------------
+# A job given the ``work`` folder of an earlier run resumes from its checkpoint.
 
-def match_uploads_stream(spark: SparkSession, tables: str) -> DataFrame:
+def match_uploads_stream(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Match each upload as it arrives in the upload stream, once per upload."""
-    work = fresh_folder(spark, "match_uploads_stream")
-    current = gallery.compact_store(table(spark, tables, "feature_puts"), work)
+    work = work or fresh_folder(spark, "match_uploads_stream")
+    current = table_once(spark, f"{work}/feature_store",
+                         lambda: gallery.compact_store(table(spark, tables, "feature_puts"), work))
     uploads = stream_table(spark, tables, "uploads")
     return streams.match_upload_stream(uploads, current, f"{work}/out", f"{work}/checkpoint", work)
 
 
-def stream_feature_store(spark: SparkSession, tables: str) -> DataFrame:
+def stream_feature_store(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """The current feature store, kept up to date while the put log streams in."""
-    work = fresh_folder(spark, "stream_feature_store")
+    work = work or fresh_folder(spark, "stream_feature_store")
     puts = stream_table(spark, tables, "feature_puts")
     return streams.maintain_feature_store(puts, f"{work}/store", f"{work}/checkpoint")
 
 
-def stream_gallery_index(spark: SparkSession, tables: str) -> DataFrame:
+def stream_gallery_index(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """The feature store, kept current while gallery files land."""
-    work = fresh_folder(spark, "stream_gallery_index")
-    current = gallery.compact_store(table(spark, tables, "feature_puts"), work)
+    work = work or fresh_folder(spark, "stream_gallery_index")
+    current = table_once(spark, f"{work}/feature_store",
+                         lambda: gallery.compact_store(table(spark, tables, "feature_puts"), work))
     files = stream_table(spark, tables, "photo_files")
     return streams.maintain_gallery_index(files, current, f"{work}/index", f"{work}/checkpoint",
                                           work)
 
 
-def stream_stock_scores(spark: SparkSession, tables: str) -> DataFrame:
+def stream_stock_scores(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Every watched symbol's score, kept current while daily bars stream in."""
-    work = fresh_folder(spark, "stream_stock_scores")
+    work = work or fresh_folder(spark, "stream_stock_scores")
     bars = stream_table(spark, tables, "daily_bars")
     return streams.maintain_stock_scores(bars, table(spark, tables, "watchlist"),
                                          f"{work}/scores", f"{work}/checkpoint")

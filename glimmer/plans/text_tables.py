@@ -12,7 +12,6 @@ from glimmer.sources.text import (
     int32_value,
     list_tables,
     parse_records,
-    schema_rows,
     split_fields,
 )
 from glimmer.workspace import write_table
@@ -46,12 +45,6 @@ def people_in_age_range(lines: DataFrame, work: str, low: int = 28, high: int =
         "line_id", "id", upper_names(F.col("name")).alias("name"))
 
 
-def people_schema(lines: DataFrame) -> DataFrame:
-    """Column names and types of the parsed person table."""
-    parsed, _ = parse_people(lines)
-    return schema_rows(lines.sparkSession, parsed.select(*PEOPLE_COLUMNS))
-
-
 def parse_students(lines: DataFrame) -> DataFrame:
     """Tab-delimited ``key<TAB>value`` lines as ``(key int, value string)``;
     every line gives a row."""

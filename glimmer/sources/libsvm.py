@@ -21,8 +21,7 @@ def parse_labelled(lines: DataFrame, num_features: int = 4, classes: int = 3
     """``(valid, invalid)``: valid rows are ``(line_id, label double, features
     vector)``; invalid rows are ``(line_id, line)``."""
     labels = "|".join(str(c) for c in range(classes))
-    index = f"[1-{num_features}]" if num_features < 10 else "[0-9]+"
-    pattern = rf"^({labels})(\.0+)?( +{index}:{_NUMBER})*$"
+    pattern = rf"^({labels})(\.0+)?( +[0-9]+:{_NUMBER})*\z"
     text = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
     shaped = lines.select("line_id", "line", text.alias("_t"), text.rlike(pattern).alias("_ok"))
     tokens = F.split(F.col("_t"), " +")
@@ -34,7 +33,9 @@ def parse_labelled(lines: DataFrame, num_features: int = 4, classes: int = 3
         F.transform("_pairs", lambda p: F.substring_index(p, ":", -1).try_cast("double")).alias("_val"),
     )
     increasing = F.col("_idx") == F.array_sort(F.array_distinct("_idx"))
-    good = F.col("_ok") & increasing
+    in_range = F.forall("_idx", lambda i: F.coalesce((i >= 1) & (i <= num_features), F.lit(False)))
+    finite = F.forall("_val", lambda v: F.abs(v) < F.lit(float("inf")))
+    good = F.col("_ok") & increasing & in_range & finite
     valid = parsed.where(good)
     values = F.map_from_arrays("_idx", "_val")
     dense = F.array(*[F.coalesce(F.element_at(values, j), F.lit(0.0)) for j in range(1, num_features + 1)])

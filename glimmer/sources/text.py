@@ -11,15 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _EDGE_SPACE = r"^\s+|\s+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_INTEGER = r"^-?[0-9]+$"
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A text file as ``(line_id, line)``; ``line_id`` follows file order when
-    the file is read as one split."""
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_INTEGER = r"^-?[0-9]+\z"
 
 
 def split_fields(line: Column, sep: str) -> Column:
@@ -50,12 +43,6 @@ def int32_value(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("int"))
 
 
-def schema_rows(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """``(position, col_name, data_type)`` of a DataFrame's columns."""
-    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
-    return spark.createDataFrame(rows, "position int, col_name string, data_type string")
-
-
 def ensure_table(spark: SparkSession, name: str, ddl_columns: str, location: str) -> None:
     """Create a Parquet table at ``location`` if the catalog has none of that name.
 

@@ -178,8 +178,9 @@ def maintain_stock_scores(bars: DataFrame, watchlist: DataFrame, out: str, check
     their whole series, and rewrites the scores of all symbols.
     """
     spark = bars.sparkSession
-    symbols = stocks.universe(watchlist)
-    symbols = write_table(symbols, f"{out}/universe")
+    if latest_snapshot(spark, f"{out}/universe") is None:  # a restarted job keeps its universe
+        write_snapshot(stocks.universe(watchlist), f"{out}/universe", 0)
+    symbols = latest_snapshot(spark, f"{out}/universe")
     if latest_snapshot(spark, f"{out}/stats") is None:
         initial = symbols.select("symbol", F.lit(0).cast("bigint").alias("bullish_days"),
                                  F.lit(stocks.FAILED_VOLATILITY).alias("volatility"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,18 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    return root.rstrip("/")
+    return qualified(spark, root.rstrip("/"))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system spelled out.
+
+    A path without a scheme lies on the cluster's default file system. Spark knows
+    that, but file writers in tasks would take it for a local path.
+    """
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return file_system.makeQualified(hadoop_path).toString()
 
 
 def fresh_folder(spark: SparkSession, job: str) -> str:
@@ -48,6 +60,13 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
     return df.sparkSession.read.parquet(path)
 
 
+def table_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The finished table at ``path``, else what ``build`` writes there: a restarted job prepares it once."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    file_system = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return spark.read.parquet(path) if file_system.exists(marker) else build()
+
+
 def local_path(uri: str) -> str | None:
     """The local file-system path of a ``file:`` URI or a plain path, else None."""
     if uri.startswith("file://"):

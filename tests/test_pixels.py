@@ -8,8 +8,21 @@ from glimmer.operators import pixels
 from glimmer.plans import gallery
 
 
+def dense_weights(n_src, n_dst):
+    places, weights = pixels.cubic_taps(n_src, n_dst)
+    m = np.zeros((n_dst, n_src))
+    np.add.at(m, (np.arange(n_dst)[:, None], places), weights)
+    return m
+
+
+def test_large_images_resize_like_the_dense_weights():
+    img = np.random.default_rng(8).integers(0, 256, (701, 433, 3), dtype=np.uint8)
+    exact = np.einsum("yh,hwc,xw->yxc", dense_weights(701, 30), img.astype(float), dense_weights(433, 20), optimize=True)
+    assert np.abs(np.clip(exact, 0, 255) - pixels.resize_bicubic(img, 30, 20)).max() <= 0.5 + 1e-9
+
+
 def test_half_size_weights_are_exact():
-    m = pixels.cubic_matrix(60, 30)
+    m = dense_weights(60, 30)
     # Interior outputs weigh pixels 2i-1 .. 2i+2 by (-3, 19, 19, -3) / 32.
     assert np.allclose(m[5, 9:13], np.array([-3, 19, 19, -3]) / 32)
     assert np.allclose(m.sum(axis=1), 1.0)
@@ -75,6 +88,6 @@ def test_resize_matches_kernel(spark, work):
     assert np.array_equal(np.frombuffer(row.bgr, dtype=np.uint8).reshape(30, 30, 3), want)
     # Exact oracle for 60 -> 30: weights (-3, 19, 19, -3) / 32 on both axes.
     src = img.astype(np.float64)
-    m = pixels.cubic_matrix(60, 30)
+    m = dense_weights(60, 30)
     exact = np.einsum("yh,hwc,xw->yxc", m, src, m)
     assert np.abs(np.clip(exact, 0, 255) - want).max() <= 0.5 + 1e-9

@@ -52,3 +52,13 @@ def test_load_prices_range_and_symbols(spark, work):
     symbols = spark.createDataFrame([("A",)], "symbol string")
     got = load_prices(spark, path, symbols, end="2017-12-31").collect()
     assert [(r.symbol, r.date) for r in got] == [("A", dt.date(2017, 1, 2))]
+
+
+def test_labelled_lines_check_every_index_and_value(spark):
+    from glimmer.sources.libsvm import parse_labelled
+    lines = ["1 1:2 4:3", "1 1:2 5:3", "1 0:1", "2 12:5", "2 13:5", "0 1:1e999", "1 1:2\r"]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    for features, good in ((4, {0, 6}), (12, {0, 1, 3, 6})):
+        valid, invalid = parse_labelled(df, features)
+        assert {r.line_id for r in valid.collect()} == good
+        assert {r.line_id for r in invalid.collect()} == set(range(len(lines))) - good

@@ -116,6 +116,8 @@ def test_stock_stream_equals_batch(spark, work):
     for s in w:
         assert g[s].bullish_days == w[s].bullish_days and g[s].failed == w[s].failed
         assert g[s].score == pytest.approx(w[s].score, abs=1e-12)
+    restarted = streams.maintain_stock_scores(source, watch, f"{work}/scores", f"{work}/ck")
+    assert {r.symbol: r for r in restarted.collect()} == g
 
 
 def test_gallery_index_stream_equals_batch(spark, work, data_dir):

@@ -21,12 +21,6 @@ def test_people_in_age_range(spark, work):
     assert dropped == 2
 
 
-def test_people_schema(spark):
-    rows = text_tables.people_schema(lines(spark, [])).collect()
-    assert [(r.position, r.col_name, r.data_type) for r in rows] == [
-        (1, "id", "string"), (2, "name", "string"), (3, "age", "string")]
-
-
 def test_student_lines(spark):
     df = lines(spark, ["1\tanna", "2 bob", "x\tcy", "99999999999\tdan", "-4\t", "5\tev\textra",
                        "", "6\tfay "])
