@@ -3,7 +3,7 @@
 Images travel as rows ``(key, height, width, n_channels, data)`` where ``data``
 holds Spark's decoded samples (gray, B-G-R or B-G-R-A, row-major, 8-bit). Each
 operator here is one ``mapInArrow`` stage; NumPy does the arithmetic for one
-image at a time, and pixels are never shuffled.
+image at a time, in the task that decodes it.
 
 Fixed numerics (so results are reproducible on every executor):
 
@@ -162,20 +162,16 @@ def _passthrough(batch: pa.RecordBatch, keep: list[str]) -> dict[str, pa.Array]:
     return {n: batch.column(n) for n in keep}
 
 
-def normalise(images: DataFrame, keep: list[str]) -> DataFrame:
-    """Decoded images to ``bgr`` (h x w x 3 bytes) plus ``bgr_sum``."""
+def sample_sums(images: DataFrame, keep: list[str]) -> DataFrame:
+    """Each image's size and ``bgr_sum``, the sum of its B-G-R samples."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bgr, sums = [], []
-            for _, img in _images(batch):
-                bgr.append(None if img is None else img.tobytes())
-                sums.append(None if img is None else int(img.sum(dtype=np.int64)))
+            sums = [None if img is None else int(img.sum(dtype=np.int64)) for _, img in _images(batch)]
             cols = _passthrough(batch, keep + ["height", "width"])
-            cols["bgr"] = pa.array(bgr, pa.binary())
             cols["bgr_sum"] = pa.array(sums, pa.int64())
             yield pa.RecordBatch.from_pydict(cols)
     return images.select(*keep, "height", "width", "n_channels", "data").mapInArrow(
-        run, _schema(images, keep) + ", height int, width int, bgr binary, bgr_sum bigint")
+        run, _schema(images, keep) + ", height int, width int, bgr_sum bigint")
 
 
 def grayscale(images: DataFrame, keep: list[str]) -> DataFrame:

@@ -8,6 +8,8 @@ and read back, so downstream steps restart from written data, not lineage.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,25 +65,26 @@ def ingest_gallery(files: DataFrame, work: str, pattern: str = IMAGE_NAME_PATTER
 
 # ---- decoding and profiles ------------------------------------------------
 
-def decode_files(files: DataFrame, work: str, key: str = "path") -> DataFrame:
-    """Decode a binary table's ``content``; one row per input row, keyed by ``key``.
+def decode_files(files: DataFrame, work: str, operation: Callable | None = None,
+                 key: str = "path") -> DataFrame:
+    """Decode a binary table's ``content``, named by ``key``; one row per input row.
 
-    Each call stages its bytes in a folder of its own below ``work`` and writes
-    the decoded samples once, so later steps (reject lists, pixel stages) read
-    them instead of decoding again.
+    Returns the other columns, ``ok``, ``channels`` and what ``operation`` (see
+    :func:`glimmer.sources.images.decode_content`) makes of each image. Each call
+    stages its bytes in a folder of its own below ``work`` and writes the results
+    once, so that later steps read them instead of decoding again.
     """
     stage = f"{work}/staged/{uuid.uuid4().hex[:12]}"
-    return write_table(decode_content(files, key, "content", f"{stage}/blobs"), f"{stage}/decoded")
+    return write_table(decode_content(files, key, "content", f"{stage}/blobs", operation),
+                       f"{stage}/decoded")
 
 
 def row_profiles(files: DataFrame, work: str, resize: bool = True,
                  pattern: str = IMAGE_NAME_PATTERN) -> DataFrame:
     """``(path, row_key, profile)`` of every accepted gallery file that decodes."""
-    acc = accepted_files(files, pattern).select("path", "row_key", "content")
-    decoded = decode_files(acc, work).where("ok").withColumnRenamed("key", "path")
-    decoded = decoded.join(acc.select("path", "row_key"), "path")
-    return pixels.profiles(decoded, ["path", "row_key"], resize_first=resize) \
-        .where(F.col("profile").isNotNull())
+    accepted = accepted_files(files, pattern).select("path", "row_key", "content")
+    return decode_files(accepted, work, partial(pixels.profiles, resize_first=resize)) \
+        .where(F.col("profile").isNotNull()).select("path", "row_key", "profile")
 
 
 def probe_profiles(uploads: DataFrame, work: str) -> DataFrame:
@@ -90,12 +93,9 @@ def probe_profiles(uploads: DataFrame, work: str) -> DataFrame:
     Uploads that fail to decode are written to ``work/undecodable_uploads``.
     """
     distinct = uploads.dropDuplicates(["upload_id"]).select("upload_id", "content")
-    decoded = decode_files(distinct.withColumn("key", F.col("upload_id").cast("string")),
-                           work, key="key")
-    decoded = decoded.withColumn("upload_id", F.col("key").cast("bigint"))
-    write_table(decoded.where(~F.col("ok")).select("upload_id"), f"{work}/undecodable_uploads")
-    profiled = pixels.profiles(decoded.where("ok"), ["upload_id"])
-    return write_table(profiled.where(F.col("profile").isNotNull()), f"{work}/probe_profiles")
+    profiled = decode_files(distinct, work, pixels.profiles, key="upload_id")
+    write_table(profiled.where(~F.col("ok")).select("upload_id"), f"{work}/undecodable_uploads")
+    return profiled.where("ok").select("upload_id", "profile")
 
 
 # ---- the feature store ----------------------------------------------------
@@ -115,14 +115,11 @@ def build_feature_index(files: DataFrame, puts: DataFrame, work: str,
     ``(row_key, feature, valid, from_photo)``; written to ``work/index`` as a
     new snapshot (the store being read is never overwritten).
     """
-    winners = winning_files(files, pattern)
-    decoded = decode_files(winners.select("path", "content"), work) \
-        .withColumnRenamed("key", "path")
-    write_table(decoded.where(~F.col("ok")).select("path"), f"{work}/undecodable_files")
-    decoded = decoded.where("ok").join(winners.select("path", "row_key"), "path")
-    fresh = pixels.profiles(decoded, ["row_key"]).where(F.col("profile").isNotNull())
-    updates = fresh.select("row_key", F.col("profile").alias("feature"),
-                           F.lit(True).alias("valid"), F.lit(True).alias("from_photo"))
+    winners = winning_files(files, pattern).select("row_key", "path", "content")
+    profiled = decode_files(winners, work, pixels.profiles)
+    write_table(profiled.where(~F.col("ok")).select("path"), f"{work}/undecodable_files")
+    updates = profiled.where("ok").select("row_key", F.col("profile").alias("feature"),
+                                          F.lit(True).alias("valid"), F.lit(True).alias("from_photo"))
     stored = compact_store(puts, work).select("row_key", "feature", "valid",
                                               F.lit(False).alias("from_photo"))
     index = store.upsert_features(stored, updates).repartition("row_key")
@@ -138,6 +135,3 @@ def match_probes(probes: DataFrame, gallery: DataFrame, work: str, k: int = 1,
     valid = gallery.where(F.col("valid")).select("row_key", "feature")
     return matching.nearest(probes, valid, probe_key="upload_id", gallery_key="row_key",
                             work=work, k=k, kind=kind, approximate=approximate)
-
-
-# ---- face crops -----------------------------------------------------------

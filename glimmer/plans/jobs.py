@@ -8,11 +8,12 @@ DataFrame with the documented columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glimmer.functions import profiles as prof
-from glimmer.functions.names import IMAGE_NAME_PATTERN
 from glimmer.functions.text import from_hex, to_hex
 from glimmer.operators import matching, pixels, store
 from glimmer.plans import classification, gallery, screening, text_tables
@@ -98,7 +99,7 @@ def match_probe_photos_exact(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_best_match(spark: SparkSession, tables: str) -> DataFrame:
-    """Near-best gallery match per upload from a fixed-fan-out search."""
+    """Near-best gallery match per upload from a search with a narrower bound."""
     work = fresh_folder(spark, "approx_best_match")
     probes, current = _probes_and_gallery(spark, tables, work)
     best = gallery.match_probes(probes, current, work, approximate=True)
@@ -139,33 +140,26 @@ def match_after_reindex(spark: SparkSession, tables: str) -> DataFrame:
 def decode_images(spark: SparkSession, tables: str) -> DataFrame:
     """Decode every gallery file; undecodable files are listed with their paths."""
     work = fresh_folder(spark, "decode_images")
-    files = table(spark, tables, "photo_files").select("path", "content")
-    decoded = gallery.decode_files(files, work).withColumnRenamed("key", "path")
-    write_table(decoded.where(~F.col("ok")).select("path"), f"{work}/undecodable")
-    good = pixels.normalise(decoded.where("ok"), ["path", "channels"])
-    bad = decoded.where(~F.col("ok")).select(
-        "path", F.lit(None).cast("int").alias("channels"), F.lit(None).cast("int").alias("height"),
-        F.lit(None).cast("int").alias("width"), F.lit(None).cast("bigint").alias("bgr_sum"))
-    both = good.select("path", "channels", "height", "width", "bgr_sum").unionByName(bad)
-    return both.select("path", F.col("height").isNotNull().alias("ok"), "height", "width",
-                       "channels", "bgr_sum")
+    summed = _photos(spark, tables, work, pixels.sample_sums)
+    write_table(summed.where(~F.col("ok")).select("path"), f"{work}/undecodable")
+    return summed.select("path", "ok", "height", "width", "channels", "bgr_sum")
 
 
-def _decodable(spark: SparkSession, tables: str, work: str) -> DataFrame:
-    files = table(spark, tables, "photo_files").select("path", "content")
-    return gallery.decode_files(files, work).withColumnRenamed("key", "path").where("ok")
+def _photos(spark: SparkSession, tables: str, work: str, operation: Callable) -> DataFrame:
+    """``operation`` on every gallery file's image."""
+    return gallery.decode_files(table(spark, tables, "photo_files").select("path", "content"), work, operation)
 
 
 def grayscale_images(spark: SparkSession, tables: str) -> DataFrame:
     """Every decodable gallery image as 8-bit gray."""
     work = fresh_folder(spark, "grayscale_images")
-    return pixels.grayscale(_decodable(spark, tables, work), ["path"])
+    return _photos(spark, tables, work, pixels.grayscale).where("ok").select("path", "height", "width", "gray")
 
 
 def resize_images(spark: SparkSession, tables: str) -> DataFrame:
     """Every decodable gallery image resized to 30 x 30 (bicubic)."""
     work = fresh_folder(spark, "resize_images")
-    return pixels.resize(_decodable(spark, tables, work), ["path"])
+    return _photos(spark, tables, work, pixels.resize).where("ok").select("path", "bgr")
 
 
 def row_profiles(spark: SparkSession, tables: str) -> DataFrame:
@@ -233,13 +227,8 @@ def pack_wide_table(spark: SparkSession, tables: str) -> DataFrame:
 
     work = fresh_folder(spark, "pack_wide_table")
     files = table(spark, tables, "photo_files")
-    winners = files.where(F.col("name").rlike(IMAGE_NAME_PATTERN)) \
-        .groupBy("name").agg(F.max(F.struct("path", "content")).alias("w")) \
-        .select("name", "w.path", "w.content")
-    decoded = gallery.decode_files(winners.select("path", "content"), work) \
-        .withColumnRenamed("key", "path").where("ok")
-    named = decoded.join(winners.select("path", "name"), "path")
-    profiled = pixels.profiles(named, ["name"]).where(F.col("profile").isNotNull())
+    profiled = gallery.decode_files(gallery.winning_files(files), work, pixels.profiles).where("ok") \
+        .select(F.concat_ws(".", "row_key", "ext").alias("name"), "profile")
     cells = pack_wide_rows(profiled, work)
     return write_table(cells, f"{work}/cells")
 

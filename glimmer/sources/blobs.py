@@ -48,27 +48,37 @@ def _open_filesystem(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
-def write_files(df: DataFrame, folder: str, name_col: str, content_col: str) -> DataFrame:
+def write_files(df: DataFrame, folder: str, name_col: str, content_col: str,
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """Write each row's bytes to ``folder/<name>``; returns the manifest
-    ``(file_name, length)`` lazily. Run an action on it to write."""
+    ``(file_name, length)`` and the columns in ``keep`` lazily. Run an action on it
+    to write. A name may hold a subfolder."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = _open_filesystem(folder)
-        filesystem.create_dir(base, recursive=True)
+        made = set()
         for batch in batches:
             names = batch.column(name_col).to_pylist()
             contents = batch.column(content_col).to_pylist()
             lengths = []
             for name, content in zip(names, contents):
                 data = content or b""
-                with filesystem.open_output_stream(f"{base}/{name}") as out:
+                target = f"{base}/{name}"
+                parent = target.rsplit("/", 1)[0]
+                if parent not in made:
+                    filesystem.create_dir(parent, recursive=True)
+                    made.add(parent)
+                with filesystem.open_output_stream(target) as out:
                     out.write(data)
                 lengths.append(len(data))
             yield pa.RecordBatch.from_pydict({
                 "file_name": pa.array(names, pa.string()),
                 "length": pa.array(lengths, pa.int64()),
+                **{c: batch.column(c) for c in keep},
             })
     ship_package(df.sparkSession)
-    return df.select(name_col, content_col).mapInArrow(run, "file_name string, length bigint")
+    kept = "".join(f", `{c}` {df.schema[c].dataType.simpleString()}" for c in keep)
+    return df.select(name_col, content_col, *keep) \
+        .mapInArrow(run, "file_name string, length bigint" + kept)
 
 
 def export_files(df: DataFrame, folder: str, name_col: str, content_col: str,

@@ -8,15 +8,17 @@ Two entry points:
   stored blobs): the bytes are first written to a staging folder under
   deterministic names, then read back with the same ``image`` source.
 
-Both return ``(key, ok, height, width, channels, n_channels, data)``:
-``n_channels``/``data`` are Spark's decoded samples (1 = gray, 3 = B-G-R,
-4 = B-G-R-A); ``channels`` is the channel count stored in the file, which also
-tells gray-with-alpha (2) apart. Rows that do not decode have ``ok`` false and
-NULL image fields.
+Both can apply a pixel operation in the task that decodes an image, so that only
+its result travels on. ``channels`` is the channel count stored in the file, which
+tells gray-with-alpha (2) apart from Spark's decoded samples (``n_channels``,
+``data``: 1 = gray, 3 = B-G-R, 4 = B-G-R-A). Rows that do not decode have ``ok``
+false and NULL image fields.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,19 +37,22 @@ def _image_source(spark: SparkSession, root: str) -> DataFrame:
             .load(root))
 
 
-def read_images(spark: SparkSession, root: str) -> DataFrame:
-    """Decode every image file under ``root``; key is the file path."""
-    img = _image_source(spark, root)
-    ok = F.col("image.height") > 0
-    return img.select(
-        F.col("image.origin").alias("key"),
-        ok.alias("ok"),
-        F.when(ok, F.col("image.height")).alias("height"),
-        F.when(ok, F.col("image.width")).alias("width"),
-        F.when(ok, F.col("image.nChannels")).alias("channels"),
-        F.when(ok, F.col("image.nChannels")).alias("n_channels"),
-        F.when(ok, F.col("image.data")).alias("data"),
-    )
+def _operated(images: DataFrame, keep: list[str], operation: Callable | None) -> DataFrame:
+    """``keep``, ``decoded_channels`` and what ``operation`` makes of each decoded image."""
+    decoded = images.where("image.height > 0").select(
+        *keep, F.col("image.nChannels").alias("decoded_channels"), "image.height", "image.width",
+        F.col("image.nChannels").alias("n_channels"), "image.data")
+    return operation(decoded, [*keep, "decoded_channels"]) if operation else decoded
+
+
+def read_images(spark: SparkSession, root: str, operation: Callable | None = None) -> DataFrame:
+    """Every image file under ``root`` that decodes: ``path`` and what ``operation`` gives.
+
+    ``operation(images, keep)`` is one of :mod:`glimmer.operators.pixels`; without it
+    the decoded samples are returned.
+    """
+    images = _image_source(spark, root).withColumn("path", F.col("image.origin"))
+    return _operated(images, ["path"], operation).drop("decoded_channels")
 
 
 def png_stored_channels(content: Column) -> Column:
@@ -66,47 +71,38 @@ def png_complete(content: Column) -> Column:
 
 
 def stage_file_name(key: Column) -> Column:
-    """Deterministic staging name of a key: its SHA-1 in hex."""
-    return F.concat(F.sha1(key.cast("string").cast("binary")), F.lit(".img"))
+    """Deterministic staging name of a key: its SHA-1 in hex, in one of 256 subfolders."""
+    digest = F.sha1(key.cast("string").cast("binary"))
+    return F.concat(F.substring(digest, 1, 2), F.lit("/"), digest, F.lit(".img"))
 
 
-def decode_content(files: DataFrame, key: str, content: str, stage_folder: str) -> DataFrame:
+def decode_content(files: DataFrame, key: str, content: str, stage_folder: str,
+                   operation: Callable | None = None) -> DataFrame:
     """Decode a binary column; one output row per input row.
 
-    The bytes are written to ``stage_folder`` (one file per key; a retry
-    rewrites the same file), then decoded by Spark's ``image`` source and
-    joined back to their key by file name. Empty files decode to nothing and
+    The bytes are written to ``stage_folder`` (one file per key; a retry rewrites
+    the same file) and decoded by Spark's ``image`` source. ``operation(images,
+    keep)``, one of :mod:`glimmer.operators.pixels`, runs on each image in the same
+    task, and its result is joined to the input's other columns by file name.
+    Without it the decoded samples are returned. Empty files decode to nothing and
     show up with ``ok`` false.
     """
     spark = files.sparkSession
+    others = [c for c in files.columns if c != content]
     staged = files.select(
-        F.col(key).alias("key"),
-        F.col(content).alias("content"),
-        stage_file_name(F.col(key)).alias("file_name"),
-    )
-    write_files(staged, stage_folder, "file_name", "content") \
-        .write.mode("errorifexists").parquet(stage_folder + "_manifest")
-
-    keys = staged.select(
-        "key", "file_name",
-        png_stored_channels(F.col("content")).alias("stored_channels"),
-        png_complete(F.col("content")).alias("complete"),
-    )
-    decoded = _image_source(spark, stage_folder).select(
-        F.regexp_extract("image.origin", r"([^/]*)$", 1).alias("file_name"),
-        F.col("image.height").alias("d_height"),
-        F.col("image.width").alias("d_width"),
-        F.col("image.nChannels").alias("d_channels"),
-        F.col("image.data").alias("d_data"),
-    ).where(F.col("d_height") > 0)
-    joined = keys.join(decoded, "file_name", "left")
-    ok = F.coalesce((F.col("d_height") > 0) & F.col("complete"), F.lit(False))
-    return joined.select(
-        "key",
-        ok.alias("ok"),
-        F.when(ok, F.col("d_height")).alias("height"),
-        F.when(ok, F.col("d_width")).alias("width"),
-        F.when(ok, F.coalesce("stored_channels", "d_channels")).alias("channels"),
-        F.when(ok, F.col("d_channels")).alias("n_channels"),
-        F.when(ok, F.col("d_data")).alias("data"),
-    )
+        *others, content, stage_file_name(F.col(key)).alias("file_name"),
+        png_stored_channels(F.col(content)).alias("stored_channels"),
+        png_complete(F.col(content)).alias("complete"))
+    write_files(staged, stage_folder, "file_name", content, (*others, "stored_channels", "complete")) \
+        .drop("length").write.mode("errorifexists").parquet(stage_folder + "_manifest")
+    manifest = spark.read.parquet(stage_folder + "_manifest")
+
+    images = _image_source(spark, stage_folder) \
+        .withColumn("file_name", F.regexp_extract("image.origin", r"([^/]*/[^/]*)$", 1))
+    results = _operated(images, ["file_name"], operation)
+    found = [c for c in results.columns if c not in ("file_name", "decoded_channels")]
+    ok = F.col("decoded_channels").isNotNull() & F.coalesce("complete", F.lit(False))
+    return manifest.join(results, "file_name", "left").select(
+        *others, ok.alias("ok"),
+        F.when(ok, F.coalesce("stored_channels", "decoded_channels")).alias("channels"),
+        *[F.when(ok, F.col(c)).alias(c) for c in found])

@@ -136,14 +136,10 @@ def maintain_gallery_index(files: DataFrame, store: DataFrame, out: str, checkpo
             .where(F.col("photo_path").isNull() | (F.col("path") > F.col("photo_path"))) \
             .select("row_key", "path", "content")
         attempt = _attempt(work, batch_id)
-        newer = write_table(newer, f"{attempt}/newer")
-        decoded = gallery.decode_files(newer.select("path", "content"), attempt) \
-            .withColumnRenamed("key", "path")
-        write_snapshot(decoded.where(~F.col("ok")).select("path"), f"{out}/rejected", batch_id)
-        profiled = pixels.profiles(decoded.where("ok"), ["path"])
-        updates = newer.select("row_key", "path").join(profiled, "path", "left") \
-            .select("row_key", F.col("path").alias("photo_path"),
-                    F.col("profile").alias("photo_feature"))
+        profiled = gallery.decode_files(newer, attempt, pixels.profiles)
+        write_snapshot(profiled.where(~F.col("ok")).select("path"), f"{out}/rejected", batch_id)
+        updates = profiled.select("row_key", F.col("path").alias("photo_path"),
+                                  F.col("profile").alias("photo_feature"))
         base = prev.select("row_key", "base_feature", "base_valid")
         changed = updates.join(base, "row_key", "left") \
             .select("row_key", "base_feature", "base_valid", "photo_path", "photo_feature")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from glimmer.operators import pixels
 from glimmer.plans import gallery
+from glimmer.sources.images import decode_content
 
 
 def dense_weights(n_src, n_dst):
@@ -68,22 +69,28 @@ def test_png_round_trip_through_spark(spark, work):
     rows += [("empty", b""), ("junk", b"not an image at all"),
              ("truncated", pixels.encode_png(image(30, 30, 9))[:200])]
     df = spark.createDataFrame(rows, "path string, content binary")
-    decoded = gallery.decode_files(df, work).withColumnRenamed("key", "path")
-    out = {r.path: r for r in pixels.normalise(decoded.where("ok"), ["path"]).collect()}
-    assert set(out) == set(imgs)
+    decoded = {r.path: r for r in gallery.decode_files(df, work).collect()}
+    sums = {r.path: r.bgr_sum for r in gallery.decode_files(df, work, pixels.sample_sums).collect()}
     for k, v in imgs.items():
-        got = np.frombuffer(out[k].bgr, dtype=np.uint8).reshape(out[k].height, out[k].width, 3)
-        assert np.array_equal(got, v)
-        assert out[k].bgr_sum == int(v.sum())
-    flags = {r.key if hasattr(r, "key") else r.path: r.ok for r in decoded.select("path", "ok").collect()}
-    assert flags["empty"] is False and flags["junk"] is False and flags["truncated"] is False
+        r = decoded.pop(k)
+        assert r.ok and np.array_equal(pixels.to_bgr(r.height, r.width, r.n_channels, r.data), v)
+        assert sums.pop(k) == int(v.sum())
+    assert set(decoded) == set(sums) == {"empty", "junk", "truncated"}
+    assert not any(r.ok for r in decoded.values()) and not any(sums.values())
+
+
+def test_pixels_stay_in_the_task_that_decodes_them(spark, work):
+    df = spark.createDataFrame([("a", pixels.encode_png(image(60, 60, 3)))], "path string, content binary")
+    plan = decode_content(df, "path", "content", f"{work}/blobs", pixels.profiles) \
+        ._jdf.queryExecution().executedPlan().toString()
+    join = next(line for line in plan.splitlines() if "Join" in line)
+    assert "MapInArrow" in plan[plan.index(join):] and "MapInArrow" not in plan[:plan.index(join)]
 
 
 def test_resize_matches_kernel(spark, work):
     img = image(60, 60, 3)
     df = spark.createDataFrame([("a", pixels.encode_png(img))], "path string, content binary")
-    decoded = gallery.decode_files(df, work).withColumnRenamed("key", "path").where("ok")
-    row = pixels.resize(decoded, ["path"]).first()
+    row = gallery.decode_files(df, work, pixels.resize).first()
     want = pixels.resize_bicubic(img, 30, 30)
     assert np.array_equal(np.frombuffer(row.bgr, dtype=np.uint8).reshape(30, 30, 3), want)
     # Exact oracle for 60 -> 30: weights (-3, 19, 19, -3) / 32 on both axes.
