@@ -59,17 +59,19 @@ def adjust_ohlc(bars: DataFrame) -> DataFrame:
                        F.col("adj_close").alias("close"))
 
 
-def moving_averages(bars: DataFrame, windows: tuple[int, ...] = MOVING_WINDOWS) -> DataFrame:
+def moving_averages(bars: DataFrame, windows: tuple[int, ...] = MOVING_WINDOWS,
+                    by: tuple[str, ...] = ()) -> DataFrame:
     """Add ``ma<n>``: mean of the last ``n`` closes (rows, not days), each close
     rounded to 6 decimals and the mean rounded half to even to 2 decimals.
-    NULL until ``n`` bars exist or when one of them is NULL.
+    NULL until ``n`` bars exist or when one of them is NULL. Each value of the
+    columns ``by`` (such as a year) starts a series of its own.
 
     The sum runs over integer micro-units, so the result does not depend on
     floating-point summation order.
     """
     micro = F.round(F.round(F.col("close"), 6) * F.lit(1_000_000)).cast("bigint")
     out = bars.withColumn("_micro", micro)
-    order = Window.partitionBy("symbol").orderBy("date")
+    order = Window.partitionBy(*by, "symbol").orderBy("date")
     for n in windows:
         frame = order.rowsBetween(1 - n, 0)
         full = (F.count(F.lit(1)).over(frame) == n) & (F.count("_micro").over(frame) == n)
@@ -85,10 +87,10 @@ def crossover_signal(df: DataFrame, fast: str = "ma20", slow: str = "ma50") -> D
         .withColumn("signal", F.when(F.col("spread") > 0, F.lit(1.0)).otherwise(F.lit(0.0)))
 
 
-def log_returns(bars: DataFrame) -> DataFrame:
+def log_returns(bars: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Add ``log_return = ln(close / previous close)`` per symbol; NULL on the
     first bar, on missing closes and for non-positive ratios."""
-    prev = F.lag("close").over(Window.partitionBy("symbol").orderBy("date"))
+    prev = F.lag("close").over(Window.partitionBy(*by, "symbol").orderBy("date"))
     ratio = F.try_divide(F.col("close"), prev)
     return bars.withColumn("log_return", F.when(ratio > 0, F.ln(ratio)))
 
@@ -112,35 +114,46 @@ def company_descriptions(symbols: DataFrame, pages: DataFrame) -> DataFrame:
     return latest.select("symbol", "fetch_id", "url", desc.alias("description"), "html")
 
 
-def symbol_statistics(enriched: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Per universe symbol: ``bullish_days`` (days with signal 1), annualised
-    ``volatility`` of log returns (sample variance) and ``failed`` (no bars).
-    Failed symbols and NULL volatility take the defaults 0 and 1.0."""
-    returns = log_returns(enriched.select("symbol", "date", "close", "signal"))
-    stats = returns.groupBy("symbol").agg(
-        F.count_if(F.col("signal") == 1.0).alias("bullish_days"),
-        F.sqrt(F.lit(float(TRADING_DAYS)) * F.var_samp("log_return")).alias("volatility"),
-    )
-    return symbols.join(stats, "symbol", "left").select(
-        "symbol",
+def with_defaults(symbols: DataFrame, stats: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Every row of ``symbols`` with its statistics; failed symbols (no bars) and
+    NULL volatility take the defaults 0 and 1.0."""
+    return symbols.join(stats, [*by, "symbol"], "left").select(
+        *by, "symbol",
         F.coalesce("bullish_days", F.lit(0)).cast("bigint").alias("bullish_days"),
         F.coalesce("volatility", F.lit(FAILED_VOLATILITY)).alias("volatility"),
         F.col("bullish_days").isNull().alias("failed"),
     )
 
 
-def scores(stats: DataFrame) -> DataFrame:
+def annualized(variance: Column) -> Column:
+    """Yearly volatility from the variance of daily log returns."""
+    return F.sqrt(F.lit(float(TRADING_DAYS)) * variance)
+
+
+def symbol_statistics(enriched: DataFrame, symbols: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per universe symbol: ``bullish_days`` (days with signal 1), annualised
+    ``volatility`` of log returns (sample variance) and ``failed`` (no bars)."""
+    returns = log_returns(enriched.select(*by, "symbol", "date", "close", "signal"), by)
+    stats = returns.groupBy(*by, "symbol").agg(
+        F.count_if(F.col("signal") == 1.0).alias("bullish_days"),
+        annualized(F.var_samp("log_return")).alias("volatility"),
+    )
+    return with_defaults(symbols, stats, by)
+
+
+def scores(stats: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """``trend = bullish_days / max``, ``stability = 1 - volatility / max``
-    (a ratio over a zero maximum is 0) and ``score = (trend + stability) / 2``."""
-    maxima = stats.agg(F.max("bullish_days").alias("_max_days"),
-                       F.max("volatility").alias("_max_vol"))
-    # A global aggregate is exactly one row.
-    joined = stats.crossJoin(F.broadcast(maxima))
+    (a ratio over a zero maximum is 0) and ``score = (trend + stability) / 2``.
+    The maxima are taken within each value of ``by``."""
+    maxima = stats.groupBy(*by).agg(F.max("bullish_days").alias("_max_days"),
+                                    F.max("volatility").alias("_max_vol"))
+    # Without ``by`` the aggregate is exactly one row.
+    joined = stats.join(maxima, list(by)) if by else stats.crossJoin(F.broadcast(maxima))
     trend = F.coalesce(F.try_divide(F.col("bullish_days").cast("double"), F.col("_max_days")),
                        F.lit(0.0))
     stability = F.lit(1.0) - F.coalesce(F.try_divide(F.col("volatility"), F.col("_max_vol")),
                                         F.lit(0.0))
-    return joined.select("symbol", "bullish_days", "volatility", "failed",
+    return joined.select(*by, "symbol", "bullish_days", "volatility", "failed",
                          trend.alias("trend"), stability.alias("stability")) \
         .withColumn("score", (F.col("trend") + F.col("stability")) / F.lit(2.0))
 
@@ -151,3 +164,38 @@ def recommend(scored: DataFrame, k: int = 5) -> DataFrame:
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("score"), F.asc("symbol"))).cast("int"))
     return ranked.select("rank", "symbol", "score")
+
+
+def recommend_within(scored: DataFrame, by: tuple[str, ...], k: int = 5) -> DataFrame:
+    """As :func:`recommend` within each value of ``by``; keeps all columns of ``scored``."""
+    best = Window.partitionBy(*by).orderBy(F.desc("score"), F.asc("symbol"))
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
+
+def month_end_statistics(series: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Per calendar month with a bar and per symbol, what was known at the month's end.
+
+    ``series`` holds ``(symbol, date, close, signal)``. Statistics run over all bars up
+    to that day and carry over months without bars. ``gain`` is the last close of the
+    next calendar month over the last close so far, minus 1; NULL when either is missing
+    or the divisor is not positive.
+    """
+    so_far = Window.partitionBy("symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    daily = log_returns(series).select(
+        "symbol", "date", F.trunc("date", "month").alias("month"), "close",
+        F.count_if(F.col("signal") == 1.0).over(so_far).alias("bullish_days"),
+        annualized(F.var_samp("log_return").over(so_far)).alias("volatility"))
+    monthly = daily.groupBy("symbol", "month").agg(
+        F.max(F.struct("date", "bullish_days", "volatility")).alias("known"),
+        F.max(F.when(F.col("close").isNotNull(), F.struct("date", "close"))).alias("priced"))
+    following = monthly.select("symbol", F.add_months("month", -1).alias("month"),
+                               F.col("priced.close").alias("next_close"))
+    # Months are bounded by the calendar, not by the number of bars.
+    grid = symbols.crossJoin(monthly.select("month").distinct())
+    carried = Window.partitionBy("symbol").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    known = grid.join(monthly, ["symbol", "month"], "left").select(
+        "symbol", "month", F.last("known", ignorenulls=True).over(carried).alias("known"),
+        F.last("priced", ignorenulls=True).over(carried).alias("priced"))
+    gain = F.when(F.col("priced.close") > 0, F.col("next_close") / F.col("priced.close") - 1)
+    return known.join(following, ["symbol", "month"], "left").select(
+        "month", "symbol", "known.bullish_days", "known.volatility", gain.alias("gain"))

@@ -11,11 +11,12 @@ import uuid
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glimmer.functions.names import IMAGE_NAME_PATTERN
 from glimmer.operators import matching, pixels, store
+from glimmer.sources.blobs import read_files, walk_files
 from glimmer.sources.images import decode_content
 from glimmer.workspace import write_table
 
@@ -126,6 +127,30 @@ def build_feature_index(files: DataFrame, puts: DataFrame, work: str,
     return write_table(index, f"{work}/index", sort_by=["row_key"])
 
 
+def refresh_stale(files: DataFrame, stored: DataFrame, work: str,
+                  pattern: str = IMAGE_NAME_PATTERN) -> DataFrame:
+    """Profile only the photos whose stored profile is missing, invalid or older than the file.
+
+    Returns ``(row_key, reason, feature, version)`` per due photo; ``feature`` is NULL
+    where the file does not decode, and the stored profile then stays. The refreshed
+    store ``(row_key, feature, valid, version)`` is written to ``work/refreshed_store``.
+    """
+    newest = F.max(F.struct("path", F.unix_millis("modified").alias("modified"))).alias("file")
+    photos = accepted_files(files, pattern).groupBy("row_key").agg(newest).select("row_key", "file.*")
+    reason = F.when(F.col("version").isNull(), "missing").when(~F.col("valid"), "invalid") \
+        .when(F.col("modified") > F.col("version"), "stale")
+    due = photos.join(stored.select("row_key", "valid", "version"), "row_key", "left").select(
+        "path", "row_key", reason.alias("reason"),
+        F.greatest(F.col("modified"), F.col("version") + 1).alias("version")).where("reason is not null")
+    contents = files.select("path", "content").join(due, "path").dropDuplicates(["path"])
+    done = decode_files(contents, work, pixels.profiles) \
+        .select("row_key", "reason", F.col("profile").alias("feature"), "version")
+    fresh = done.where("feature is not null").select("row_key", "feature", F.lit(True).alias("valid"), "version")
+    refreshed = store.upsert_features(stored.select(*fresh.columns), fresh).repartition("row_key")
+    write_table(refreshed, f"{work}/refreshed_store", sort_by=["row_key"])
+    return done
+
+
 # ---- matching -------------------------------------------------------------
 
 def match_probes(probes: DataFrame, gallery: DataFrame, work: str, k: int = 1,
@@ -135,3 +160,24 @@ def match_probes(probes: DataFrame, gallery: DataFrame, work: str, k: int = 1,
     valid = gallery.where(F.col("valid")).select("row_key", "feature")
     return matching.nearest(probes, valid, probe_key="upload_id", gallery_key="row_key",
                             work=work, k=k, kind=kind, approximate=approximate)
+
+
+def match_folders(spark: SparkSession, gallery_folder: str, probe_folder: str, work: str,
+                  pattern: str = IMAGE_NAME_PATTERN) -> DataFrame:
+    """``(probe, photo, distance)``: the nearest gallery photo of every photo in a probe folder.
+
+    Photos are files at any depth with an accepted name, named by their path below the
+    folder. Profiles are kept in ``work/gallery/profiles`` and ``work/probes/profiles``,
+    files that do not decode in ``undecodable`` beside them.
+    """
+    def profiled(folder: str, part: str) -> DataFrame:
+        done = decode_files(read_files(walk_files(spark, folder, f"{work}/{part}", pattern), folder),
+                            f"{work}/{part}", pixels.profiles)
+        write_table(done.where(~F.col("ok")).select("path"), f"{work}/{part}/undecodable")
+        return write_table(done.where("ok").select("path", "profile"), f"{work}/{part}/profiles")
+
+    photos = profiled(gallery_folder, "gallery").withColumnRenamed("path", "photo")
+    probes = profiled(probe_folder, "probes").withColumnRenamed("path", "probe")
+    best = matching.nearest(probes, photos, probe_key="probe", gallery_key="photo", gallery_feature="profile",
+                            work=work)
+    return best.select("probe", "photo", F.col("metric").alias("distance"))

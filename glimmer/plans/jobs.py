@@ -197,6 +197,13 @@ def build_feature_index(spark: SparkSession, tables: str) -> DataFrame:
                                        table(spark, tables, "feature_puts"), work)
 
 
+def refresh_stale_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Re-profile only the gallery photos whose stored profile is missing, invalid or old."""
+    work = fresh_folder(spark, "refresh_stale_features")
+    stored = gallery.compact_store(table(spark, tables, "feature_puts"), work)
+    return gallery.refresh_stale(table(spark, tables, "photo_files"), stored, work)
+
+
 def lookup_features(spark: SparkSession, tables: str) -> DataFrame:
     """Stored profile of every accepted gallery file name; misses are reported."""
     work = fresh_folder(spark, "lookup_features")
@@ -274,6 +281,12 @@ def screen_recommend_stocks(spark: SparkSession, tables: str) -> DataFrame:
     return screening.recommend(f"{work}/enriched", watchlist, work)
 
 
+def backtest_recommendations(spark: SparkSession, tables: str) -> DataFrame:
+    """What each month's five recommendations gained in the next month."""
+    watchlist, bars, _ = _screening_inputs(spark, tables)
+    return screening.backtest(watchlist, bars, fresh_folder(spark, "backtest_recommendations"))
+
+
 # ---- text tables ------------------------------------------------------------
 
 def people_age_view(spark: SparkSession, tables: str) -> DataFrame:

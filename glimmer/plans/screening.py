@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from glimmer.operators import stocks
+from glimmer.sources.prices import load_prices
 from glimmer.workspace import write_table
 
 ENRICHED_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "ma20", "ma50", "spread",
@@ -61,3 +63,42 @@ def descriptions(watchlist: DataFrame, pages: DataFrame) -> DataFrame:
     """Each watched company's latest profile page and its description."""
     return stocks.company_descriptions(stocks.universe(watchlist), pages)
 
+
+def screen_price_files(price_folder: str, watchlist: DataFrame, first: str, last: str, work: str,
+                       k: int = 5) -> DataFrame:
+    """The ``k`` best symbols of each calendar year, from a folder of CSV price files.
+
+    Only bars of listed symbols dated ``first`` to ``last`` are read. Each year is
+    screened on its own: averages, returns and maxima start afresh. Listed symbols
+    without bars in a year count as failed and are written to ``work/failed_symbols``;
+    the result ``(year, rank, symbol, score)`` to ``work/recommendations``.
+    """
+    by = ("year",)
+    symbols = stocks.universe(watchlist)
+    bars = load_prices(watchlist.sparkSession, price_folder, symbols, first, last, fmt="csv")
+    adjusted = stocks.adjust_ohlc(stocks.latest_bars(bars, symbols, first)).withColumn("year", F.year("date"))
+    series = stocks.crossover_signal(stocks.moving_averages(adjusted, by=by))
+    series = write_table(series.select("year", "symbol", "date", "close", "signal"), f"{work}/series")
+    # Years are bounded by the calendar.
+    listed = symbols.crossJoin(series.select("year").distinct())
+    stats = write_table(stocks.symbol_statistics(series, listed, by), f"{work}/symbol_stats")
+    write_table(stats.where("failed").select("year", "symbol"), f"{work}/failed_symbols")
+    best = stocks.recommend_within(stocks.scores(stats, by), by, k)
+    return write_table(best.select("year", "rank", "symbol", "score"), f"{work}/recommendations")
+
+
+def backtest(watchlist: DataFrame, bars: DataFrame, work: str, k: int = 5) -> DataFrame:
+    """What each month's ``k`` recommendations gained in the next month.
+
+    The screening is replayed at every month's end from the bars up to that day.
+    Returns ``(month, rank, symbol, score, gain, universe_gain)``; ``universe_gain`` is the
+    mean gain of all listed symbols.
+    """
+    by = ("month",)
+    series = stocks.crossover_signal(stocks.moving_averages(kept_bars(watchlist, bars)))
+    known = write_table(stocks.month_end_statistics(series, stocks.universe(watchlist)), f"{work}/month_ends")
+    stats = stocks.with_defaults(known.select("month", "symbol"), known.drop("gain"), by)
+    best = stocks.recommend_within(stocks.scores(stats, by), by, k)
+    universe_gain = known.groupBy("month").agg(F.avg("gain").alias("universe_gain"))
+    return best.join(known.select("month", "symbol", "gain"), ["month", "symbol"]) \
+        .join(universe_gain, "month").select("month", "rank", "symbol", "score", "gain", "universe_gain")

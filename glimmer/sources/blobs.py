@@ -1,4 +1,4 @@
-"""Binary files: scan a folder tree, and write rows of bytes out as files.
+"""Binary files: walk a folder tree, read its files, and write rows of bytes out as files.
 
 Files are written from the executors that hold the rows, through Arrow's file
 system layer, so the same code writes to a local disk, HDFS or an object store.
@@ -9,32 +9,13 @@ and never adds others.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glimmer.workspace import ship_package
-
-
-def scan_image_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """Every file under ``root`` as ``(path, name, modified, length, content)``.
-
-    ``glob`` (for example ``*.jpg``) is applied while listing, before any bytes
-    are read. Spark's file listing skips names starting with ``_`` or ``.`` and
-    yields no row for empty files.
-    """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    df = reader.load(root)
-    return df.select(
-        "path",
-        F.regexp_extract("path", r"([^/]*)$", 1).alias("name"),
-        F.col("modificationTime").alias("modified"),
-        "length",
-        "content",
-    )
+from glimmer.workspace import qualified, ship_package, write_table
 
 
 def _open_filesystem(uri: str):
@@ -48,6 +29,50 @@ def _open_filesystem(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
+def walk_files(spark: SparkSession, root: str, work: str, pattern: str = "") -> DataFrame:
+    """``path`` (below ``root``) of every file at any depth whose name matches ``pattern``.
+
+    Each level of folders is listed by Spark tasks, with names that Spark's own file
+    listing would skip (those starting with ``_`` or ``.``). Listings go to ``work``.
+    """
+    root = qualified(spark, root)
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs
+
+        filesystem, base = _open_filesystem(root)
+        for batch in batches:
+            for folder in batch.column("path").to_pylist():
+                found = filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/")))
+                yield pa.RecordBatch.from_pydict({
+                    "path": pa.array([f"{folder}/{i.base_name}".lstrip("/") for i in found], pa.string()),
+                    "is_folder": pa.array([i.type == fs.FileType.Directory for i in found], pa.bool_())})
+
+    ship_package(spark)
+    folders, levels = spark.createDataFrame([("",)], "path string"), []
+    while not folders.isEmpty():
+        listed = folders.mapInArrow(entries, "path string, is_folder boolean")
+        levels.append(write_table(listed, f"{work}/listings/{len(levels)}"))
+        folders = levels[-1].where("is_folder").select("path").repartition("path")
+    files = reduce(DataFrame.union, levels).where("not is_folder").select("path")
+    return files.where(F.regexp_extract("path", "([^/]*)$", 1).rlike(pattern))
+
+
+def read_files(files: DataFrame, root: str) -> DataFrame:
+    """``(path, content)``: the bytes of each file ``path`` below ``root``."""
+    root = qualified(files.sparkSession, root)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = _open_filesystem(root)
+        for batch in batches:
+            for path in batch.column("path").to_pylist():  # one file at a time in memory
+                with filesystem.open_input_stream(f"{base}/{path}") as stream:
+                    yield pa.RecordBatch.from_pydict({"path": pa.array([path], pa.string()),
+                                                      "content": pa.array([stream.read()], pa.binary())})
+    ship_package(files.sparkSession)
+    return files.select("path").repartition("path").mapInArrow(run, "path string, content binary")
+
+
 def write_files(df: DataFrame, folder: str, name_col: str, content_col: str,
                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Write each row's bytes to ``folder/<name>``; returns the manifest

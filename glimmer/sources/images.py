@@ -1,18 +1,14 @@
 """Decoded images, read with Spark's built-in ``image`` data source.
 
-Two entry points:
-
-* :func:`read_images` decodes a folder tree of image files (the gallery as it
-  lies on shared storage);
-* :func:`decode_content` decodes bytes that arrive as a table column (uploads,
-  stored blobs): the bytes are first written to a staging folder under
-  deterministic names, then read back with the same ``image`` source.
-
-Both can apply a pixel operation in the task that decodes an image, so that only
-its result travels on. ``channels`` is the channel count stored in the file, which
-tells gray-with-alpha (2) apart from Spark's decoded samples (``n_channels``,
-``data``: 1 = gray, 3 = B-G-R, 4 = B-G-R-A). Rows that do not decode have ``ok``
-false and NULL image fields.
+:func:`decode_content` decodes bytes that arrive as a table column (uploads, stored
+blobs, files of a folder tree): they are written to a staging folder under
+deterministic names, then read back with the ``image`` source.
+
+A pixel operation can run in the task that decodes an image, so that only its result
+travels on. ``channels`` is the channel count stored in the file, which tells
+gray-with-alpha (2) apart from Spark's decoded samples (``n_channels``, ``data``:
+1 = gray, 3 = B-G-R, 4 = B-G-R-A). Rows that do not decode have ``ok`` false and NULL
+image fields.
 """
 
 from __future__ import annotations
@@ -45,16 +41,6 @@ def _operated(images: DataFrame, keep: list[str], operation: Callable | None) ->
     return operation(decoded, [*keep, "decoded_channels"]) if operation else decoded
 
 
-def read_images(spark: SparkSession, root: str, operation: Callable | None = None) -> DataFrame:
-    """Every image file under ``root`` that decodes: ``path`` and what ``operation`` gives.
-
-    ``operation(images, keep)`` is one of :mod:`glimmer.operators.pixels`; without it
-    the decoded samples are returned.
-    """
-    images = _image_source(spark, root).withColumn("path", F.col("image.origin"))
-    return _operated(images, ["path"], operation).drop("decoded_channels")
-
-
 def png_stored_channels(content: Column) -> Column:
     """Channels stored in a PNG header (NULL for other content or palettes)."""
     is_png = F.substring(content, 1, 8) == F.lit(PNG_SIGNATURE)

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from glimmer.operators.wide import pack_wide_rows
-from glimmer.sources.blobs import scan_image_files
+from glimmer.sources.blobs import read_files, walk_files
 from glimmer.sources.libsvm import read_libsvm
 from glimmer.sources.prices import load_prices
 
@@ -27,15 +27,16 @@ def test_wide_rows_packed_and_replicated(spark, work):
     assert len(replicated) == 30 and len({r.row_key for r in replicated}) == 5
 
 
-def test_scan_and_libsvm_files(spark, work):
+def test_walk_and_libsvm_files(spark, work):
     folder = local(f"{work}/files")
     os.makedirs(f"{folder}/nested", exist_ok=True)
     for name, data in [("a.jpg", b"abc"), ("nested/b.jpg", b"de"), ("_hidden.jpg", b"x"),
                        ("empty.jpg", b"")]:
         with open(f"{folder}/{name}", "wb") as f:
             f.write(data)
-    got = {r.name: r.length for r in scan_image_files(spark, folder, "*.jpg").collect()}
-    assert got == {"a.jpg": 3, "b.jpg": 2}
+    photos = walk_files(spark, folder, work, r"\.jpg$")
+    got = {r.path: bytes(r.content) for r in read_files(photos, folder).collect()}
+    assert got == {"a.jpg": b"abc", "nested/b.jpg": b"de", "_hidden.jpg": b"x", "empty.jpg": b""}
     with open(f"{folder}/points.txt", "w") as f:
         f.write("1 1:0.5 3:2\n0 2:1\n")
     rows = read_libsvm(spark, f"{folder}/points.txt").collect()
