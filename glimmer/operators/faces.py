@@ -48,7 +48,9 @@ def crop_file_name(face_no, path) -> F.Column:
 
 
 def annotated_file_name(path) -> F.Column:
-    """``<folder>_<base name>_<digest of the path>.png`` with unsafe characters as ``_``; the digest
-    keeps equal names in equally named folders apart."""
-    return F.concat(safe_file_name(parent_name(path)), F.lit("_"), safe_file_name(base_name(path)),
-                    F.lit("_"), F.substring(F.sha2(path, 256), 1, 16), F.lit(".png"))
+    """``<folder>_<base name>_<digest of the path>.png``: the first 80 characters of both names, unsafe
+    ones as ``_``, to read; the digest to keep files apart."""
+    def readable(name):
+        return F.substring(safe_file_name(name), 1, 80)
+    return F.concat_ws("_", readable(parent_name(path)), readable(base_name(path)),
+                       F.concat(F.substring(F.sha2(path, 256), 1, 32), F.lit(".png")))

@@ -76,11 +76,11 @@ def decode_content(files: DataFrame, key: str, content: str, stage_folder: str,
     spark = files.sparkSession
     others = [c for c in files.columns if c != content]
     staged = files.select(
-        *others, content, stage_file_name(F.col(key)).alias("file_name"),
+        content, stage_file_name(F.col(key)).alias("file_name"), F.struct(*others).alias("source"),
         png_stored_channels(F.col(content)).alias("stored_channels"),
         png_complete(F.col(content)).alias("complete"))
-    write_files(staged, stage_folder, "file_name", content, (*others, "stored_channels", "complete")) \
-        .drop("length").write.mode("errorifexists").parquet(stage_folder + "_manifest")
+    write_files(staged, stage_folder, "file_name", content, ("source", "stored_channels", "complete")) \
+        .write.mode("errorifexists").parquet(stage_folder + "_manifest")
     manifest = spark.read.parquet(stage_folder + "_manifest")
 
     images = _image_source(spark, stage_folder) \
@@ -89,6 +89,6 @@ def decode_content(files: DataFrame, key: str, content: str, stage_folder: str,
     found = [c for c in results.columns if c not in ("file_name", "decoded_channels")]
     ok = F.col("decoded_channels").isNotNull() & F.coalesce("complete", F.lit(False))
     return manifest.join(results, "file_name", "left").select(
-        *others, ok.alias("ok"),
+        "source.*", ok.alias("ok"),
         F.when(ok, F.coalesce("stored_channels", "decoded_channels")).alias("channels"),
         *[F.when(ok, F.col(c)).alias(c) for c in found])

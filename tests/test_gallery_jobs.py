@@ -4,7 +4,7 @@ import datetime as dt
 
 import numpy as np
 
-from glimmer.operators import pixels
+from glimmer.operators import faces, pixels
 from glimmer.plans import gallery
 from glimmer.sources.blobs import export_files
 
@@ -58,3 +58,17 @@ def test_refresh_profiles_only_due_photos(spark, work):
         "new": profile(1), "stale": profile(2), "invalid": profile(4), "fresh": profile(9), "broken": profile(9)}
     again = gallery.refresh_stale(files, refreshed, f"{work}/again").collect()
     assert [r.row_key for r in again] == ["broken"]
+
+
+def test_outlined_images_have_short_distinct_names(spark):
+    paths = ["/a/x/" + "c" * 250 + ".jpg", "/b/x/" + "c" * 250 + ".jpg", "/a/x/1.jpg", "/b/x/1.jpg"]
+    df = spark.createDataFrame([(p,) for p in paths], "path string")
+    names = [r[0] for r in df.select(faces.annotated_file_name(df.path)).collect()]
+    assert len(set(names)) == 4 and max(map(len, names)) < 200 and names[2].startswith("x_1.jpg_")
+
+
+def test_other_columns_of_any_name_pass_through_decoding(spark, work):
+    df = spark.createDataFrame([("a", 7, "f", pixels.encode_png(photo(1)))],
+                               "path string, length long, file_name string, content binary")
+    row = gallery.decode_files(df, work, pixels.profiles).first()
+    assert (row.length, row.file_name, row.profile) == (7, "f", profile(1))
