@@ -1,11 +1,14 @@
 """Quality rules and perplexity bands from a modified Kneser-Ney model.
 
-The model predicts the letters of a word from the three before them. Spark counts
-the letter runs of all documents; the smoothed probabilities are kept as arrays
-sorted by the packed run. Letters are reduced to 64 symbols, which bounds the model
-at 2**24 runs (real text has a few hundred thousand) however large the corpus is.
-A document whose perplexity lies outside its language's band is rejected: above it
-for noise such as encoded data, below it for text that hardly varies.
+The model predicts each word from the one before it, with counts that grow with the
+corpus (see ``word_pairs``). Words that are new or rare rest on their spelling: a
+second model predicts the letters of a word from the three before them. Letters are
+reduced to 64 symbols, which bounds that model at 2**24 runs, so it fits every task.
+
+A document is rejected if its perplexity lies above its language's band, as for
+shuffled words, or that of its spelling outside a band of its own: above it for noise
+such as encoded data, below it for text that hardly varies. Well-known word pairs
+alone reject nothing, since quoted and copied prose has them too.
 """
 
 from __future__ import annotations
@@ -15,13 +18,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glimmer.llm.tasks import map_batches, utf8, written
+from glimmer.llm.word_pairs import WordPairs, half, pair_keys
 from glimmer.llm.words import WordHashes, runs
 
 ORDER = 4
+#: Bytes of text that are looked up together.
+LOOKED_UP = 1 << 24
 START, END, DIGIT, OTHER = 0, 1, 2, 3
 
 
@@ -117,13 +124,22 @@ def count_runs(documents: DataFrame) -> DataFrame:
             .groupBy("code").agg(F.sum("times").alias("times")))
 
 
-def _features(text: bytes, words: list[bytes], hashes: WordHashes) -> tuple[int, int, int, int]:
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``LOOKED_UP`` bytes of text each, one row at least."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // LOOKED_UP
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
+def _features(text: bytes, words: list[bytes], hashes: np.ndarray) -> tuple[int, int, int, int]:
     """Code points in words, symbol characters, repeated lines, words in repeated windows of three."""
     letters = np.frombuffer(b"".join(words), np.uint8)
     lines = [line for line in text.split(b"\n") if line.strip(b" \t\n\v\f\r")]
     repeated = 0
     if len(words) > 3:
-        _, of, times = np.unique(runs(hashes.of(words), 3), return_inverse=True, return_counts=True)
+        _, of, times = np.unique(runs(hashes, 3), return_inverse=True, return_counts=True)
         twice = times[of] > 1
         repeated = int(np.count_nonzero(np.pad(twice, (0, 2)) | np.pad(twice, 1) | np.pad(twice, (2, 0))))
     return (int(np.count_nonzero((letters & 0xC0) != 0x80)), len(text) - len(text.translate(None, b"#*$%&|<>")),
@@ -138,51 +154,71 @@ def quality(documents: DataFrame, id_column: str = "doc_id", text_column: str =
     Returns (id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, log_perplexity, kept). A row fails the base rules with fewer than
     ``least_words`` words or more than ``repeated_percent`` of them in repeated
-    windows of three. Of the others, those within ``width`` spreads of their
-    language's median log perplexity are kept; the spread is the standard deviation
+    windows of three. Of the others, those are kept whose log perplexity is at most
+    ``width`` spreads above their language's median, and that of whose spelling is
+    within ``width`` spreads of its median; the spread is the standard deviation
     that the middle half of the language's documents has if they are spread normally,
     ``least_spread`` at least. Null languages share a band. Null and empty texts have no words and fail.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                             F.col(language_column).alias("language"))
     counted = written(count_runs(rows), "letter_runs").toPandas()
-    shared = None
+    shared = pairs = None
     if len(counted):
         model = KneserNey(counted["code"].to_numpy(), counted["times"].to_numpy())
         shared = documents.sparkSession.sparkContext.broadcast(model)
+        pairs = WordPairs(rows)
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, known = WordHashes(), {}
-        for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
-                texts = [t or b"" for t in utf8(part.column("text"))]
+        for part in (part for batch in batches for part in _slices(batch)):
+            found, keys, spelling, halves = [], [], [], []
+            for start in range(0, part.num_rows, 512):
+                texts = [t or b"" for t in utf8(part.column("text").slice(start, 512))]
                 words = [t.split() for t in texts]
                 if len(known) > 400_000:
                     known.clear()
                 if new := list({w for own in words for w in own} - known.keys()):
                     codes, starts = packed_runs([w.decode() for w in new])
                     known.update(zip(new, np.add.reduceat(shared.value.log_probabilities(codes), starts).tolist()))
-                found = [(len(own), *_features(text, own, hashes)) for text, own in zip(texts, words)]
-                perplexity = [-sum(map(known.__getitem__, own)) / (f[0] + f[1]) if own else None
-                              for own, f in zip(words, found)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), part.column("language"),
-                     *(pa.array(column, pa.int64()) for column in zip(*found)), pa.array(perplexity, pa.float64())],
-                    ["id", "language", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                     "log_perplexity"])
+                for text, own in zip(texts, words):
+                    hashed = hashes.of(own)
+                    found.append((len(own), *_features(text, own, hashed)))
+                    keys.append(pair_keys(hashed))
+                    spelling.append(np.fromiter(map(known.__getitem__, own), np.float64, len(own)))
+                    halves.append(half(text))
+            sizes = np.array([f[0] for f in found])
+            logs = np.concatenate(spelling)
+            whole = logs
+            if len(logs):
+                whole = pairs.log_probabilities(np.concatenate(keys), np.repeat(halves, sizes), logs)
+            of, letters = np.repeat(np.arange(len(sizes)), sizes), sizes + np.array([f[1] for f in found])
+            perplexities = [pa.array(-np.bincount(of, x, len(sizes)) / np.maximum(letters, 1), mask=sizes == 0)
+                            for x in (whole, logs)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id"), part.column("language"),
+                 *(pa.array(column, pa.int64()) for column in zip(*found)), *perplexities],
+                ["id", "language", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                 "log_perplexity", "log_spelling"])
 
     types = {f.name: f.dataType.simpleString() for f in rows.schema}
     figures = written(map_batches(
         rows, measured, f"id {types['id']}, language {types['language']}, n_words long, word_chars long, "
-                        "n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double"), "figures")
+                        "n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double, "
+                        "log_spelling double"), "figures")
     failed = ((F.col("n_words") < least_words)
               | (100 * F.col("n_repeat_words") > repeated_percent * F.col("n_words")))
     figures = figures.withColumn("base_failed", failed)
     bands = (figures.where("not base_failed").groupBy(F.col("language").alias("of"))
-             .agg(F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000).alias("at")))
-    reach = width * F.greatest((F.col("at")[2] - F.col("at")[0]) / 1.349, F.lit(least_spread))
-    inside = F.abs(F.col("log_perplexity") - F.col("at")[1]) <= reach
+             .agg(*(F.percentile_approx(name, [0.25, 0.5, 0.75], 10_000).alias(f"{name}_at")
+                    for name in ("log_perplexity", "log_spelling"))))
+
+    def spreads(name: str) -> Column:
+        """How many spreads a document lies above the median."""
+        at = F.col(f"{name}_at")
+        return (F.col(name) - at[1]) / F.greatest((at[2] - at[0]) / 1.349, F.lit(least_spread))
+
+    inside = (spreads("log_perplexity") <= width) & (F.abs(spreads("log_spelling")) <= width)
     return (figures.join(bands, F.col("language").eqNullSafe(F.col("of")), "left")
             .select("id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     "log_perplexity", (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept")))

@@ -157,6 +157,25 @@ def test_quality_figures_and_bands(spark):
     assert [found[i].n_words for i in (62, 63, 64)] == [0, 0, 2] and not any(found[i].kept for i in (62, 63, 64))
 
 
+def test_shuffled_words_are_rejected(spark):
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choices("abcdeinorst", k=rng.randrange(2, 8))) for _ in range(300)]
+    following = {w: rng.choices(vocabulary, k=4) for w in vocabulary}
+
+    def prose(n):
+        words = [rng.choice(vocabulary)]
+        while len(words) < n:
+            words.append(rng.choice(following[words[-1]]))
+        return words
+
+    texts = [prose(200) for _ in range(120)]
+    shuffled = [rng.sample(t, len(t)) for t in texts[:10]]
+    rows = documents(spark, [" ".join(t) for t in texts + shuffled]).selectExpr("*", "'en' lang")
+    found = {r.id: r for r in perplexity.quality(rows).collect()}
+    assert all(found[i].kept for i in range(120))
+    assert not any(found[i].kept or found[i].base_failed for i in range(120, 130))
+
+
 def test_probabilities_of_each_context_sum_to_one():
     codes, _ = perplexity.packed_runs(["the", "then", "other", "anthem", "hat", "the", "", "été"])
     codes, counts = np.unique(codes, return_counts=True)
