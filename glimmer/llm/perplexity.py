@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glimmer.llm.tasks import map_batches, utf8, written
@@ -146,9 +146,53 @@ def _features(text: bytes, words: list[bytes], hashes: np.ndarray) -> tuple[int,
             len(lines) - len(set(lines)), repeated)
 
 
+MEASURES = ("log_perplexity", "log_spelling")
+
+
+def _bands(points: DataFrame, width: float, least_spread: float) -> DataFrame:
+    """(of, low, high) of each group ``of``: arrays with the ends of the band of each measure.
+
+    A band reaches ``width`` spreads from the median. The spread comes from the median
+    distance to it, which noise can't carry off while it has less than half the points.
+    """
+    middle = points.groupBy("of").agg(*(F.percentile_approx(m, 0.5, 10_000).alias(f"{m}_middle") for m in MEASURES))
+    spread = (points.join(F.broadcast(middle.withColumnRenamed("of", "own")), F.col("of").eqNullSafe(F.col("own")))
+              .groupBy("of", *(f"{m}_middle" for m in MEASURES))
+              .agg(*(F.percentile_approx(F.abs(F.col(m) - F.col(f"{m}_middle")), 0.5, 10_000).alias(m)
+                     for m in MEASURES)))
+    reach = {m: width * F.greatest(1.4826 * F.col(m), F.lit(least_spread)) for m in MEASURES}
+    return spread.select("of", F.array(*(F.col(f"{m}_middle") - reach[m] for m in MEASURES)).alias("low"),
+                         F.array(*(F.col(f"{m}_middle") + reach[m] for m in MEASURES)).alias("high"))
+
+
+def language_bands(figures: DataFrame, width: float, least_spread: float, least_documents: int,
+                   least_sources: int) -> tuple[DataFrame, DataFrame]:
+    """The bands of languages with enough documents and sources, and one row with the band for all others.
+
+    Every source of a language counts alike, however many documents it has: 99
+    percentiles stand for it. The band for others spans those of all languages.
+    """
+    steps = [i / 100 for i in range(1, 100)]
+    sources = written(figures.groupBy("language", "source").agg(
+        F.count("*").alias("documents"), *(F.percentile_approx(m, steps, 10_000).alias(m) for m in MEASURES)), "sources")
+    points = sources.select("language", F.explode(F.arrays_zip(*MEASURES)).alias("at")).select("language", "at.*")
+    named = sources.agg(F.least(F.lit(least_sources), F.count_distinct(F.coalesce("source", F.lit("")))).alias("least"))
+    enough = (sources.where("language is not null").groupBy("language")
+              .agg(F.sum("documents").alias("documents"), F.count("*").alias("sources")).crossJoin(named)
+              .where((F.col("documents") >= least_documents) & (F.col("sources") >= F.col("least"))).select("language"))
+    own = written(_bands(points.join(enough, "language").withColumnRenamed("language", "of"), width, least_spread), "bands")
+    if own.isEmpty():
+        others = _bands(points.withColumn("of", F.lit(0)), width, least_spread)
+    else:
+        others = own.agg(*(F.array(*(end(F.col(name)[i]) for i in range(len(MEASURES)))).alias(name)
+                           for name, end in (("low", F.min), ("high", F.max))))
+    return own, others.select(F.col("low").alias("others_low"), F.col("high").alias("others_high"))
+
+
 def quality(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang",
             least_words: int = 50, repeated_percent: int = 50, width: float = 5.5,
-            least_spread: float = 0.01) -> DataFrame:
+            least_spread: float = 0.01, source_column: str = "source", least_documents: int = 50,
+            least_sources: int = 3) -> DataFrame:
     """Base figures and the perplexity verdict of every row.
 
     Returns (id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
@@ -156,12 +200,17 @@ def quality(documents: DataFrame, id_column: str = "doc_id", text_column: str =
     ``least_words`` words or more than ``repeated_percent`` of them in repeated
     windows of three. Of the others, those are kept whose log perplexity is at most
     ``width`` spreads above their language's median, and that of whose spelling is
-    within ``width`` spreads of its median; the spread is the standard deviation
-    that the middle half of the language's documents has if they are spread normally,
-    ``least_spread`` at least. Null languages share a band. Null and empty texts have no words and fail.
+    within ``width`` spreads of its median; a spread is ``least_spread`` at least.
+
+    All sources of a language have equal weight in its median and spread, so one large
+    source of noise can't widen the band. Null languages and those with fewer than
+    ``least_documents`` documents or ``least_sources`` sources (or all there are) may
+    lie anywhere within the bands of the other languages. Without a source column all
+    rows are of one source. Null and empty texts have no words and fail.
     """
+    source = F.col(source_column) if source_column in documents.columns else F.lit(None)
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
-                            F.col(language_column).alias("language"))
+                            F.col(language_column).alias("language"), source.cast("string").alias("source"))
     counted = written(count_runs(rows), "letter_runs").toPandas()
     shared = pairs = None
     if len(counted):
@@ -196,29 +245,23 @@ def quality(documents: DataFrame, id_column: str = "doc_id", text_column: str =
             perplexities = [pa.array(-np.bincount(of, x, len(sizes)) / np.maximum(letters, 1), mask=sizes == 0)
                             for x in (whole, logs)]
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), part.column("language"),
+                [part.column("id"), part.column("language"), part.column("source"),
                  *(pa.array(column, pa.int64()) for column in zip(*found)), *perplexities],
-                ["id", "language", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                ["id", "language", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                  "log_perplexity", "log_spelling"])
 
     types = {f.name: f.dataType.simpleString() for f in rows.schema}
     figures = written(map_batches(
-        rows, measured, f"id {types['id']}, language {types['language']}, n_words long, word_chars long, "
-                        "n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double, "
+        rows, measured, f"id {types['id']}, language {types['language']}, source string, n_words long, "
+                        "word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double, "
                         "log_spelling double"), "figures")
     failed = ((F.col("n_words") < least_words)
               | (100 * F.col("n_repeat_words") > repeated_percent * F.col("n_words")))
     figures = figures.withColumn("base_failed", failed)
-    bands = (figures.where("not base_failed").groupBy(F.col("language").alias("of"))
-             .agg(*(F.percentile_approx(name, [0.25, 0.5, 0.75], 10_000).alias(f"{name}_at")
-                    for name in ("log_perplexity", "log_spelling"))))
-
-    def spreads(name: str) -> Column:
-        """How many spreads a document lies above the median."""
-        at = F.col(f"{name}_at")
-        return (F.col(name) - at[1]) / F.greatest((at[2] - at[0]) / 1.349, F.lit(least_spread))
-
-    inside = (spreads("log_perplexity") <= width) & (F.abs(spreads("log_spelling")) <= width)
-    return (figures.join(bands, F.col("language").eqNullSafe(F.col("of")), "left")
+    bands, others = language_bands(figures.where("not base_failed"), width, least_spread, least_documents, least_sources)
+    low, high = F.coalesce("low", "others_low"), F.coalesce("high", "others_high")
+    inside = ((F.col("log_perplexity") <= high[0]) & F.col("log_spelling").between(low[1], high[1]))
+    return (figures.join(F.broadcast(bands), F.col("language") == F.col("of"), "left")
+            .join(F.broadcast(others), F.lit(True), "left")
             .select("id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     "log_perplexity", (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept")))

@@ -176,6 +176,23 @@ def test_shuffled_words_are_rejected(spark):
     assert not any(found[i].kept or found[i].base_failed for i in range(120, 130))
 
 
+def test_a_third_of_noise_does_not_widen_the_bands(spark):
+    rng = random.Random(9)
+    # figures made up for the test: one source of noise with a third of the rows, and a small language of noise only
+    rows = [(f"s{i % 6}", "en", rng.gauss(1.6, 0.02), True) for i in range(600)]
+    rows += [("hot", "en", rng.gauss(2.2, 0.02), False) for _ in range(330)]
+    rows += [(f"s{i % 6}", language, rng.gauss(2.2, 0.02), False) for language in ("xx", None) for i in range(40)]
+    figures = spark.createDataFrame([(s, lang, x, x, good) for s, lang, x, good in rows],
+                                    "source string, language string, log_perplexity double, log_spelling double, good boolean")
+    bands, others = perplexity.language_bands(figures, 5.5, 0.01, 50, 3)
+    ends = {r.of: (r.low[1], r.high[1]) for r in bands.collect()}
+    rest = others.first()
+    assert set(ends) == {"en"}
+    for _, language, x, good in rows:
+        low, high = ends.get(language, (rest.others_low[1], rest.others_high[1]))
+        assert (low <= x <= high) == good
+
+
 def test_probabilities_of_each_context_sum_to_one():
     codes, _ = perplexity.packed_runs(["the", "then", "other", "anthem", "hat", "the", "", "été"])
     codes, counts = np.unique(codes, return_counts=True)
