@@ -30,10 +30,10 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    # rows without an id belong to no group
-    dropped = near_duplicates.near_duplicates(docs).where("not kept").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One row of each group of near-duplicates, also where rows repeat an id or have none."""
+    rows = written(docs.withColumn("row", F.monotonically_increasing_id()), "numbered_rows")
+    dropped = near_duplicates.near_duplicates(rows, id_column="row").where("not kept").select(F.col("id").alias("row"))
+    return rows.join(dropped, "row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from glimmer.llm import graph, line_dedup, near_duplicates, perplexity, token_counts, toxicity, trie_bpe
 
 SPACE = " \t\n\v\f\r"
@@ -66,6 +67,15 @@ def test_near_duplicates_without_rows_or_ids(spark):
     assert Counter((r.id, r.component_id, r.kept) for r in found) == {(None, None, True): 1, (4, 4, True): 2}
 
 
+def test_near_duplicates_go_by_row_where_ids_repeat(spark):
+    copied, unique = " ".join(f"a{i}" for i in range(30)), " ".join(f"b{i}" for i in range(30))
+    rows = [(1, copied), (2, copied), (2, unique), (3, "same text"), (3, "same text"), (None, "same text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(r.text for r in left.collect()) == sorted([copied, unique, "same text"])
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 120)] + [(7, 7), (200, 201), (201, 200)]
     found = {r.id: r.component for r in graph.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
