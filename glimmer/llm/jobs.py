@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glimmer.llm import (line_dedup, mixing, near_duplicates, nearest, perplexity, token_counts, toxicity, trie_bpe,
-                         warc)
+from glimmer.llm import (line_dedup, mixing, near_duplicates, nearest, perplexity, token_alignment, token_counts,
+                         token_files, toxicity, trie_bpe, warc)
+from glimmer.workspace import fresh_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +77,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """What a reader finds in WARC archives written from ``pages``."""
     records = warc.read_archives(warc.write_archives(_table(spark, folder, "pages")))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Places, sizes and checksums of all documents in Parquet files of token ids, each ended by id 1."""
+    files = fresh_folder(spark, "llm/token_files")
+    token_files.write_token_files(_table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json"), files, end_id=1)
+    found = token_files.with_checksums(token_files.read_token_files(spark, files))
+    return found.withColumnsRenamed({"id": "doc_id", "crc32": "ids_crc32"})
+
+
+def document_token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level tokens of each document line up with those of the piece vocabulary."""
+    aligned = token_alignment.align_documents(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.tiktoken"),
+                                              _vocabulary("piece_bpe_32k.model"))
+    return token_alignment.link_statistics(aligned).withColumnRenamed("id", "doc_id")

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,27 @@ def utf8(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.binary()).to_pylist()
 
 
+def portions(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``size`` bytes in a text or binary column each, one row at least."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // size
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
+def most_frequent(table: DataFrame, limit: int) -> DataFrame:
+    """The rows with the highest ``times``, at most ``limit``; equally frequent ones are all in or all out."""
+    step = F.floor(F.log2("times") * 16)
+    total, least = 0, None
+    for row in table.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        total += row["count"]
+        if total > limit:
+            break
+        least = row["step"]
+    return table.where(F.lit(False) if least is None else step >= least)
+
+
 def vectors(column: pa.Array) -> np.ndarray:
     """An array column of equally long vectors as a float64 matrix."""
     if not len(column):
