@@ -10,49 +10,67 @@ lists, and one that wants some documents or a stretch of tokens reads their page
 
 from __future__ import annotations
 
+import json
+import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from glimmer.llm.tasks import map_batches, portions, utf8
+from glimmer.llm.tasks import map_batches, portions
 from glimmer.llm.token_counts import load_tokenizer
+from glimmer.llm.trie_bpe import byte_letters
 from glimmer.workspace import write_table
 
-#: Bytes of text that are encoded together.
+#: Bytes of text that are handed on together.
 ENCODED = 1 << 20
+#: How vocabularies of this family split a text, and the same for lower-cased ASCII, where it is faster.
+WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
 
 
 class WordEncoder:
-    """Token ids of texts under a vocabulary that drops white space, word by word.
+    """Token ids of texts under a lower-casing vocabulary whose words end in ``</w>``, in the library's JSON format.
 
-    Remembers the ids of up to ``remembered`` words.
+    The words of a text are marked with a zero byte at their ends, so that the word ends
+    are bytes like others and a plain byte-pair merge loop gives the library's ids. The few
+    texts with zero bytes, special strings or characters whose case or kind depends on more
+    than themselves go to the library.
     """
 
-    def __init__(self, path: str, remembered: int = 200_000):
+    def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
-        self.known: dict[bytes, bytes] = {}
-        self.remembered = remembered
-
-    def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        """Each text's ids as native 32-bit integers."""
-        words = [(text or b"").split() for text in texts]
-        if len(self.known) > self.remembered:
-            self.known = {}
-        new = list({word for own in words for word in own} - self.known.keys())
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            ids = [x.ids for x in self.tokenizer.encode_batch_fast([w.decode() for w in part],
-                                                                   add_special_tokens=False)]
-            packed = np.fromiter((i for own in ids for i in own), np.int32).tobytes()
-            at = 0
-            for word, own in zip(part, ids):
-                self.known[word] = packed[at:(at := at + 4 * len(own))]
-        return [b"".join(map(self.known.__getitem__, own)) for own in words]
+        with open(path, encoding="utf-8") as file:
+            saved = json.load(file)
+        specials = [token["content"] for token in saved["added_tokens"]]
+        self.unusual = re.compile("|".join(["[\0\x1c-\x1f\x85Σ]", *map(re.escape, specials)]))
+        letters = byte_letters()
+        ids = {}
+        for token, i in sorted(saved["model"]["vocab"].items(), key=lambda item: item[1]):
+            if token not in specials:
+                word = token.removesuffix("</w>")
+                ids.setdefault(bytes(letters[c] for c in word) + b"\0" * (word != token), i)
+        self.ids = np.array(list(ids.values()), np.int32)
+        self.merges = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", special_tokens={},
+                                        mergeable_ranks={token: rank for rank, token in enumerate(ids)})
+
+    def encode(self, text: str | None) -> np.ndarray:
+        if not text:
+            return np.empty(0, np.int32)
+        if self.unusual.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+        if text.isascii():
+            found = ASCII_WORD.findall(text.lower())
+        else:
+            found = WORD.findall(unicodedata.normalize("NFC", text).lower())
+        return self.ids[np.array(self.merges.encode_ordinary("\0".join([*found, ""])), np.int64)]
 
 
 def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str, end_id: int,
@@ -71,13 +89,13 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str, en
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, file, offset = WordEncoder(tokenizer_path), TaskContext.get().partitionId(), 0
-        end = np.int32(end_id).tobytes()
+        end = np.array([end_id], np.int32)
         for part in (part for batch in batches for part in portions(batch, "text", ENCODED)):
-            ids = [own + end for own in encoder.encode(utf8(part.column("text")))]
-            sizes = np.array([len(own) // 4 for own in ids], np.int64)
+            ids = [np.append(encoder.encode(text), end) for text in part.column("text").to_pylist()]
+            sizes = np.array([len(own) for own in ids], np.int64)
             ends = np.cumsum(sizes)
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()),
-                                             pa.array(np.frombuffer(b"".join(ids), np.int32)))
+                                             pa.array(np.concatenate(ids)))
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array(np.full(len(ids), file), pa.int32()), pa.array(offset + ends - sizes),
                  pa.array(sizes), lists], ["id", "file", "offset", "n_tokens", "tokens"])

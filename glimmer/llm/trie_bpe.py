@@ -32,7 +32,7 @@ UNUSUAL = regex.compile(r"\s\s|[^\S \n]|^\s|\s$")
 NEVER = 1 << 60
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in a byte-level vocabulary."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
@@ -45,7 +45,7 @@ class TrieEncoder:
     def __init__(self, path: str, remembered: int = 500_000):
         with open(path, encoding="utf-8") as file:
             saved = json.load(file)
-        letters = _byte_letters()
+        letters = byte_letters()
         as_bytes = {t: bytes(letters[c] for c in t) for t in saved["model"]["vocab"]}
         self.ids = {as_bytes[t]: i for t, i in saved["model"]["vocab"].items()}
         self.specials = {t["content"]: t["id"] for t in saved["added_tokens"]}

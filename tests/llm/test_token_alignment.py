@@ -9,7 +9,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from glimmer.llm import token_alignment
-from glimmer.llm.trie_bpe import _byte_letters
+from glimmer.llm.trie_bpe import byte_letters
 
 TEXTS = [None, "", " ", "one", " One two  three", "<|endoftext|>a b<s> </s>", "é" * 40, "a" * 3000, "x\r\ny  z\n\n", "▁ mark",
          "İstanbul ǅ ﬁ", "日本語 テキスト 🙂", "same text here", "same text here", "\0 zero", "don't I'll 123 4,567.89"]
@@ -20,7 +20,7 @@ def plain_links(tokenizers, texts):
     first = Tokenizer.from_file(os.path.join(tokenizers, "byte_bpe_50k.json"))
     first.encode_special_tokens = True
     second = sentencepiece.SentencePieceProcessor(model_file=os.path.join(tokenizers, "piece_bpe_32k.model"))
-    letters = _byte_letters()
+    letters = byte_letters()
     result = []
     for text in texts:
         a = first.encode(f" {text}", add_special_tokens=False).ids if text else []

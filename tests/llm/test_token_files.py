@@ -12,7 +12,8 @@ from glimmer.llm import token_files
 from glimmer.workspace import local_path
 
 TEXTS = [None, "", " \n\t ", "one", "One two three", "<|endoftext|>a b<|endoftext|>", "é" * 40, "a" * 3000, "x\r\ny  z\n\n",
-         "İstanbul ǅ ﬁ ΟΔΟΣ", "日本語 テキスト", "same text here", "same text here"]
+         "İstanbul ǅ ﬁ ΟΔΟΣ", "日本語 テキスト", "same text here", "same text here",
+         "a\0b \x1c c\x85d", "it's WE'LL 'Tis o'clock", "e\u0301te\u0301 1½ ١٢", "#$%~~ a.b.c"]
 SCHEMA = "doc_id long, text string, tokens string, `file` int"
 
 
@@ -26,7 +27,7 @@ def written(spark, tokenizers, work, rows):
 
 
 def test_files_hold_the_library_ids_in_order(spark, tokenizers, work):
-    ids = written(spark, tokenizers, work, [(3 * i % 13, t) for i, t in enumerate(TEXTS)])
+    ids = written(spark, tokenizers, work, [(3 * i % 17, t) for i, t in enumerate(TEXTS)])
     at = 0
     found = {r.id: r for r in token_files.with_checksums(token_files.read_token_files(spark, work)).collect()}
     assert len(found) == len(TEXTS)
@@ -36,6 +37,14 @@ def test_files_hold_the_library_ids_in_order(spark, tokenizers, work):
         at += len(ids[i])
 
 
+def test_every_document_has_the_library_ids(spark, tokenizers, tables):
+    path = os.path.join(tokenizers, "word_bpe_49k.json")
+    own, encoder = Tokenizer.from_file(path), token_files.WordEncoder(path)
+    texts = [r.text or "" for r in spark.read.parquet(f"{tables}/documents.parquet").collect()]
+    for text, expected in zip(texts, own.encode_batch(texts, add_special_tokens=False)):
+        assert encoder.encode(text).tolist() == expected.ids
+
+
 def test_any_stretch_of_tokens_can_be_read(spark, tokenizers, work):
     ids = written(spark, tokenizers, work, list(enumerate(TEXTS * 3)))
     everything = [t for i in sorted(ids) for t in ids[i]]
