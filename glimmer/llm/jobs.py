@@ -68,8 +68,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of each document; a fifth of the ids is held out from training."""
     documents = _table(spark, folder, "documents")
     model = toxicity.train(documents, _table(spark, folder, "labels"))
-    return toxicity.score(documents, model).select(
-        F.col("id").alias("doc_id"), toxicity.held_out("id").alias("held_out"), "score",
+    return toxicity.score(documents.select("doc_id", "text"), model).select(
+        "doc_id", toxicity.held_out("doc_id").alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

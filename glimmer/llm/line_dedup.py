@@ -19,11 +19,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glimmer.llm.tasks import grouped, map_batches, read_file, utf8, write_file, written
+from glimmer.llm.tasks import grouped, map_batches, portions, read_file, utf8, write_file, written
 from glimmer.llm.words import mixed
 from glimmer.workspace import fresh_folder
 
 SHARD_LINES = 1 << 20
+#: Bytes of text whose lines are looked up together, each shard once.
+LOOKED_UP = 1 << 24
 
 
 class MinimalPerfectHash:
@@ -46,6 +48,8 @@ class MinimalPerfectHash:
 
     @classmethod
     def of(cls, keys: np.ndarray) -> MinimalPerfectHash:
+        if len(np.unique(keys)) < len(keys):
+            raise ValueError("equal keys can't have numbers of their own")
         fields, sizes = [], []
         while len(keys):
             size = 2 * len(keys) + 64
@@ -101,38 +105,48 @@ def _write_shards(common: DataFrame, shards: int, folder: str) -> None:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, slices in grouped(batches, "shard"):
             table = pa.Table.from_batches(slices)
-            keys = table["line"].to_numpy().view(np.uint64)
+            columns = np.stack([table[name].to_numpy() for name in ("line", "fingerprint", "documents", "last")])
+            # lines that share the first half of their hash would need one number: all but one stand in a list
+            keys, first = np.unique(columns[0].view(np.uint64), return_index=True)
+            twins = np.delete(columns, first, axis=1)
             index = MinimalPerfectHash.of(keys)
-            order = np.argsort(index.numbers(keys))
+            _, fingerprints, documents, last = columns[:, first[np.argsort(index.numbers(keys))]]
             saved = io.BytesIO()
-            np.savez(saved, sizes=index.sizes, fingerprints=table["fingerprint"].to_numpy()[order],
-                     documents=table["documents"].to_numpy().astype(np.uint32)[order],
-                     last=table["last"].to_numpy()[order], **{f"level{i}": f for i, f in enumerate(index.fields)})
+            np.savez(saved, sizes=index.sizes, fingerprints=fingerprints, documents=documents.astype(np.uint32), last=last,
+                     twins=twins, **{f"level{i}": f for i, f in enumerate(index.fields)})
             write_file(f"{folder}/{shard}.npz", saved.getvalue())
             yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int64())], ["shard"])
 
-    # two lines that share the first half of their hash would need one number: keep such pairs apart by shard
     shard = F.pmod("line", F.lit(shards))
     rows = common.withColumn("shard", shard).repartition("shard").sortWithinPartitions("shard")
     written(map_batches(rows, build, "shard long"), "shards")
 
 
-@lru_cache(maxsize=4)
-def _shard(path: str) -> tuple[MinimalPerfectHash, np.ndarray, np.ndarray] | None:
-    saved = read_file(path)
-    if saved is None:
-        return None
-    with np.load(io.BytesIO(saved)) as arrays:
-        index = MinimalPerfectHash([arrays[f"level{i}"] for i in range(len(arrays["sizes"]))], arrays["sizes"])
-        return index, arrays["fingerprints"], arrays["last"]
+class Shard:
+    """The common lines of one shard: who holds each last."""
+
+    def __init__(self, saved: bytes):
+        with np.load(io.BytesIO(saved)) as arrays:
+            self.index = MinimalPerfectHash([arrays[f"level{i}"] for i in range(len(arrays["sizes"]))], arrays["sizes"])
+            self.fingerprints, self.last, self.twins = arrays["fingerprints"], arrays["last"], arrays["twins"]
+
+    def dropped(self, hashes: np.ndarray, holders: np.ndarray) -> np.ndarray:
+        """Which lines are common and held last by another document."""
+        number = self.index.numbers(hashes[:, 0])
+        known = (number >= 0) & (self.fingerprints[number] == hashes[:, 1].view(np.int64))
+        drop = known & (self.last[number] != holders)
+        for line, fingerprint, _, last in self.twins.T:
+            drop |= (hashes.view(np.int64) == (line, fingerprint)).all(axis=1) & (holders != last)
+        return drop
 
 
 def drop_common_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                      least_length: int = 20, least_documents: int = 3) -> DataFrame:
+                      least_length: int = 20, least_documents: int = 3,
+                      count_columns: tuple[str, str] = ("n_lines", "n_dropped")) -> DataFrame:
     """Removes lines found in ``least_documents`` or more documents from all but the one with the largest id.
 
     Returns every input column with the remaining text in ``text_column``, and adds
-    ``n_lines`` (before) and ``n_dropped``. Lines are compared without ASCII white
+    ``n_lines`` (before) and ``n_dropped``, named by ``count_columns``. Lines are compared without ASCII white
     space at their ends and without regard to case in A-Z; those under
     ``least_length`` characters then stay. Null and empty texts are one empty line.
     Rows that repeat an id count as documents of their own and keep or lose a line
@@ -146,7 +160,12 @@ def drop_common_lines(documents: DataFrame, id_column: str = "doc_id", text_colu
     _write_shards(common, shards, folder)
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        @lru_cache(maxsize=4)
+        def opened(shard: int) -> Shard | None:
+            saved = read_file(f"{folder}/{shard}.npz")
+            return None if saved is None else Shard(saved)
+
+        for batch in (part for batch in batches for part in portions(batch, text_column, LOOKED_UP)):
             own = [_line_hashes(t, least_length) for t in utf8(batch.column(text_column))]
             hashes = np.concatenate([np.empty((0, 2), np.uint64), *(h for _, _, h in own)])
             ids = batch.column(id_column).cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy()
@@ -154,13 +173,9 @@ def drop_common_lines(documents: DataFrame, id_column: str = "doc_id", text_colu
             drop = np.zeros(len(hashes), bool)
             shard_of = hashes[:, 0].view(np.int64) % shards if len(hashes) else np.empty(0, np.int64)
             for shard in np.unique(shard_of):
-                if (arrays := _shard(f"{folder}/{shard}.npz")) is None:
-                    continue
-                index, fingerprints, last = arrays
-                lines = np.flatnonzero(shard_of == shard)
-                number = index.numbers(hashes[lines, 0])
-                known = (number >= 0) & (fingerprints[number] == hashes[lines, 1].view(np.int64))
-                drop[lines[known]] = last[number[known]] != holders[lines[known]]
+                if (common_lines := opened(int(shard))) is not None:
+                    lines = np.flatnonzero(shard_of == shard)
+                    drop[lines] = common_lines.dropped(hashes[lines], holders[lines])
             texts, n_lines, n_dropped, at = [], [], [], 0
             for lines, numbers, _ in own:
                 gone = set(numbers[drop[at:at + len(numbers)]].tolist())
@@ -170,9 +185,9 @@ def drop_common_lines(documents: DataFrame, id_column: str = "doc_id", text_colu
                 texts.append(b"\n".join([x for i, x in enumerate(lines) if i not in gone] if gone else lines))
             columns = {name: batch.column(name) for name in batch.schema.names}
             columns[text_column] = pa.array(texts, pa.binary()).cast(pa.string())
-            columns |= {"n_lines": pa.array(n_lines, pa.int64()), "n_dropped": pa.array(n_dropped, pa.int64())}
+            columns |= dict(zip(count_columns, (pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64()))))
             yield pa.RecordBatch.from_pydict(columns)
 
-    kept = documents.drop("n_lines", "n_dropped")
+    kept = documents.drop(*count_columns)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return map_batches(kept, cleaned, f"{fields}, n_lines long, n_dropped long")
+    return map_batches(kept, cleaned, f"{fields}, `{count_columns[0]}` long, `{count_columns[1]}` long")

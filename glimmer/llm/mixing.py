@@ -71,17 +71,17 @@ def _meet(state: Column, document: Column) -> Column:
 
 
 def mix(documents: DataFrame, id_column: str = "doc_id", source_column: str = "source", text_column: str = "text",
-        weights: tuple[float, ...] = (1, 2, 3), most_copies: int = 3) -> DataFrame:
+        weights: tuple[float, ...] = (1, 2, 3), most_copies: int = 3, row_column: str | None = None) -> DataFrame:
     """How often the mix takes each row: (row, id, size, source_size, target, copies).
 
-    ``row`` is the column of that name in ``documents`` if there is one, else a
-    number given here; it tells apart rows that repeat an id. Sizes are words
+    ``row`` is a number given here, or that in ``row_column``, which must then differ
+    from row to row; it tells apart rows that repeat an id. Sizes are words
     between ASCII white space, 0 for null texts, which are never taken. The result
     depends only on the ids, sources and sizes, so a rerun agrees.
     """
-    row = F.col("row") if "row" in documents.columns else F.monotonically_increasing_id()
+    row = F.monotonically_increasing_id() if row_column is None else F.col(row_column)
     sized = written(documents.select(
-        row.alias("row"), F.col(id_column).alias("id"), F.col(source_column).alias("source"),
+        row.cast("long").alias("row"), F.col(id_column).alias("id"), F.col(source_column).alias("source"),
         F.coalesce(F.regexp_count(text_column, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size")),
         "sized")
     targets = written(source_targets(sized, weights, most_copies), "targets")
@@ -89,7 +89,8 @@ def mix(documents: DataFrame, id_column: str = "doc_id", source_column: str = "s
     wanted = (sized.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
               .withColumn("whole", F.floor(copies)).withColumn("part", copies - F.floor(copies)))
 
-    document = F.struct(spread(F.lit(2), "id", "size").alias("order"), F.col("id"), F.col("row"), F.col("size"),
+    # rows without an id are told apart, so that they don't all meet in one group
+    document = F.struct(spread(F.lit(2), "id", "size", F.when(F.col("id").isNull(), F.col("row"))).alias("order"), F.col("id"), F.col("row"), F.col("size"),
                         (F.col("part") * F.col("size")).alias("words"))
     level = wanted.where("part > 0").select("source", "documents", document.alias("document"))
     largest = targets.agg(F.max("documents")).first()[0] or 0

@@ -18,17 +18,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glimmer.llm.tasks import map_batches, utf8, written
+from glimmer.llm.tasks import map_batches, portions, utf8, written
 from glimmer.llm.word_pairs import WordPairs, half, pair_keys
 from glimmer.llm.words import WordHashes, runs
 
 ORDER = 4
 #: Bytes of text that are looked up together.
-LOOKED_UP = 1 << 24
+LOOKED_UP = 1 << 22
 START, END, DIGIT, OTHER = 0, 1, 2, 3
 
 
@@ -112,7 +111,7 @@ def count_runs(documents: DataFrame) -> DataFrame:
         for batch in batches:
             for text in utf8(batch.column("text")):
                 words.update((text or b"").split())
-                if len(words) > 200_000:
+                if len(words) > 100_000:
                     codes, times = added()
         if words:
             codes, times = added()
@@ -124,15 +123,6 @@ def count_runs(documents: DataFrame) -> DataFrame:
             .groupBy("code").agg(F.sum("times").alias("times")))
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about ``LOOKED_UP`` bytes of text each, one row at least."""
-    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype=np.int64) // LOOKED_UP
-    starts = np.flatnonzero(np.diff(part, prepend=-1))
-    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
-        yield batch.slice(start, end - start)
-
-
 def _features(text: bytes, words: list[bytes], hashes: np.ndarray) -> tuple[int, int, int, int]:
     """Code points in words, symbol characters, repeated lines, words in repeated windows of three."""
     letters = np.frombuffer(b"".join(words), np.uint8)
@@ -220,12 +210,12 @@ def quality(documents: DataFrame, id_column: str = "doc_id", text_column: str =
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, known = WordHashes(), {}
-        for part in (part for batch in batches for part in _slices(batch)):
+        for part in (part for batch in batches for part in portions(batch, "text", LOOKED_UP)):
             found, keys, spelling, halves = [], [], [], []
             for start in range(0, part.num_rows, 512):
                 texts = [t or b"" for t in utf8(part.column("text").slice(start, 512))]
                 words = [t.split() for t in texts]
-                if len(known) > 400_000:
+                if len(known) > 150_000:
                     known.clear()
                 if new := list({w for own in words for w in own} - known.keys()):
                     codes, starts = packed_runs([w.decode() for w in new])

@@ -95,6 +95,14 @@ def grouped(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[objec
         yield value, run(value)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or one made from it that ``df`` has no column of."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def spread(*columns: Column | str) -> Column:
     """A non-negative hash of the columns, for dealing rows out evenly."""
     return F.xxhash64(*columns).bitwiseAND(F.lit(2**62 - 1))

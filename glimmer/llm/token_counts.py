@@ -9,6 +9,7 @@ shuffle, and the others are joined as (pre-token, frequency) rows of a document.
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from collections.abc import Iterator
 
@@ -17,17 +18,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from glimmer.llm.tasks import map_batches, utf8, written
+from glimmer.llm.tasks import map_batches, most_frequent, portions, utf8, written
 
-FREQUENT = 1 << 18
+FREQUENT = 1 << 17
 #: Longer pre-tokens are always joined, so the broadcast map has a fixed size.
 FREQUENT_BYTES = 64
 #: Distinct pre-tokens that a task counts before it hands them on.
-HELD = 1 << 19
+HELD = 1 << 17
+#: Bytes of text that are looked up together.
+LOOKED_UP = 1 << 20
 
 
 def load_tokenizer(path: str) -> Tokenizer:
     """The tokenizer in ``path``; refuses one whose tokens reach across white space."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks use all cores, and each thread would keep memory
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -64,29 +68,21 @@ def _pieces(words: DataFrame, tokenizer_path: str) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_path)
         for batch in batches:
-            found = tokenizer.encode_batch_fast(batch.column("word").cast(pa.string()).to_pylist(),
-                                                add_special_tokens=False)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), batch.column("times"), pa.array([len(x) for x in found], pa.int32())],
-                ["word", "times", "pieces"])
+            for part in (part for start in range(0, batch.num_rows, 2000)
+                         for part in portions(batch.slice(start, 2000), "word", LOOKED_UP)):
+                found = tokenizer.encode_batch_fast(part.column("word").cast(pa.string()).to_pylist(),
+                                                    add_special_tokens=False)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("word"), part.column("times"), pa.array([len(x) for x in found], pa.int32())],
+                    ["word", "times", "pieces"])
 
     return map_batches(words, split, "word binary, times long, pieces int")
 
 
-def _frequent(pieces: DataFrame) -> tuple[int, dict[bytes, int]]:
-    """The least frequency that keeps the map within its size, and the map."""
-    short = pieces.where(F.length("word") <= FREQUENT_BYTES)
-    steps = (short.groupBy(F.floor(F.log2("times") * 16).alias("step")).count().orderBy(F.desc("step"))).collect()
-    total, least = 0, None
-    for step in steps:
-        total += step["count"]
-        if total > FREQUENT:
-            break
-        least = step["step"]
-    if least is None:
-        return 0, {}
-    rows = short.where(F.floor(F.log2("times") * 16) >= least).select("word", "pieces").toPandas()
-    return least, dict(zip(map(bytes, rows["word"]), rows["pieces"].tolist()))
+def _frequent(pieces: DataFrame) -> dict[bytes, int]:
+    """The pieces of the most frequent pre-tokens."""
+    rows = most_frequent(pieces.where(F.length("word") <= FREQUENT_BYTES), FREQUENT).select("word", "pieces").toPandas()
+    return dict(zip(map(bytes, rows["word"]), rows["pieces"].tolist()))
 
 
 def token_counts(documents: DataFrame, tokenizer_path: str, id_column: str = "doc_id",
@@ -99,26 +95,27 @@ def token_counts(documents: DataFrame, tokenizer_path: str, id_column: str = "do
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     pieces = written(_pieces(_pre_tokens(rows), tokenizer_path), "pieces")
-    frequent = documents.sparkSession.sparkContext.broadcast(_frequent(pieces)[1])
+    frequent = documents.sparkSession.sparkContext.broadcast(_frequent(pieces))
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = frequent.value
-        for batch in batches:
-            sizes, sums, rest = [], [], []
-            for text in utf8(batch.column("text")):
-                total, others = 0, Counter()
+        for part in (part for batch in batches for part in portions(batch, "text", LOOKED_UP)):
+            sizes, sums, words, counts, ends = [], [], [], [], [0]
+            for text in utf8(part.column("text")):
+                total = 0
                 for word, times in Counter((text or b"").split()).items():
                     if (count := known.get(word)) is None:
-                        others[word] = times
+                        words.append(word)
+                        counts.append(times)
                     else:
                         total += count * times
                 sizes.append(len(text or b""))
                 sums.append(total)
-                rest.append([{"word": w, "times": t} for w, t in others.items()])
+                ends.append(len(words))
+            rest = pa.StructArray.from_arrays([pa.array(words, pa.binary()), pa.array(counts, pa.int64())], ["word", "times"])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()),
-                 pa.array(rest, pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())])))],
-                ["id", "n_bytes", "known", "rest"])
+                [part.column("id"), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rest)], ["id", "n_bytes", "known", "rest"])
 
     id_type = rows.schema["id"].dataType.simpleString()
     partial = written(map_batches(rows, summed, f"id {id_type}, n_bytes long, known long, "

@@ -31,9 +31,11 @@ from glimmer.workspace import write_table
 
 #: Bytes of text that are handed on together.
 ENCODED = 1 << 20
-#: How vocabularies of this family split a text, and the same for lower-cased ASCII, where it is faster.
+#: How vocabularies of this family split a text.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
+#: The same, but faster, for lower-cased texts without characters that ``NOT_LATIN`` finds.
+LATIN_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^\t-\r a-z0-9ß-öø-ſ]+")
+NOT_LATIN = re.compile("[^\0-\x7fÀ-ſ\u2010-\u2027\u2030-\u205e]")
 
 
 class WordEncoder:
@@ -66,11 +68,12 @@ class WordEncoder:
             return np.empty(0, np.int32)
         if self.unusual.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
-        if text.isascii():
-            found = ASCII_WORD.findall(text.lower())
-        else:
+        if NOT_LATIN.search(text):
             found = WORD.findall(unicodedata.normalize("NFC", text).lower())
-        return self.ids[np.array(self.merges.encode_ordinary("\0".join([*found, ""])), np.int64)]
+        else:
+            found = LATIN_WORD.findall(text.lower())
+        ranks = self.merges.encode_ordinary("\0".join([*found, ""]))
+        return self.ids[np.fromiter(ranks, np.int64, len(ranks))]
 
 
 def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str, end_id: int,

@@ -245,7 +245,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 1500, id_column
 class WordGates(dict):
     """Row numbers of words in a table of their gate inputs, kept for a fixed number of words."""
 
-    def __init__(self, network: Network, limit: int = 300_000):
+    def __init__(self, network: Network, limit: int = 80_000):
         super().__init__()
         self.network, self.limit = network, limit
         self.table = np.empty((2, 0, 3 * HIDDEN), np.float32)
@@ -253,7 +253,8 @@ class WordGates(dict):
 
     def learn(self, words: list[bytes]) -> None:
         if len(self) + len(words) > self.table.shape[1]:
-            grown = np.empty((2, 2 * (len(self) + len(words)), 3 * HIDDEN), np.float32)
+            size = max(len(self) + len(words), min(2 * (len(self) + len(words)), self.limit))
+            grown = np.empty((2, size, 3 * HIDDEN), np.float32)
             grown[:, :len(self)] = self.table[:, :len(self)]
             self.table = grown
         self.table[:, len(self):len(self) + len(words)] = self.network.gates(self.network.word_inputs(words))
@@ -281,16 +282,17 @@ def score_texts(words: WordGates, texts: list[bytes | None]) -> np.ndarray:
     return np.where(every[firsts, 0] == 0, 0.0, scores)
 
 
-def score(documents: DataFrame, network: Network | None, id_column: str = "doc_id",
-          text_column: str = "text") -> DataFrame:
-    """Every input column with ``id`` and ``score``, from 0 to 1, by the whole text of each row.
+def score(documents: DataFrame, network: Network | None, text_column: str = "text",
+          score_column: str = "score") -> DataFrame:
+    """Every input column and ``score_column``, from 0 to 1, by the whole text of each row.
 
-    Null and empty texts score 0. Without a network,
-    which means that nothing was labelled toxic, every score is 0.
+    Null and empty texts score 0. Without a network, which means that nothing was
+    labelled toxic, every score is 0. ``score_column`` must not exist yet.
     """
-    kept = documents.drop("id", "score") if id_column not in ("id", "score") else documents.drop("score")
+    if score_column in documents.columns:
+        raise ValueError(f"there is a column {score_column} already")
     if network is None:
-        return kept.withColumns({"id": F.col(id_column), "score": F.lit(0.0)})
+        return documents.withColumn(score_column, F.lit(0.0))
     shared = documents.sparkSession.sparkContext.broadcast(network)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -298,11 +300,8 @@ def score(documents: DataFrame, network: Network | None, id_column: str = "doc_i
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                columns = {name: part.column(name) for name in part.schema.names}
-                columns["id"] = part.column(id_column)
-                columns["score"] = pa.array(score_texts(words, utf8(part.column(text_column))))
-                yield pa.RecordBatch.from_pydict(columns)
-
-    types = {f.name: f.dataType.simpleString() for f in kept.schema}
-    types = types | {"id": types[id_column], "score": "double"}
-    return map_batches(kept, scored, ", ".join(f"`{name}` {kind}" for name, kind in types.items()))
+                scores = pa.array(score_texts(words, utf8(part.column(text_column))))
+                yield pa.RecordBatch.from_arrays([*part.columns, scores], [*part.schema.names, score_column])
+
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
+    return map_batches(documents, scored, f"{fields}, `{score_column}` double")

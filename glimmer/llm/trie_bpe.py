@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +22,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glimmer.llm.tasks import map_batches
+from glimmer.llm.tasks import map_batches, portions
 
 #: How byte-level vocabularies of this family split a text.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: White space other than single blanks and line breaks between words.
 UNUSUAL = regex.compile(r"\s\s|[^\S \n]|^\s|\s$")
 NEVER = 1 << 60
+#: Bytes of text that are encoded together.
+ENCODED = 1 << 21
 
 
 def byte_letters() -> dict[str, int]:
@@ -42,7 +43,7 @@ def byte_letters() -> dict[str, int]:
 class TrieEncoder:
     """Encodes and decodes texts with a byte-level BPE vocabulary in the tokenizers library's JSON format."""
 
-    def __init__(self, path: str, remembered: int = 500_000):
+    def __init__(self, path: str, remembered: int = 200_000):
         with open(path, encoding="utf-8") as file:
             saved = json.load(file)
         letters = byte_letters()
@@ -58,6 +59,7 @@ class TrieEncoder:
             endings.setdefault(token[-4:], {1, 2, 3}).add(len(token))
         #: The lengths that tokens with the same last four bytes have, longest first.
         self.endings = {ending: tuple(sorted(lengths, reverse=True)) for ending, lengths in endings.items()}
+        self.sizes = {i: len(token) for token, i in self.ids.items()}
         self.packed = {i: i.to_bytes(4, "little") for i in self.tokens}
         self.merges: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
@@ -96,9 +98,9 @@ class TrieEncoder:
     def encode_words(self, words: set[bytes]) -> dict[bytes, bytes]:
         """Each word's token ids as little-endian unsigned 32-bit integers."""
         lengths_of, short = self.endings, (3, 2, 1)
-        ids, parts, follows, can_follow, packed = self.ids, self.parts, self.follows, self.can_follow, self.packed
+        ids, parts, follows, can_follow = self.ids, self.parts, self.follows, self.can_follow
+        sizes, packed = self.sizes, self.packed
         last: list[int | None] = [None]  # by length of prefix: its last token, where it has been needed
-        codes: list[bytes] = [b""]  # and its encoding
 
         def settle(word: bytes, end: int) -> int:
             for length in lengths_of.get(word[end - 4:end] if end > 4 else word[:end], short):
@@ -115,7 +117,6 @@ class TrieEncoder:
                 elif length > 1 and token not in parts:  # no merges lead to this token
                     continue
                 last[end] = token
-                codes[end] = codes[start] + packed[token]
                 return token
             raise ValueError(f"the vocabulary has no token for {word[end - 1:end]!r}")
 
@@ -127,12 +128,15 @@ class TrieEncoder:
                 while word[shared] == previous[shared]:
                     shared += 1
             last[shared + 1:] = [None] * (len(word) - shared)
-            codes[shared + 1:] = last[shared + 1:]
             for end in range(shared + 64, len(word), 64):  # so that long words don't nest deeply
                 settle(word, end)
             if last[-1] is None:
                 settle(word, len(word))
-            found[word] = codes[-1]
+            own, end = [], len(word)
+            while end:  # the last token of what stands before the last token, and so on
+                own.append(packed[last[end]])
+                end -= sizes[last[end]]
+            found[word] = b"".join(reversed(own))
             previous = word
         return found
 
@@ -191,25 +195,20 @@ class TrieEncoder:
         return b"".join([tokens[i] for i in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", errors="replace")
 
 
-@lru_cache(maxsize=1)
-def encoder(path: str) -> TrieEncoder:
-    return TrieEncoder(path)
-
-
 def encode_documents(documents: DataFrame, vocabulary_path: str, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
     """(id, tokens, decoded) of every row: its token ids and the text they decode to.
 
     ``tokens`` is binary, little-endian unsigned 32-bit integers. Null texts count as
-    empty and have no tokens. Rows stay apart even if they repeat an id.
+    empty and have no tokens. Rows stay apart even if they repeat an id. Memory grows with
+    the length of a word, not with its square.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = encoder(vocabulary_path)
+        coder = TrieEncoder(vocabulary_path)  # what it remembers ends with the task
         for batch in batches:
-            for start in range(0, batch.num_rows, 1024):
-                part = batch.slice(start, 1024)
+            for part in portions(batch, "text", ENCODED):
                 ids = coder.encode_batch(part.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(ids, pa.binary()), pa.array(map(coder.decode, ids), pa.string())],

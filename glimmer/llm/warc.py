@@ -168,6 +168,7 @@ def read_archives(files: DataFrame) -> DataFrame:
                     if rows:
                         yield batch_of(rows)
 
-    return map_batches(files.select("path").repartition("path"), read,
+    tasks = max(files.count(), 1)  # one for each file: adaptive execution would merge such short rows into one task
+    return map_batches(files.select("path").repartition(tasks, "path"), read,
                        "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
                        "payload_digest string, payload binary")

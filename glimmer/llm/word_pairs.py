@@ -25,7 +25,7 @@ from glimmer.workspace import fresh_folder
 
 SHARD_KEYS = 1 << 20
 #: Pairs that a counting task gathers before it adds up equal ones.
-GATHERED = 1 << 22
+GATHERED = 1 << 20
 DISCOUNT = 0.75
 
 

@@ -20,7 +20,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 class WordHashes(dict):
     """64-bit hashes of words, remembered up to a fixed number of words."""
 
-    def __init__(self, limit: int = 1 << 19):
+    def __init__(self, limit: int = 1 << 17):
         super().__init__()
         self.limit = limit
 

@@ -3,10 +3,12 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -249,3 +251,48 @@ def test_unlabelled_corpus_scores_zero(spark):
     rows = documents(spark, ODD_TEXTS)
     labels = spark.createDataFrame([(1, None)], "doc_id long, toxic int")
     assert {r.score for r in toxicity.score(rows, toxicity.train(rows, labels)).collect()} == {0.0}
+
+
+def test_long_words_take_little_memory(tokenizers):
+    coder = trie_bpe.TrieEncoder(os.path.join(tokenizers, "byte_bpe_50k.json"))
+    word = "abcdefghij" * 20_000
+    tracemalloc.start()
+    ids = coder.encode_batch([word])[0]
+    assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    tracemalloc.stop()
+    assert coder.decode(ids) == word
+
+
+def test_common_lines_with_half_a_hash_in_common(spark, monkeypatch):
+    """Lines are made to share the half of their hash that the index uses."""
+    own = line_dedup._line_hashes
+
+    def colliding(text, least_length):
+        lines, numbers, hashes = own(text, least_length)
+        hashes = hashes.copy()
+        hashes[:, 0] = 7
+        return lines, numbers, hashes
+
+    lines = [f"this line is number {i} of many" for i in range(5)]
+    keys = np.concatenate([colliding(line.encode(), 20)[2] for line in lines])
+    with pytest.raises(ValueError):
+        line_dedup.MinimalPerfectHash.of(keys[:, 0])
+    common = spark.createDataFrame([(7, int(f), 3, i) for i, f in enumerate(keys[:, 1].view(np.int64))],
+                                   "line long, fingerprint long, documents long, last long")
+    folder = line_dedup.fresh_folder(spark, "tests")
+    line_dedup._write_shards(common, 1, folder)
+    shard = line_dedup.Shard(line_dedup.read_file(f"{folder}/0.npz"))
+    assert shard.dropped(keys, np.array([0, 1, 9, 3, 9])).tolist() == [False, False, True, False, True]
+
+
+def test_pipeline_keeps_rows_and_columns(spark, tables):
+    """Every stage with columns that have the names it works with, repeated ids and null texts."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet").limit(60).withColumns(
+        {name: F.lit(5) for name in ("id", "score", "row", "copy", "n_lines", "n_dropped")})
+    docs = docs.union(docs.limit(3)).union(docs.limit(2).withColumn("text", F.lit(None).cast("string")))
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        kept = stage(spark, docs, tables)
+        assert kept.columns == docs.columns, name
+        assert kept.where("id = 5 and score = 5 and row = 5 and copy = 5 and n_lines = 5 and n_dropped = 5").count() \
+            == kept.count() > 0, name
+    assert corpus_pipeline.encode(spark, docs, tables).count() == 65

@@ -41,6 +41,7 @@ def test_every_document_has_the_library_ids(spark, tokenizers, tables):
     path = os.path.join(tokenizers, "word_bpe_49k.json")
     own, encoder = Tokenizer.from_file(path), token_files.WordEncoder(path)
     texts = [r.text or "" for r in spark.read.parquet(f"{tables}/documents.parquet").collect()]
+    texts += [f"a{chr(i)}b {chr(i)}1" for i in [*range(0x250), *range(0x2000, 0x2070)]]
     for text, expected in zip(texts, own.encode_batch(texts, add_special_tokens=False)):
         assert encoder.encode(text).tolist() == expected.ids
 
