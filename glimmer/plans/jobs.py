@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from glimmer.functions import profiles as prof
 from glimmer.functions.text import from_hex, to_hex
-from glimmer.operators import matching, pixels, store
+from glimmer.operators import lookalikes, matching, pixels, store
 from glimmer.plans import classification, gallery, screening, text_tables
 from glimmer.sources.blobs import export_files
 from glimmer.streaming import jobs as streams
@@ -125,6 +125,14 @@ def gallery_self_match(spark: SparkSession, tables: str) -> DataFrame:
                        F.col("metric").alias("distance"))
 
 
+def group_lookalike_photos(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of gallery photos that the look-alike search can't tell apart, to clear duplicates."""
+    work = fresh_folder(spark, "group_lookalike_photos")
+    current = gallery.compact_store(table(spark, tables, "feature_puts"), work)
+    groups = lookalikes.group_lookalikes(current.where("valid").select("row_key", "feature"), work)
+    return write_table(groups, f"{work}/groups")
+
+
 def match_after_reindex(spark: SparkSession, tables: str) -> DataFrame:
     """Index the gallery photos, then match every upload against the new store."""
     work = fresh_folder(spark, "match_after_reindex")
