@@ -103,13 +103,16 @@ def profile_url(symbol: Column, template: str = PROFILE_URL) -> Column:
 
 def company_descriptions(symbols: DataFrame, pages: DataFrame) -> DataFrame:
     """Latest status-200 page at each symbol's profile address, and the
-    description cut out of it: ``(symbol, fetch_id, url, description, html)``."""
+    description cut out of it: ``(symbol, fetch_id, url, description, html)``.
+
+    The page is picked by its time before its text is read, so only the picked pages
+    are shuffled whole. ``fetch_id`` is unique."""
     wanted = symbols.select("symbol", profile_url(F.col("symbol")).alias("url"))
-    ok = pages.where(F.col("status") == 200).select("url", "fetched_at", "fetch_id", "html")
-    matched = ok.join(wanted, "url")
-    best = F.max(F.struct("fetched_at", "fetch_id", "url", "html")).alias("best")
-    latest = matched.groupBy("symbol").agg(best) \
-        .select("symbol", "best.fetch_id", "best.url", "best.html")
+    ok = pages.where(F.col("status") == 200)
+    best = F.max(F.struct("fetched_at", "fetch_id", "url")).alias("best")
+    picked = ok.select("url", "fetched_at", "fetch_id").join(wanted, "url").groupBy("symbol").agg(best) \
+        .select("symbol", "best.fetch_id", "best.url")
+    latest = picked.join(ok.select("fetch_id", "html"), "fetch_id")
     desc = extract_between(F.col("html"), DESCRIPTION_MARKER, DESCRIPTION_OFFSET, DESCRIPTION_END)
     return latest.select("symbol", "fetch_id", "url", desc.alias("description"), "html")
 

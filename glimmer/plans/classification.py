@@ -8,13 +8,14 @@ L-BFGS over the distributed rows; only the weight vector travels to the driver.
 from __future__ import annotations
 
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glimmer.sources.libsvm import parse_labelled
 from glimmer.workspace import write_table
 
 LAYERS = (4, 5, 4, 3)
+WIDE_LAYERS = (4, 25, 25, 3)
 BLOCK_SIZE = 128
 MAX_ITER = 100
 SEED = 1234
@@ -69,3 +70,34 @@ def train_and_evaluate(lines: DataFrame, work: str) -> tuple[DataFrame, DataFram
     summary = classification_accuracy(predictions).crossJoin(counts)
     train.unpersist()
     return summary.select("accuracy", "train_rows", "test_rows"), predictions
+
+
+def choose_layout(spark: SparkSession, folder: str, work: str,
+                  layouts: tuple[tuple[int, ...], ...] = (LAYERS, WIDE_LAYERS), folds: int = 5) -> DataFrame:
+    """``(layout, rows, accuracy, chosen)`` of each network layout, by cross-validation on a folder of LIBSVM files.
+
+    Lines are dealt to ``folds`` at random, repeated ones too, and each fold is predicted
+    by a model that was trained on the others. The layout with the most right
+    predictions is chosen, the first of equals, trained on all valid lines and saved in
+    ``work/model``. Invalid lines are set aside in ``work/invalid_lines``.
+    """
+    lines = spark.read.option("lineSep", "\n").text(folder).select(
+        F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
+    valid, invalid = parse_labelled(write_table(lines, f"{work}/lines"))
+    write_table(invalid, f"{work}/invalid_lines")
+    fold = F.pmod(F.xxhash64(F.lit(SEED), "line_id"), F.lit(folds))
+    points = write_table(valid.withColumn("fold", fold), f"{work}/points").cache()
+    results = []
+    for layers in layouts:
+        rows = right = 0
+        for held_out in range(folds):
+            model = train_mlp(points.where(F.col("fold") != held_out), layers)
+            hits = predict_labels(model, points.where(F.col("fold") == held_out)).agg(
+                F.count("*"), F.count_if(F.col("prediction") == F.col("label"))).first()
+            rows, right = rows + hits[0], right + hits[1]
+        results.append(("-".join(map(str, layers)), rows, right / max(rows, 1)))
+    best = max(range(len(layouts)), key=lambda i: results[i][2])
+    train_mlp(points, layouts[best]).save(f"{work}/model")
+    points.unpersist()
+    return spark.createDataFrame([(*r, i == best) for i, r in enumerate(results)],
+                                 "layout string, rows bigint, accuracy double, chosen boolean")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glimmer.functions.names import IMAGE_NAME_PATTERN
+from glimmer.functions.profiles import format_profile
 from glimmer.operators import matching, pixels, store
 from glimmer.sources.blobs import read_files, walk_files
 from glimmer.sources.images import decode_content
@@ -88,6 +89,23 @@ def row_profiles(files: DataFrame, work: str, resize: bool = True,
         .where(F.col("profile").isNotNull()).select("path", "row_key", "profile")
 
 
+def image_table(files: DataFrame, work: str, pattern: str = IMAGE_NAME_PATTERN) -> DataFrame:
+    """``(row_key, column_name, value)``: each gallery photo's file and profile as cells of one row.
+
+    The file lies in ``data:<extension>``, its printed profile in ``data:feature``; a
+    photo that doesn't decode has no profile and is reported in ``work/undecodable``.
+    Which file stands for a key is decided as in :func:`ingest_gallery`. The cells are
+    written to ``work/cells``, sorted by key.
+    """
+    blobs = ingest_gallery(files, work, pattern).withColumn("content", F.coalesce("content", F.lit(b"")))
+    profiled = decode_files(blobs.select("path", "row_key", "content"), work, partial(pixels.profiles, resize_first=True))
+    write_table(profiled.where(~F.col("ok")).select("path", "row_key"), f"{work}/undecodable")
+    features = profiled.where(F.col("profile").isNotNull()).select(
+        "row_key", F.lit("data:feature").alias("column_name"), F.encode(format_profile(F.col("profile")), "UTF-8").alias("value"))
+    cells = blobs.select("row_key", F.concat(F.lit("data:"), "ext").alias("column_name"), F.col("content").alias("value"))
+    return write_table(cells.union(features).repartition("row_key"), f"{work}/cells", sort_by=["row_key", "column_name"])
+
+
 def probe_profiles(uploads: DataFrame, work: str) -> DataFrame:
     """``(upload_id, profile)`` of each distinct upload that decodes.
 

@@ -205,6 +205,11 @@ def build_feature_index(spark: SparkSession, tables: str) -> DataFrame:
                                        table(spark, tables, "feature_puts"), work)
 
 
+def build_image_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Every gallery photo's bytes and profile, side by side under one row key."""
+    return gallery.image_table(table(spark, tables, "photo_files"), fresh_folder(spark, "build_image_table"))
+
+
 def refresh_stale_features(spark: SparkSession, tables: str) -> DataFrame:
     """Re-profile only the gallery photos whose stored profile is missing, invalid or old."""
     work = fresh_folder(spark, "refresh_stale_features")
@@ -309,8 +314,9 @@ def load_student_table(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def list_warehouse_tables(spark: SparkSession, tables: str) -> DataFrame:
-    """Tables of the warehouse's default database once the student table is loaded."""
-    load_student_table(spark, tables)
+    """Tables of the warehouse's default database, with the student table loaded if it was absent."""
+    if not text_tables.has_student_table(spark):
+        load_student_table(spark, tables)
     return text_tables.warehouse_tables(spark)
 
 

@@ -32,12 +32,13 @@ def people_in_age_range(lines: DataFrame, work: str, low: int = 28, high: int =
     """Names (upper-cased) of people aged strictly between ``low`` and ``high``.
 
     The parsed rows and the filtered rows are exposed as temporary views
-    ``people`` and ``people_in_age_range``; lines with too few fields are
-    written to ``work/dropped_lines``. Ages that are not numbers never match.
+    ``people`` and ``people_in_age_range``; lines with too few fields are written
+    to ``work/dropped_lines`` and their number to ``work/dropped_line_count``. Ages that are not numbers never match.
     """
     spark = lines.sparkSession
     parsed, dropped = parse_people(lines)
-    write_table(dropped, f"{work}/dropped_lines")
+    dropped = write_table(dropped, f"{work}/dropped_lines")
+    write_table(dropped.agg(F.count("*").alias("dropped_lines")), f"{work}/dropped_line_count")
     parsed.createOrReplaceTempView(PEOPLE_VIEW)
     aged = parsed.where((decimal_value(F.col("age")) > low) & (decimal_value(F.col("age")) < high))
     aged.createOrReplaceTempView(PEOPLE_IN_RANGE_VIEW)
@@ -59,6 +60,13 @@ def student_table_location(spark: SparkSession) -> str:
     return f"{warehouse}/{STUDENT_TABLE}"
 
 
+def has_student_table(spark: SparkSession) -> bool:
+    """Whether the table is in the catalog or, from an earlier session, at its place in the warehouse."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(student_table_location(spark))
+    stored = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+    return spark.catalog.tableExists(STUDENT_TABLE) or stored
+
+
 def load_student_table(lines: DataFrame) -> DataFrame:
     """Create ``stu1`` if absent, append the lines, and return the whole table."""
     spark = lines.sparkSession

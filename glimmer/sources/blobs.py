@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from glimmer.workspace import qualified, ship_package, write_table
 
+#: Bytes of files that a reading task takes on average, and files that it takes at most.
+READ_BYTES, READ_FILES = 64 << 20, 10_000
+
 
 def _open_filesystem(uri: str):
     from pyarrow import fs
@@ -30,7 +33,7 @@ def _open_filesystem(uri: str):
 
 
 def walk_files(spark: SparkSession, root: str, work: str, pattern: str = "") -> DataFrame:
-    """``path`` (below ``root``) of every file at any depth whose name matches ``pattern``.
+    """``path`` (below ``root``) and ``size`` of every file at any depth whose name matches ``pattern``.
 
     Each level of folders is listed by Spark tasks, with names that Spark's own file
     listing would skip (those starting with ``_`` or ``.``). Listings go to ``work``.
@@ -46,20 +49,25 @@ def walk_files(spark: SparkSession, root: str, work: str, pattern: str = "") ->
                 found = filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/")))
                 yield pa.RecordBatch.from_pydict({
                     "path": pa.array([f"{folder}/{i.base_name}".lstrip("/") for i in found], pa.string()),
-                    "is_folder": pa.array([i.type == fs.FileType.Directory for i in found], pa.bool_())})
+                    "is_folder": pa.array([i.type == fs.FileType.Directory for i in found], pa.bool_()),
+                    "size": pa.array([i.size for i in found], pa.int64())})
 
     ship_package(spark)
     folders, levels = spark.createDataFrame([("",)], "path string"), []
     while not folders.isEmpty():
-        listed = folders.mapInArrow(entries, "path string, is_folder boolean")
+        listed = folders.mapInArrow(entries, "path string, is_folder boolean, size long")
         levels.append(write_table(listed, f"{work}/listings/{len(levels)}"))
         folders = levels[-1].where("is_folder").select("path").repartition("path")
-    files = reduce(DataFrame.union, levels).where("not is_folder").select("path")
+    files = reduce(DataFrame.union, levels).where("not is_folder").select("path", "size")
     return files.where(F.regexp_extract("path", "([^/]*)$", 1).rlike(pattern))
 
 
 def read_files(files: DataFrame, root: str) -> DataFrame:
-    """``(path, content)``: the bytes of each file ``path`` below ``root``."""
+    """``(path, content)``: the bytes of each of ``files(path, size)`` below ``root``.
+
+    Files are dealt to so many tasks that each has a bounded share of the bytes, and at
+    least to one for each core; a large file holds up only its own task.
+    """
     root = qualified(files.sparkSession, root)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +78,11 @@ def read_files(files: DataFrame, root: str) -> DataFrame:
                     yield pa.RecordBatch.from_pydict({"path": pa.array([path], pa.string()),
                                                       "content": pa.array([stream.read()], pa.binary())})
     ship_package(files.sparkSession)
-    return files.select("path").repartition("path").mapInArrow(run, "path string, content binary")
+    count, size = files.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    # an explicit number, since adaptive execution would merge rows as short as paths into one task
+    tasks = max(min(count, cores), size // READ_BYTES, count // READ_FILES, 1)
+    return files.select("path").repartition(tasks, "path").mapInArrow(run, "path string, content binary")
 
 
 def write_files(df: DataFrame, folder: str, name_col: str, content_col: str,

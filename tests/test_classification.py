@@ -2,6 +2,7 @@
 
 import os
 
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.sql import functions as F
 
 from glimmer.plans import classification
@@ -28,3 +29,19 @@ def test_held_out_accuracy(spark, work, data_dir):
     assert abs(row.train_rows / valid - 0.7) < 0.02
     assert predictions.count() == row.test_rows
     assert predictions.where(~F.col("prediction").isin(0.0, 1.0, 2.0)).count() == 0
+
+
+def test_layout_is_chosen_from_files(spark, work, data_dir):
+    lines = spark.read.parquet(os.path.join(data_dir, "sf0.001", "labeled_points.parquet")).select("line")
+    lines = lines.union(spark.createDataFrame([("2 1:0.5",), ("2 1:0.5",), ("? 1:1",), ("1 1:2\r",)], "line string"))
+    lines.repartition(3).write.option("lineSep", "\n").text(f"{work}/libsvm")
+    layouts = ((4, 3), (4, 5, 4, 3))
+    found = classification.choose_layout(spark, f"{work}/libsvm", work, layouts, folds=2).collect()
+    points, invalid = spark.read.parquet(f"{work}/points"), spark.read.parquet(f"{work}/invalid_lines")
+    assert [r.layout for r in found] == ["4-3", "4-5-4-3"]
+    assert {r.rows for r in found} == {points.count()} and points.count() + invalid.count() == lines.count()
+    best = max(found, key=lambda r: r.accuracy)  # the first of equals
+    assert [r.chosen for r in found] == [r is best for r in found] and best.accuracy > 0.5
+    model = MultilayerPerceptronClassificationModel.load(f"{work}/model")
+    assert model.transform(points).count() == points.count()
+    assert tuple(model.getLayers()) == layouts[found.index(best)]

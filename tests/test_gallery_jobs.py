@@ -72,3 +72,15 @@ def test_other_columns_of_any_name_pass_through_decoding(spark, work):
                                "path string, length long, file_name string, content binary")
     row = gallery.decode_files(df, work, pixels.profiles).first()
     assert (row.length, row.file_name, row.profile) == (7, "f", profile(1))
+
+
+def test_image_table_holds_files_and_profiles(spark, work):
+    png = pixels.encode_png(photo(5))
+    rows = [("b/one.jpg", "one.jpg", png), ("a/one.jpg", "one.jpg", b"older"), ("bad.jpg", "bad.jpg", b"no image"),
+            ("empty.jpg", "empty.jpg", None), ("x-1.jpg", "x-1.jpg", png)]
+    files = spark.createDataFrame(rows, "path string, name string, content binary")
+    cells = {(r.row_key, r.column_name): bytes(r.value) for r in gallery.image_table(files, work).collect()}
+    printed = "[" + ", ".join(map(str, profile(5))) + "]"
+    assert cells == {("one", "data:jpg"): png, ("one", "data:feature"): printed.encode(),
+                     ("bad", "data:jpg"): b"no image", ("empty", "data:jpg"): b""}
+    assert {r.row_key for r in spark.read.parquet(f"{work}/undecodable").collect()} == {"bad", "empty"}

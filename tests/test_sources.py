@@ -37,6 +37,8 @@ def test_walk_and_libsvm_files(spark, work):
     photos = walk_files(spark, folder, work, r"\.jpg$")
     got = {r.path: bytes(r.content) for r in read_files(photos, folder).collect()}
     assert got == {"a.jpg": b"abc", "nested/b.jpg": b"de", "_hidden.jpg": b"x", "empty.jpg": b""}
+    tasks = read_files(photos, folder).select(F.spark_partition_id().alias("task"))
+    assert tasks.distinct().count() > 1
     with open(f"{folder}/points.txt", "w") as f:
         f.write("1 1:0.5 3:2\n0 2:1\n")
     rows = read_libsvm(spark, f"{folder}/points.txt").collect()
