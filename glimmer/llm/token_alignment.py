@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glimmer.llm.tasks import map_batches, most_frequent, portions, utf8, written
+from glimmer.llm.words import mixed
 
 #: How byte-level vocabularies of this family split a text.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,6 +37,27 @@ BETWEEN = np.int32(-1).tobytes()
 FREQUENT = 1 << 20
 
 
+def _distinct_runs(*sides: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """One of each distinct run of ids, and for every run its place among those.
+
+    Each side gives all its ids and the ends of its runs, none of them empty; runs are
+    equal if they are so on every side. Equal hashes are confirmed on the ids.
+    """
+    count = len(sides[0][1])
+    hashes, placed = np.zeros(count, np.uint64), []
+    for ids, ends in sides:
+        starts = np.append(0, ends[:-1])
+        at = np.arange(len(ids)) - np.repeat(starts, ends - starts)
+        hashes = mixed(hashes + np.add.reduceat(mixed((at << 32 | ids).astype(np.uint64)), starts))
+        placed.append((ids, starts, ends - starts, at))
+    _, first, of = np.unique(hashes, return_index=True, return_inverse=True)
+    alike = first[of]
+    for ids, starts, sizes, at in placed:
+        if (sizes != sizes[alike]).any() or (ids != ids[np.repeat(starts[alike], sizes) + at]).any():
+            return np.arange(count), np.arange(count)
+    return first, of
+
+
 class Windows:
     """Alignments of windows, remembered by their ids on both sides."""
 
@@ -51,11 +74,15 @@ class Windows:
         self.groups: list[str] = []
         self.pairs, self.starts = np.empty(0, np.int64), np.zeros(1, np.int64)
 
-    def numbers(self, keys: list[bytes]) -> np.ndarray:
-        """The number of each window, given its packed ids with ``BETWEEN`` the two sides; new ones are aligned now."""
+    def numbers(self, a: np.ndarray, a_cuts: np.ndarray, b: np.ndarray, b_cuts: np.ndarray) -> np.ndarray:
+        """The number of each window, given all ids of both sides and where its own end; new windows are aligned now."""
+        first, of = _distinct_runs((a, a_cuts), (b, b_cuts))
+        a_packed, b_packed = a.tobytes(), b.tobytes()
+        places = [(4 * x[first]).tolist() for cuts in (a_cuts, b_cuts) for x in (np.append(0, cuts), cuts)]
+        keys = [a_packed[p:q] + BETWEEN + b_packed[r:s] for p, q, r, s in zip(*places)]
         if new := [key for key in dict.fromkeys(keys) if key not in self.known]:
             self._align(new)
-        return np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))
+        return np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[of]
 
     def _align(self, new: list[bytes]) -> None:
         ids = np.frombuffer(b"".join([key + BETWEEN for key in new]), np.int32).astype(np.int64)
@@ -86,7 +113,9 @@ class Aligner:
     def __init__(self, ranks_path: str, pieces_path: str, remembered: int = 200_000):
         with open(ranks_path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        self.a = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        # the encoder needs a special string to look for; none is allowed, so all are plain text
+        self.a = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks,
+                                   special_tokens={"<|end|>": max(ranks.values()) + 1})
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces_path)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.a_tokens = [b""] * (max(ranks.values()) + 1)
@@ -98,17 +127,18 @@ class Aligner:
         self.a_spaced, self.b_spaced = (np.array([t[:1] == b" " for t in x]) for x in (self.a_tokens, self.b_tokens))
         self.windows, self.remembered = Windows(self.a_sizes, self.b_sizes), remembered
 
-    def align(self, texts: list[bytes | None]) -> tuple[list[list[int]], list[list[int]], list[np.ndarray], list[str]]:
+    def align(self, texts: list[bytes | None]) -> tuple[list[np.ndarray], list[list[int]], list[np.ndarray], list[str]]:
         """Ids on both sides, linked pairs (second id << 32 | first id) and printed groups of each text."""
         plain = [(text or b"").decode() for text in texts]
-        a = self.a.encode_ordinary_batch([f" {text}" for text in plain], num_threads=1)
+        a = [self.a.encode_to_numpy(f" {text}", disallowed_special=()).astype(np.int32) for text in plain]
         b = self.b.encode(plain, num_threads=1)
         for i, text in enumerate(texts):
             whole = b" " + (text or b"")
-            if not text or any(b"".join(map(tokens.__getitem__, ids)) != whole
-                               for tokens, ids in ((self.a_tokens, a[i]), (self.b_tokens, b[i]))):
-                a[i], b[i] = [], []
-        a_ids, b_ids = (np.concatenate([np.array(own, np.int32) for own in x]) for x in (a, b))
+            # byte-level tokens can only leave bytes out; pieces may also change them
+            if (not text or self.a_sizes[a[i]].sum() != len(whole)
+                    or b"".join(map(self.b_tokens.__getitem__, b[i])) != whole):
+                a[i], b[i] = a[i][:0], []
+        a_ids, b_ids = np.concatenate(a), np.array(list(chain.from_iterable(b)), np.int32)
         # every text starts with a space on both sides, so texts are cut from each other like words
         a_ends, b_ends = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
         if not len(a_ids):
@@ -119,16 +149,13 @@ class Aligner:
         a_cuts, b_cuts = shared[cut] + 1, b_of[shared[cut]] + 1
         if len(self.windows.groups) > self.remembered:
             self.windows.clear()
-        a_packed, b_packed = a_ids.tobytes(), b_ids.tobytes()
-        a_at, b_at = (4 * a_cuts).tolist(), (4 * b_cuts).tolist()
-        windows = self.windows.numbers([a_packed[p:q] + BETWEEN + b_packed[r:s]
-                                        for p, q, r, s in zip([0, *a_at], a_at, [0, *b_at], b_at)])
+        windows = self.windows.numbers(a_ids, a_cuts, b_ids, b_cuts)
         starts = self.windows.starts[windows]
         sizes = self.windows.starts[windows + 1] - starts
         link_ends = np.cumsum(sizes)
         links = self.windows.pairs[np.arange(link_ends[-1]) + np.repeat(starts - link_ends + sizes, sizes)]
         text_ends = np.searchsorted(a_cuts, np.cumsum([len(own) for own in a]), side="right").tolist()
-        printed, pairs, printed_windows, at = [], [], [self.windows.groups[w] for w in windows], 0
+        printed, pairs, printed_windows, at = [], [], list(map(self.windows.groups.__getitem__, windows.tolist())), 0
         link_at = np.concatenate([[0], link_ends])
         for end in text_ends:
             printed.append(";".join(printed_windows[at:end]))
