@@ -113,6 +113,17 @@ def crop(bgr: np.ndarray, x: int | None, y: int | None, w: int | None, h: int |
     return bgr[y:y + h, x:x + w]
 
 
+def altered_copies(bgr: np.ndarray) -> dict[str, np.ndarray]:
+    """What often happens to a photo on its way: copies by the name of the change.
+
+    ``brighter`` adds 40 to every sample, ``cropped`` cuts a tenth off each side.
+    """
+    h, w = bgr.shape[:2]
+    return {"brighter": np.minimum(bgr.astype(np.int16) + 40, 255).astype(np.uint8),
+            "mirrored": bgr[:, ::-1], "turned": bgr[::-1, ::-1],
+            "cropped": bgr[h // 10:h - h // 10, w // 10:w - w // 10]}
+
+
 def draw_outline(bgr: np.ndarray, boxes: list[tuple[int, int, int, int]]) -> np.ndarray:
     """Colour the two-pixel band just inside each box's edge green."""
     out = bgr.copy()
@@ -214,6 +225,23 @@ def profiles(images: DataFrame, keep: list[str], resize_first: bool = True) -> D
         run, _schema(images, keep) + ", profile array<int>")
 
 
+def altered_profiles(images: DataFrame, keep: list[str]) -> DataFrame:
+    """Decoded images to their ``profile`` and, by the name of the change, those of their ``altered`` copies."""
+    def run(batches):
+        for batch in batches:
+            own, altered = [], []
+            for _, img in _images(batch):
+                own.append(None if img is None else photo_profile(img).tolist())
+                altered.append(None if img is None else
+                               [(name, photo_profile(copy).tolist()) for name, copy in altered_copies(img).items()])
+            cols = _passthrough(batch, keep)
+            cols["profile"] = pa.array(own, pa.list_(pa.int32()))
+            cols["altered"] = pa.array(altered, pa.map_(pa.string(), pa.list_(pa.int32())))
+            yield pa.RecordBatch.from_pydict(cols)
+    return images.select(*keep, "height", "width", "n_channels", "data").mapInArrow(
+        run, _schema(images, keep) + ", profile array<int>, altered map<string,array<int>>")
+
+
 def crops(images: DataFrame, keep: list[str], side: int | None = CROP_SIDE,
           profile: bool = False) -> DataFrame:
     """Cut each image's box (columns x, y, w, h; NULL for the whole image) and

@@ -202,3 +202,26 @@ def month_end_statistics(series: DataFrame, symbols: DataFrame) -> DataFrame:
     gain = F.when(F.col("priced.close") > 0, F.col("next_close") / F.col("priced.close") - 1)
     return known.join(following, ["symbol", "month"], "left").select(
         "month", "symbol", "known.bullish_days", "known.volatility", gain.alias("gain"))
+
+
+def crossover_trades(series: DataFrame) -> DataFrame:
+    """``(symbol, trade, begins, ends, gain)``: what following the signal would have traded.
+
+    ``series`` holds ``(symbol, date, price, signal)`` with one row per bar. A trade begins
+    where the signal turns 1 and ends at the next bar without it, or at the symbol's last bar.
+    ``gain`` is the price at its end over the price at its begin, minus 1; NULL if there was no price yet.
+    """
+    order = Window.partitionBy("symbol").orderBy("date")
+    held = F.col("signal") == 1.0
+    before = F.coalesce(F.lag(held).over(order), F.lit(False))
+    marked = series.select("symbol", "date", "price", held.alias("held"), before.alias("before"))
+    numbered = marked.withColumn("trade", F.count_if(F.col("held") & ~F.col("before")).over(order))
+    return numbered.where(F.col("held") | F.col("before")).groupBy("symbol", "trade").agg(
+        F.min("date").alias("begins"), F.max("date").alias("ends"),
+        (F.max_by("price", "date") / F.min_by("price", "date") - 1).alias("gain"))
+
+
+def priced(series: DataFrame) -> DataFrame:
+    """Adds ``price``: the symbol's last close above 0 up to and including the bar."""
+    so_far = Window.partitionBy("symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return series.withColumn("price", F.last(F.when(F.col("close") > 0, F.col("close")), ignorenulls=True).over(so_far))

@@ -180,6 +180,31 @@ def match_probes(probes: DataFrame, gallery: DataFrame, work: str, k: int = 1,
                             work=work, k=k, kind=kind, approximate=approximate)
 
 
+def search_altered(files: DataFrame, work: str, pattern: str = IMAGE_NAME_PATTERN) -> DataFrame:
+    """``(row_key, change, nearest, distance, found)``: the search asked for altered copies of its own photos.
+
+    Each gallery photo that decodes is changed in the ways of
+    :func:`glimmer.operators.pixels.altered_copies`, and each copy is looked up among all
+    photos. ``found`` says whether the original came back. The share found for each change
+    is written to ``work/found_shares``.
+    """
+    photos = decode_files(winning_files(files, pattern).select("row_key", "path", "content"), work,
+                          pixels.altered_profiles).where("ok")
+    # names of changes hold no slash, so the key can be taken apart again
+    copies = photos.select("row_key", F.explode("altered").alias("change", "profile")) \
+        .select(F.concat_ws("/", "change", "row_key").alias("copy"), "profile")
+    best = matching.nearest(copies, photos.select("row_key", "profile"), probe_key="copy", gallery_key="row_key",
+                            gallery_feature="profile", work=work)
+    change = F.substring_index("copy", "/", 1)
+    original = F.substr("copy", F.length(change) + 2)
+    result = write_table(best.select(original.alias("row_key"), change.alias("change"), F.col("row_key").alias("nearest"),
+                                     F.col("metric").alias("distance"), (original == F.col("row_key")).alias("found")),
+                         f"{work}/searched")
+    shares = result.groupBy("change").agg(F.count("*").alias("photos"), F.avg(F.col("found").cast("int")).alias("share"))
+    write_table(shares, f"{work}/found_shares")
+    return result
+
+
 def match_folders(spark: SparkSession, gallery_folder: str, probe_folder: str, work: str,
                   pattern: str = IMAGE_NAME_PATTERN) -> DataFrame:
     """``(probe, photo, distance)``: the nearest gallery photo of every photo in a probe folder.

@@ -133,6 +133,12 @@ def group_lookalike_photos(spark: SparkSession, tables: str) -> DataFrame:
     return write_table(groups, f"{work}/groups")
 
 
+def check_search_on_altered_photos(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether the search finds each gallery photo from a brighter, mirrored, turned or cropped copy."""
+    work = fresh_folder(spark, "check_search_on_altered_photos")
+    return gallery.search_altered(table(spark, tables, "photo_files"), work)
+
+
 def match_after_reindex(spark: SparkSession, tables: str) -> DataFrame:
     """Index the gallery photos, then match every upload against the new store."""
     work = fresh_folder(spark, "match_after_reindex")
@@ -300,6 +306,18 @@ def backtest_recommendations(spark: SparkSession, tables: str) -> DataFrame:
     return screening.backtest(watchlist, bars, fresh_folder(spark, "backtest_recommendations"))
 
 
+def backtest_crossover_signal(spark: SparkSession, tables: str) -> DataFrame:
+    """What trading each watched symbol on its moving-average signal gains, beside holding it."""
+    watchlist, bars, _ = _screening_inputs(spark, tables)
+    return screening.backtest_signal(watchlist, bars, fresh_folder(spark, "backtest_crossover_signal"))
+
+
+def find_stocks_moving_alike(spark: SparkSession, tables: str) -> DataFrame:
+    """For every watched symbol, the five others whose daily returns move most like its own."""
+    watchlist, bars, _ = _screening_inputs(spark, tables)
+    return screening.moving_alike(watchlist, bars, fresh_folder(spark, "find_stocks_moving_alike"))
+
+
 # ---- text tables ------------------------------------------------------------
 
 def people_age_view(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glimmer.operators import stocks
+from glimmer.operators import comovement, stocks
 from glimmer.sources.prices import load_prices
 from glimmer.workspace import write_table
 
@@ -102,3 +102,27 @@ def backtest(watchlist: DataFrame, bars: DataFrame, work: str, k: int = 5) -> Da
     universe_gain = known.groupBy("month").agg(F.avg("gain").alias("universe_gain"))
     return best.join(known.select("month", "symbol", "gain"), ["month", "symbol"]) \
         .join(universe_gain, "month").select("month", "rank", "symbol", "score", "gain", "universe_gain")
+
+
+def backtest_signal(watchlist: DataFrame, bars: DataFrame, work: str) -> DataFrame:
+    """``(symbol, trades, signal_gain, hold_gain)``: trading on the crossover signal against holding.
+
+    ``signal_gain`` puts all trades of a symbol one after the other, ``hold_gain`` is its last
+    price over its first, minus 1. Trading costs nothing. Symbols that never had a price are
+    left out. The single trades are kept in ``work/trades``.
+    """
+    series = stocks.crossover_signal(stocks.moving_averages(kept_bars(watchlist, bars)))
+    series = write_table(stocks.priced(series).select("symbol", "date", "price", "signal"), f"{work}/priced_series")
+    trades = write_table(stocks.crossover_trades(series), f"{work}/trades")
+    traded = trades.groupBy("symbol").agg(F.count("*").alias("trades"),
+                                          (F.product(1 + F.coalesce("gain", F.lit(0.0))) - 1).alias("signal_gain"))
+    held = series.where(F.col("price").isNotNull()).groupBy("symbol").agg(
+        (F.max_by("price", "date") / F.min_by("price", "date") - 1).alias("hold_gain"))
+    return held.join(traded, "symbol", "left").select(
+        "symbol", F.coalesce("trades", F.lit(0)).cast("bigint").alias("trades"),
+        F.coalesce("signal_gain", F.lit(0.0)).alias("signal_gain"), "hold_gain")
+
+
+def moving_alike(watchlist: DataFrame, bars: DataFrame, work: str, k: int = 5) -> DataFrame:
+    """For every watched symbol, the ``k`` others whose daily returns are most correlated with its own."""
+    return comovement.most_alike(returns(watchlist, bars), work, k)

@@ -123,3 +123,11 @@ def test_description_slice(spark):
     symbols = spark.createDataFrame([(s,) for s in ["ABC", "DEF", "GHI", "JKL", "MNO"]], "symbol string")
     got = {r.symbol: r.description for r in stocks.company_descriptions(symbols, pages).collect()}
     assert got == {"ABC": "Makes widgets.", "DEF": "Grüße", "GHI": None, "JKL": None}
+
+
+def test_trades_run_from_signal_to_its_end(spark):
+    # 0 1 1 0 1: one trade ends at the next bar without the signal, the last at its own begin
+    rows = [("A", d, p, s) for d, p, s in zip(days(5), [1.0, 2.0, 4.0, 3.0, 5.0], [0.0, 1.0, 1.0, 0.0, 1.0])]
+    trades = stocks.crossover_trades(spark.createDataFrame(rows, "symbol string, date date, price double, signal double"))
+    found = [(r.begins, r.ends, r.gain) for r in trades.orderBy("begins").collect()]
+    assert found == [(days(5)[1], days(5)[3], 0.5), (days(5)[4], days(5)[4], 0.0)]
