@@ -168,8 +168,9 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int, id_column: s
                        seed: int = 7) -> DataFrame:
     """The ``k`` rows with the largest inner product for each query.
 
-    ``rows`` and ``queries`` hold an id and a vector of one common length; a query
-    never finds the row with its own id. Returns (query_id, rank from 1, id, score),
+    ``rows`` and ``queries`` hold an id and a vector. The length that most rows have
+    counts (the greater, if two are as frequent); vectors of another length take no
+    part. A query never finds the row with its own id. Returns (query_id, rank from 1, id, score),
     ties by smaller id, all other rows if there are ``k`` or fewer. Scores are exact
     double-precision inner products. ``sample`` queries, answered exhaustively, set
     the window so that the share ``recall`` of true neighbours is expected.
@@ -182,10 +183,14 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int, id_column: s
                    "vectors")
     asked = written(usable(queries, id_column, vector_column)
                     .withColumn("copy", F.sha2(F.to_json("vector"), 256)), "queries")
-    bounds = data.agg(F.max(F.size("vector")), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).first()
-    if bounds[0] is None:
+    length = F.size("vector")
+    bounds = (data.groupBy(length.alias("length"))
+              .agg(F.count("*").alias("rows"), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)).alias("square"))
+              .orderBy(F.desc("rows"), F.desc("length")).first())
+    if bounds is None:
         return data.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), "id", F.lit(0.0).alias("score"))
 
+    data, asked = (part.where(length == bounds["length"]) for part in (data, asked))
     members = (data.select("copy", "id")
                .withColumn("nth", F.row_number().over(Window.partitionBy("copy").orderBy("id")))
                .where(F.col("nth") <= k + 1))
@@ -195,8 +200,8 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int, id_column: s
     searched = (asked.join(searches.select(F.col("query").alias("id")), "id", "left_semi")
                 .select("id", "vector", F.lit(True).alias("search")))
 
-    placed = _positions(_curve_keys(distinct.unionByName(searched), bounds[0], float(np.sqrt(bounds[1])) * (1 + 1e-12),
-                                    curves, dimensions, seed), "curves")
+    placed = _positions(_curve_keys(distinct.unionByName(searched), bounds["length"],
+                                    float(np.sqrt(bounds["square"])) * (1 + 1e-12), curves, dimensions, seed), "curves")
     width = _window(placed, distinct, k + 1, recall, sample)
 
     position = F.col("position")

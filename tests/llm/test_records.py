@@ -52,6 +52,13 @@ def test_fewer_neighbours_than_wanted(spark):
     assert nearest.nearest_neighbours(table.limit(0), table.limit(0), 5).collect() == []
 
 
+def test_vectors_of_other_lengths_take_no_part(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(6)] + [(10, [9.0]), (11, [9.0, 9.0, 9.0]), (12, [9.0] * 3)]
+    table = spark.createDataFrame(rows, "id long, vector array<double>")
+    found = nearest.nearest_neighbours(table, table.where("id in (1, 10, 11)"), 3).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.id, r.score) for r in found] == [(1, 5, 6.0), (1, 4, 5.0), (1, 3, 4.0)]
+
+
 def test_targets_stop_at_three_copies(spark):
     sizes = {"a": 10, "b": 1000, "c": 20, None: 300, "d": 0}
     found = {r.source: r.target for r in
