@@ -84,3 +84,31 @@ def test_image_table_holds_files_and_profiles(spark, work):
     assert cells == {("one", "data:jpg"): png, ("one", "data:feature"): printed.encode(),
                      ("bad", "data:jpg"): b"no image", ("empty", "data:jpg"): b""}
     assert {r.row_key for r in spark.read.parquet(f"{work}/undecodable").collect()} == {"bad", "empty"}
+
+
+def test_altered_copies_are_searched_like_an_exhaustive_scan(spark, work):
+    sizes = {"a": 40, "b": 41, "c": 24, "d": 9, "e": 1, "same1": 40, "same2": 40}
+    seeds = {name: 50 if name.startswith("same") else i for i, name in enumerate(sizes)}
+    images = {name: photo(seeds[name], side) for name, side in sizes.items()}
+    rows = [(f"/g/{name}.jpg", f"{name}.jpg", pixels.encode_png(image)) for name, image in images.items()]
+    rows += [("/g/bad.jpg", "bad.jpg", b"not an image"), ("/g/none.jpg", "none.jpg", None)]
+    found = gallery.search_altered(spark.createDataFrame(rows, "path string, name string, content binary"), work,
+                                   r"^[a-z0-9]+\.jpg$").collect()
+
+    def cut(image):
+        tenth = len(image) // 10
+        return image[tenth:len(image) - tenth, tenth:len(image) - tenth]
+
+    changes = {"brighter": lambda x: np.clip(x.astype(int) + 40, 0, 255).astype(np.uint8), "mirrored": np.fliplr,
+               "turned": lambda x: np.rot90(x, 2), "cropped": cut}
+    own = {name: pixels.photo_profile(image) for name, image in images.items()}
+    want = {}
+    for name, image in images.items():
+        for change, alter in changes.items():
+            altered = pixels.photo_profile(alter(image))
+            gaps = {other: np.subtract(p, altered) for other, p in own.items()}
+            best = min((int(((d - d.sum() // 30) ** 2 // 30).sum()), other) for other, d in gaps.items())
+            want[name, change] = (best[1], best[0], best[1] == name)
+    assert {(r.row_key, r.change): (r.nearest, r.distance, r.found) for r in found} == want
+    shares = {r.change: r.photos for r in spark.read.parquet(f"{work}/found_shares").collect()}
+    assert shares == dict.fromkeys(changes, 7)
