@@ -4,7 +4,8 @@ All four run with ``trigger(availableNow=True)`` (process what is there, then
 stop; schedule them or switch to a processing-time trigger to run forever) and
 a checkpoint, so a restart resumes after the last committed batch. Sinks are
 ``foreachBatch`` functions that write per-batch snapshots (see
-:mod:`glimmer.streaming.snapshots`): a retried batch overwrites its own
+:mod:`glimmer.streaming.snapshots`) or the touched buckets of a keyed table (see
+:mod:`glimmer.streaming.buckets`): a retried batch overwrites its own
 output and never adds rows.
 """
 
@@ -20,6 +21,7 @@ from glimmer.operators import pixels, stocks
 from glimmer.operators.store import FEATURE_COLUMN
 from glimmer.plans import gallery
 from glimmer.workspace import write_table
+from glimmer.streaming.buckets import buckets_of, has_rows_table, replace_rows, stored_rows
 from glimmer.streaming.snapshots import (
     batch_outputs,
     latest_snapshot,
@@ -35,26 +37,21 @@ def _attempt(work: str, batch_id: int) -> str:
 # ---- uploads to matches -----------------------------------------------------
 
 MATCH_SCHEMA = ("upload_id bigint, row_key string, distance bigint")
-SEEN_SCHEMA = ("upload_id bigint")
 
 
 def match_upload_stream(uploads: DataFrame, store: DataFrame, out: str, checkpoint: str,
                         work: str, profile=gallery.probe_profiles) -> DataFrame:
     """Match every upload of a stream against the store's valid profiles, once.
 
-    ``out/matches`` holds one row per distinct decodable upload; ``out/seen``
-    the ids already handled (a redelivered upload is skipped in later batches);
-    ``out/rejected`` the uploads that fail to decode. ``profile`` turns a
+    ``out/matches`` holds one row per distinct decodable upload, ``out/rejected`` the
+    uploads that fail to decode. The stream's state remembers the ids already handled, so a
+    redelivered upload is skipped and a batch costs the same however many came before. ``profile`` turns a
     batch of uploads into ``(upload_id, profile)`` (whole photo by default).
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = batch.dropDuplicates(["upload_id"])
-        seen = batch_outputs(spark, f"{out}/seen", before=batch_id, schema=SEEN_SCHEMA)
-        if seen is not None:
-            fresh = fresh.join(seen, "upload_id", "left_anti")
         attempt = _attempt(work, batch_id)
-        fresh = write_table(fresh.select("upload_id", "content"), f"{attempt}/uploads")
+        fresh = write_table(batch, f"{attempt}/uploads")
         probes = profile(fresh, attempt)
         if probes.isEmpty():
             matches = spark.createDataFrame([], MATCH_SCHEMA)
@@ -64,9 +61,8 @@ def match_upload_stream(uploads: DataFrame, store: DataFrame, out: str, checkpoi
         write_snapshot(matches, f"{out}/matches", batch_id)
         rejected = spark.read.parquet(f"{attempt}/undecodable_uploads")
         write_snapshot(rejected, f"{out}/rejected", batch_id)
-        write_snapshot(fresh.select("upload_id"), f"{out}/seen", batch_id)
 
-    run_to_end(uploads.select("upload_id", "content"), sink, checkpoint)
+    run_to_end(uploads.select("upload_id", "content").dropDuplicates(["upload_id"]), sink, checkpoint)
     spark = uploads.sparkSession
     done = batch_outputs(spark, f"{out}/matches", schema=MATCH_SCHEMA)
     return done if done is not None else spark.createDataFrame([], MATCH_SCHEMA)
@@ -81,25 +77,18 @@ def maintain_feature_store(puts: DataFrame, out: str, checkpoint: str) -> DataFr
     """Keep the current feature store while the put log streams in.
 
     Spark's state store keeps the winning put per stem (greatest version, then
-    put id); each batch's changed stems are upserted into a new snapshot of
-    the store. Returns ``(row_key, feature, valid, version, put_id)``.
+    put id); each batch's changed stems replace their rows in the store at ``out/store``. Returns ``(row_key, feature, valid, version, put_id)``.
     """
     latest = puts.where(F.col("column_name") == FEATURE_COLUMN).groupBy("row_key") \
         .agg(F.max(F.struct("version", "put_id", "value")).alias("best"))
 
     def sink(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        rows = changed.select("row_key", "best.version", "best.put_id", "best.value")
-        prev = latest_snapshot(spark, out, before=batch_id, schema=STORE_STATE)
-        merged = rows if prev is None else \
-            prev.join(rows.select("row_key"), "row_key", "left_anti").unionByName(rows)
-        write_snapshot(merged.repartition("row_key"), out, batch_id)
+        write_snapshot(changed.select("row_key", "best.version", "best.put_id", "best.value"), f"{out}/changes", batch_id)
+        rows = latest_snapshot(changed.sparkSession, f"{out}/changes", schema=STORE_STATE)
+        replace_rows(rows, "row_key", f"{out}/store", batch_id, STORE_STATE)
 
     run_to_end(latest, sink, checkpoint, output_mode="update")
-    spark = puts.sparkSession
-    state = latest_snapshot(spark, out, schema=STORE_STATE)
-    if state is None:
-        state = spark.createDataFrame([], STORE_STATE)
+    state = stored_rows(puts.sparkSession, f"{out}/store", STORE_STATE)
     parsed = parse_profile(F.col("value"))
     return state.select("row_key", parsed["feature"].alias("feature"),
                         parsed["reason"].isNull().alias("valid"), "version", "put_id")
@@ -121,17 +110,18 @@ def maintain_gallery_index(files: DataFrame, store: DataFrame, out: str, checkpo
     Returns ``(row_key, feature, valid, from_photo)``.
     """
     spark = files.sparkSession
-    if latest_snapshot(spark, f"{out}/state") is None:
+    if not has_rows_table(spark, f"{out}/state"):
         initial = store.select("row_key", F.col("feature").alias("base_feature"),
                                F.col("valid").alias("base_valid"),
                                F.lit(None).cast("string").alias("photo_path"),
                                F.lit(None).cast("array<int>").alias("photo_feature"))
-        write_snapshot(initial, f"{out}/state", -1)
+        replace_rows(initial, "row_key", f"{out}/state", -1, INDEX_STATE)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = latest_snapshot(spark, f"{out}/state", before=batch_id, schema=INDEX_STATE)
         winners = gallery.winning_files(batch)
+        touched = buckets_of(gallery.accepted_files(batch), "row_key")
+        prev = stored_rows(spark, f"{out}/state", INDEX_STATE, batch_id, touched)
         newer = winners.join(prev.select("row_key", "photo_path"), "row_key", "left") \
             .where(F.col("photo_path").isNull() | (F.col("path") > F.col("photo_path"))) \
             .select("row_key", "path", "content")
@@ -141,13 +131,13 @@ def maintain_gallery_index(files: DataFrame, store: DataFrame, out: str, checkpo
         updates = profiled.select("row_key", F.col("path").alias("photo_path"),
                                   F.col("profile").alias("photo_feature"))
         base = prev.select("row_key", "base_feature", "base_valid")
-        changed = updates.join(base, "row_key", "left") \
-            .select("row_key", "base_feature", "base_valid", "photo_path", "photo_feature")
-        merged = prev.join(updates.select("row_key"), "row_key", "left_anti").unionByName(changed)
-        write_snapshot(merged.repartition("row_key"), f"{out}/state", batch_id)
+        changed = write_table(updates.join(base, "row_key", "left")
+                              .select("row_key", "base_feature", "base_valid", "photo_path", "photo_feature"),
+                              f"{attempt}/changed")
+        replace_rows(changed, "row_key", f"{out}/state", batch_id, INDEX_STATE)
 
     run_to_end(files.select("path", "name", "content"), sink, checkpoint)
-    state = latest_snapshot(spark, f"{out}/state", schema=INDEX_STATE)
+    state = stored_rows(spark, f"{out}/state", INDEX_STATE)
     has_photo = F.col("photo_feature").isNotNull()
     return state.where(has_photo | F.col("base_valid").isNotNull()).select(
         "row_key",
@@ -168,7 +158,7 @@ def maintain_stock_scores(bars: DataFrame, watchlist: DataFrame, out: str, check
                           ) -> DataFrame:
     """Keep every watched symbol's score current while bars stream in.
 
-    Each batch folds its bars into the latest-fetch bar table (a later fetch
+    Each batch folds its bars into the latest-fetch bars of their symbols (a later fetch
     replaces an earlier one whenever it arrives; an older or repeated one
     changes nothing), recomputes the statistics of the symbols it touched from
     their whole series, and rewrites the scores of all symbols.
@@ -190,16 +180,15 @@ def maintain_stock_scores(bars: DataFrame, watchlist: DataFrame, out: str, check
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = latest_snapshot(spark, f"{out}/bars", before=batch_id, schema=BARS_STATE)
-        both = batch if prev is None else prev.unionByName(batch)
+        touched = batch.select("symbol").distinct()
+        prev = stored_rows(spark, f"{out}/bars", BARS_STATE, batch_id, buckets_of(batch, "symbol"))
         best = F.max(F.struct("fetched_at", *stocks.PRICE_COLUMNS)).alias("b")
-        merged = both.groupBy("symbol", "date").agg(best) \
+        merged = prev.join(touched, "symbol", "left_semi").unionByName(batch).groupBy("symbol", "date").agg(best) \
             .select("symbol", "date", "b.fetched_at", *[f"b.{c}" for c in stocks.PRICE_COLUMNS])
-        write_snapshot(merged.repartition("symbol"), f"{out}/bars", batch_id)
-        merged = latest_snapshot(spark, f"{out}/bars", schema=BARS_STATE)
-        touched = batch.select("symbol").distinct()
-        series = stocks.crossover_signal(stocks.moving_averages(
-            stocks.adjust_ohlc(merged.join(touched, "symbol", "left_semi"))))
+        write_snapshot(merged, f"{out}/touched_bars", batch_id)
+        merged = latest_snapshot(spark, f"{out}/touched_bars", schema=BARS_STATE)
+        replace_rows(merged, "symbol", f"{out}/bars", batch_id, BARS_STATE)
+        series = stocks.crossover_signal(stocks.moving_averages(stocks.adjust_ohlc(merged)))
         fresh = stocks.symbol_statistics(series, touched)
         stats_prev = latest_snapshot(spark, f"{out}/stats", before=batch_id, schema=STATS_STATE)
         stats = stats_prev.join(touched, "symbol", "left_anti").unionByName(fresh)

@@ -9,6 +9,8 @@ guarantees that batch has finished before ``n`` starts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,19 +21,16 @@ def _filesystem(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids under ``root`` whose snapshot was committed, ascending."""
+def committed_batches(spark: SparkSession, root: str, before: int | None = None) -> Iterator[int]:
+    """Batch ids under ``root`` (below ``before`` when given) whose snapshot was committed, newest first."""
     fs, jpath = _filesystem(spark, root)
     if not fs.exists(jpath):
-        return []
-    ids = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
-            marker = status.getPath().suffix("/_SUCCESS")
-            if fs.exists(marker):
-                ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+        return
+    names = [status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory()]
+    ids = [int(name.split("=", 1)[1]) for name in names if name.startswith("batch=")]
+    for batch_id in sorted((b for b in ids if before is None or b < before), reverse=True):
+        if fs.exists(_filesystem(spark, f"{snapshot_path(root, batch_id)}/_SUCCESS")[1]):
+            yield batch_id
 
 
 def snapshot_path(root: str, batch_id: int) -> str:
@@ -41,11 +40,11 @@ def snapshot_path(root: str, batch_id: int) -> str:
 def latest_snapshot(spark: SparkSession, root: str, before: int | None = None,
                     schema: StructType | str | None = None) -> DataFrame | None:
     """The newest committed snapshot (below ``before`` when given), or None."""
-    ids = [b for b in committed_batches(spark, root) if before is None or b < before]
-    if not ids:
+    newest = next(committed_batches(spark, root, before), None)
+    if newest is None:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(snapshot_path(root, ids[-1]))
+    return reader.parquet(snapshot_path(root, newest))
 
 
 def write_snapshot(df: DataFrame, root: str, batch_id: int) -> None:
@@ -53,10 +52,9 @@ def write_snapshot(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(snapshot_path(root, batch_id))
 
 
-def batch_outputs(spark: SparkSession, root: str, before: int | None = None,
-                  schema: StructType | str | None = None) -> DataFrame | None:
-    """Union of the committed per-batch outputs below ``before``."""
-    ids = [b for b in committed_batches(spark, root) if before is None or b < before]
+def batch_outputs(spark: SparkSession, root: str, schema: StructType | str | None = None) -> DataFrame | None:
+    """Union of the committed per-batch outputs."""
+    ids = list(committed_batches(spark, root))
     if not ids:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
