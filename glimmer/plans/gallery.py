@@ -19,7 +19,7 @@ from glimmer.functions.profiles import format_profile
 from glimmer.operators import matching, pixels, store
 from glimmer.sources.blobs import read_files, walk_files
 from glimmer.sources.images import decode_content
-from glimmer.workspace import write_table
+from glimmer.workspace import write_bucketed, write_table
 
 
 # ---- gallery files ---------------------------------------------------------
@@ -48,7 +48,7 @@ def ingest_gallery(files: DataFrame, work: str, pattern: str = IMAGE_NAME_PATTER
                    ) -> DataFrame:
     """Load gallery files into a blob store keyed by ``(row_key, ext)``.
 
-    Writes ``work/blobs`` (the store, sorted by key), ``work/rejected_names``
+    Writes ``work/blobs`` (the store, in sorted buckets of its key), ``work/rejected_names``
     and ``work/collisions`` (losing paths), and returns the store.
     """
     rejected = files.where(~F.coalesce(F.col("name").rlike(pattern), F.lit(False))) \
@@ -60,9 +60,7 @@ def ingest_gallery(files: DataFrame, work: str, pattern: str = IMAGE_NAME_PATTER
     losers = acc.join(chosen, "row_key") \
         .where(F.col("path") != F.col("winner"))
     write_table(losers, f"{work}/collisions")
-    blobs = winners.select("row_key", "ext", "path", "content") \
-        .repartition("row_key")
-    return write_table(blobs, f"{work}/blobs", sort_by=["row_key", "ext"])
+    return write_bucketed(winners.select("row_key", "ext", "path", "content"), f"{work}/blobs", "row_key")
 
 
 # ---- decoding and profiles ------------------------------------------------

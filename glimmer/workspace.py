@@ -60,6 +60,21 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
     return df.sparkSession.read.parquet(path)
 
 
+def write_bucketed(df: DataFrame, path: str, key: str) -> DataFrame:
+    """As :func:`write_table`, in sorted buckets of ``key``, so that a join on ``key`` leaves the rows where they are.
+
+    Spark knows the buckets of catalog tables only. The files are therefore a table while they
+    are written and opened; dropping it leaves them in place.
+    """
+    spark = df.sparkSession
+    name, buckets = f"bucketed_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(buckets, key).write.format("parquet").mode("errorifexists").option("path", path) \
+        .bucketBy(buckets, key).sortBy(key).saveAsTable(name)
+    opened = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return opened
+
+
 def table_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The finished table at ``path``, else what ``build`` writes there: a restarted job prepares it once."""
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")

@@ -4,7 +4,7 @@ import datetime as dt
 
 import numpy as np
 
-from glimmer.operators import faces, pixels
+from glimmer.operators import faces, pixels, store
 from glimmer.plans import gallery
 from glimmer.sources.blobs import export_files
 
@@ -112,3 +112,18 @@ def test_altered_copies_are_searched_like_an_exhaustive_scan(spark, work):
     assert {(r.row_key, r.change): (r.nearest, r.distance, r.found) for r in found} == want
     shares = {r.change: r.photos for r in spark.read.parquet(f"{work}/found_shares").collect()}
     assert shares == dict.fromkeys(changes, 7)
+
+
+def test_looking_up_images_leaves_their_bytes_in_place(spark, work):
+    rows = [(f"/g/{i}.jpg", f"{i}.jpg", bytes([i])) for i in range(40)]
+    blobs = gallery.ingest_gallery(spark.createDataFrame(rows, "path string, name string, content binary"), work)
+    stems = spark.createDataFrame([(str(i),) for i in range(30, 50)] * 2, "row_key string")
+    found = store.lookup_images(stems, blobs)
+    assert {r.row_key: (r.found, r.content) for r in found.collect()} == {
+        str(i): (i < 40, bytes([i]) if i < 40 else None) for i in range(30, 50)}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for a store of any real size
+    try:
+        plan = store.lookup_images(stems, blobs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Bucketed: true" in plan and plan.count("Exchange ") == 1  # only the stems move
