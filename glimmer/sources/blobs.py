@@ -8,6 +8,7 @@ and never adds others.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -19,6 +20,8 @@ from glimmer.workspace import qualified, ship_package, write_table
 
 #: Bytes of files that a reading task takes on average, and files that it takes at most.
 READ_BYTES, READ_FILES = 64 << 20, 10_000
+#: Bytes that a file's own name may have on common file systems.
+NAME_BYTES = 255
 
 
 def _open_filesystem(uri: str):
@@ -85,11 +88,26 @@ def read_files(files: DataFrame, root: str) -> DataFrame:
     return files.select("path").repartition(tasks, "path").mapInArrow(run, "path string, content binary")
 
 
+def stored_name(name: str) -> str:
+    """The name below the folder under which a file called ``name`` is written.
+
+    It is ``name`` itself unless its last part is too long for a file system. Then that part is
+    cut, and a tilde and its SHA-256 digest keep it apart from others; the extension stays.
+    """
+    parent, slash, own = name.rpartition("/")
+    if len(own.encode()) <= NAME_BYTES:
+        return name
+    ending = own[own.rfind("."):] if "." in own[-16:] else ""
+    start = own.encode()[:100].decode(errors="ignore")
+    return f"{parent}{slash}{start}~{hashlib.sha256(own.encode()).hexdigest()}{ending}"
+
+
 def write_files(df: DataFrame, folder: str, name_col: str, content_col: str,
                 keep: tuple[str, ...] = ()) -> DataFrame:
     """Write each row's bytes to ``folder/<name>``; returns the manifest
     ``(file_name, length)`` and the columns in ``keep`` lazily. Run an action on it
-    to write. A name may hold a subfolder."""
+    to write. A name may hold a subfolder. A file whose name is too long for a file
+    system is written as :func:`stored_name` says and keeps its full name in the manifest."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = _open_filesystem(folder)
         made = set()
@@ -99,7 +117,7 @@ def write_files(df: DataFrame, folder: str, name_col: str, content_col: str,
             lengths = []
             for name, content in zip(names, contents):
                 data = content or b""
-                target = f"{base}/{name}"
+                target = f"{base}/{stored_name(str(name))}"
                 parent = target.rsplit("/", 1)[0]
                 if parent not in made:
                     filesystem.create_dir(parent, recursive=True)

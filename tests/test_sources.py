@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from glimmer.operators.wide import pack_wide_rows
-from glimmer.sources.blobs import read_files, walk_files
+from glimmer.sources.blobs import export_files, read_files, stored_name, walk_files
 from glimmer.sources.libsvm import read_libsvm
 from glimmer.sources.prices import load_prices
 
@@ -65,3 +65,17 @@ def test_labelled_lines_check_every_index_and_value(spark):
         valid, invalid = parse_labelled(df, features)
         assert {r.line_id for r in valid.collect()} == good
         assert {r.line_id for r in invalid.collect()} == set(range(len(lines))) - good
+
+
+def test_files_with_names_too_long_for_a_file_system_are_exported(spark, work):
+    long = ["x" * 252 + ".jpg", "x" * 253 + ".jpg"]
+    blobs = [(long[0], b"one"), (long[1], b"two"), ("a.jpg", b""), ("y" * 251 + ".jpg", b"three")]
+    df = spark.createDataFrame(blobs, "name string, content binary")
+    for run in ("first", "again"):  # a repeated export leaves the same files
+        manifest = export_files(df, f"{work}/files", "name", "content", f"{work}/{run}")
+        assert {(r.file_name, r.length) for r in manifest.collect()} == {(n, len(c)) for n, c in blobs}
+    folder = local(f"{work}/files")
+    assert set(os.listdir(folder)) == {stored_name(n) for n, _ in blobs} >= {"a.jpg", "y" * 251 + ".jpg"}
+    for name, content in blobs:
+        with open(f"{folder}/{stored_name(name)}", "rb") as file:
+            assert file.read() == content
