@@ -7,7 +7,7 @@ of the batches before it, so a retried one replaces exactly its own output.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,15 +50,31 @@ def replace_rows(rows: DataFrame, key: str, root: str, batch_id: int, schema: st
 
     ``rows`` are read several times, so they should come from a written table.
     """
+    _rewrite(rows, key, root, batch_id, schema,
+             lambda others: rows.unionByName(others.join(rows.select(key), key, "left_anti")))
+
+
+def merge_rows(rows: DataFrame, key: str, root: str, batch_id: int, schema: str,
+               fold: Callable[[DataFrame], DataFrame]) -> None:
+    """Adds ``rows`` to the stored ones; ``fold`` makes of all rows of a key those that stay.
+
+    ``rows`` are read several times, so they should come from a written table.
+    """
+    _rewrite(rows, key, root, batch_id, schema, lambda others: fold(rows.unionByName(others)))
+
+
+def _rewrite(rows: DataFrame, key: str, root: str, batch_id: int, schema: str,
+             merged: Callable[[DataFrame], DataFrame]) -> None:
+    """Writes the buckets of ``rows`` anew, as ``merged`` makes them of the stored rows."""
     spark = rows.sparkSession
     touched = buckets_of(rows, key)
-    if touched:
-        others = stored_rows(spark, root, schema, batch_id, touched).join(rows.select(key), key, "left_anti")
-        merged = rows.unionByName(others).withColumn("bucket", _bucket(key))
-        # balanced files: a large bucket is shared by several tasks
-        merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket") \
-            .parquet(f"{root}/rows/batch={batch_id}")
     earlier = latest_snapshot(spark, f"{root}/places", batch_id, PLACES)
     places = {place.bucket: place.batch for place in (earlier.collect() if earlier else [])}
+    if touched:
+        # a batch that meets no stored rows has nothing to be merged with
+        new = merged(stored_rows(spark, root, schema, batch_id, touched)) if touched & places.keys() else rows
+        # balanced files: a large bucket is shared by several tasks
+        new.withColumn("bucket", _bucket(key)).hint("rebalance", "bucket").write.mode("overwrite") \
+            .partitionBy("bucket").parquet(f"{root}/rows/batch={batch_id}")
     places |= dict.fromkeys(touched, batch_id)
     write_snapshot(spark.createDataFrame(sorted(places.items()), PLACES).coalesce(1), f"{root}/places", batch_id)

@@ -21,7 +21,7 @@ from glimmer.operators import pixels, stocks
 from glimmer.operators.store import FEATURE_COLUMN
 from glimmer.plans import gallery
 from glimmer.workspace import write_table
-from glimmer.streaming.buckets import buckets_of, has_rows_table, replace_rows, stored_rows
+from glimmer.streaming.buckets import buckets_of, has_rows_table, merge_rows, replace_rows, stored_rows
 from glimmer.streaming.snapshots import (
     batch_outputs,
     latest_snapshot,
@@ -76,18 +76,21 @@ STORE_STATE = ("row_key string, version bigint, put_id bigint, value string")
 def maintain_feature_store(puts: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Keep the current feature store while the put log streams in.
 
-    Spark's state store keeps the winning put per stem (greatest version, then
-    put id); each batch's changed stems replace their rows in the store at ``out/store``. Returns ``(row_key, feature, valid, version, put_id)``.
+    The store at ``out/store`` remembers the winning put of each stem (greatest version, then
+    put id). A batch is folded first, then only its stems are compared with the stored ones and
+    replaced. Returns ``(row_key, feature, valid, version, put_id)``.
     """
-    latest = puts.where(F.col("column_name") == FEATURE_COLUMN).groupBy("row_key") \
-        .agg(F.max(F.struct("version", "put_id", "value")).alias("best"))
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("row_key").agg(F.max(F.struct("version", "put_id", "value")).alias("best")) \
+            .select("row_key", "best.version", "best.put_id", "best.value")
 
-    def sink(changed: DataFrame, batch_id: int) -> None:
-        write_snapshot(changed.select("row_key", "best.version", "best.put_id", "best.value"), f"{out}/changes", batch_id)
-        rows = latest_snapshot(changed.sparkSession, f"{out}/changes", schema=STORE_STATE)
-        replace_rows(rows, "row_key", f"{out}/store", batch_id, STORE_STATE)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_snapshot(latest(batch), f"{out}/folded", batch_id)
+        folded = latest_snapshot(batch.sparkSession, f"{out}/folded", schema=STORE_STATE)
+        merge_rows(folded, "row_key", f"{out}/store", batch_id, STORE_STATE, latest)
 
-    run_to_end(latest, sink, checkpoint, output_mode="update")
+    run_to_end(puts.where(F.col("column_name") == FEATURE_COLUMN).select("row_key", "version", "put_id", "value"),
+               sink, checkpoint)
     state = stored_rows(puts.sparkSession, f"{out}/store", STORE_STATE)
     parsed = parse_profile(F.col("value"))
     return state.select("row_key", parsed["feature"].alias("feature"),

@@ -61,15 +61,18 @@ def batch_outputs(spark: SparkSession, root: str, schema: StructType | str | Non
     return reader.parquet(*[snapshot_path(root, b) for b in ids])
 
 
-def stream_table(spark: SparkSession, tables: str, name: str, max_files: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Read table ``name`` of a folder of Parquet tables as a file stream.
 
+    All files that wait make one batch. A sink that merges batches into a stored table then
+    goes over that table once for a backlog, not once for each of its files.
+
     A table stored as a folder is streamed file by file; a table stored as one
     file is picked out of the folder by name.
     """
     path = f"{tables}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema)
     fs, jpath = _filesystem(spark, path)
     if fs.getFileStatus(jpath).isDirectory():
         return reader.parquet(path)

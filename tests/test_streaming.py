@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from glimmer.operators import pixels, store, stocks
-from glimmer.plans import gallery, screening
+from glimmer.plans import gallery, jobs, screening
 from glimmer.streaming import jobs as streams
 
 PROFILE_A = "[" + ", ".join(str(100 + i) for i in range(30)) + "]"
@@ -133,3 +133,13 @@ def test_gallery_index_stream_equals_batch(spark, work, data_dir):
     got = streams.maintain_gallery_index(source, start, f"{work}/index", f"{work}/ck", work)
     want = gallery.build_feature_index(files, puts, f"{work}/batch")
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_a_backlog_of_files_costs_the_feature_store_one_pass(spark, work):
+    rows = [(i, f"k{i % 7}", "data:feature", PROFILE_A if i % 2 else PROFILE_B, i * 5 % 11) for i in range(60)]
+    for part in range(6):
+        drop_file(local(f"{work}/tables/feature_puts.parquet"), f"part-{part}.parquet", puts_table(rows[part::6]))
+    got = jobs.stream_feature_store(spark, f"{work}/tables", f"{work}/run").collect()
+    want = store.compact_features(spark.read.parquet(f"{work}/tables/feature_puts.parquet")).collect()
+    assert sorted(got) == sorted(want)
+    assert os.listdir(local(f"{work}/run/store/store/rows")) == ["batch=0"]
