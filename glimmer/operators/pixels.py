@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from glimmer.sources.blobs import portions
 from glimmer.workspace import ship_package
 
 # Fixed-point BT.601 luma weights (blue, green, red) with 14 fraction bits.
@@ -176,7 +177,7 @@ def _passthrough(batch: pa.RecordBatch, keep: list[str]) -> dict[str, pa.Array]:
 def sample_sums(images: DataFrame, keep: list[str]) -> DataFrame:
     """Each image's size and ``bgr_sum``, the sum of its B-G-R samples."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             sums = [None if img is None else int(img.sum(dtype=np.int64)) for _, img in _images(batch)]
             cols = _passthrough(batch, keep + ["height", "width"])
             cols["bgr_sum"] = pa.array(sums, pa.int64())
@@ -188,7 +189,7 @@ def sample_sums(images: DataFrame, keep: list[str]) -> DataFrame:
 def grayscale(images: DataFrame, keep: list[str]) -> DataFrame:
     """Decoded images to ``gray`` (h x w bytes, row-major)."""
     def run(batches):
-        for batch in batches:
+        for batch in portions(batches):
             out = [None if img is None else to_gray(img).tobytes() for _, img in _images(batch)]
             cols = _passthrough(batch, keep + ["height", "width"])
             cols["gray"] = pa.array(out, pa.binary())
@@ -200,7 +201,7 @@ def grayscale(images: DataFrame, keep: list[str]) -> DataFrame:
 def resize(images: DataFrame, keep: list[str], side: int = PROFILE_SIDE) -> DataFrame:
     """Decoded images to ``bgr``, resized to ``side`` x ``side``."""
     def run(batches):
-        for batch in batches:
+        for batch in portions(batches):
             out = [None if img is None else resize_bicubic(img, side, side).tobytes()
                    for _, img in _images(batch)]
             cols = _passthrough(batch, keep)
@@ -213,7 +214,7 @@ def resize(images: DataFrame, keep: list[str], side: int = PROFILE_SIDE) -> Data
 def profiles(images: DataFrame, keep: list[str], resize_first: bool = True) -> DataFrame:
     """Decoded images to ``profile array<int>`` (NULL when none can be made)."""
     def run(batches):
-        for batch in batches:
+        for batch in portions(batches):
             out = []
             for _, img in _images(batch):
                 prof = None if img is None else photo_profile(img, resize_first)
@@ -228,7 +229,7 @@ def profiles(images: DataFrame, keep: list[str], resize_first: bool = True) -> D
 def altered_profiles(images: DataFrame, keep: list[str]) -> DataFrame:
     """Decoded images to their ``profile`` and, by the name of the change, those of their ``altered`` copies."""
     def run(batches):
-        for batch in batches:
+        for batch in portions(batches):
             own, altered = [], []
             for _, img in _images(batch):
                 own.append(None if img is None else photo_profile(img).tolist())
@@ -248,7 +249,7 @@ def crops(images: DataFrame, keep: list[str], side: int | None = CROP_SIDE,
     resize it to ``side`` x ``side`` (``None`` keeps the raw crop). With
     ``profile`` the crop's row profile is returned as well."""
     def run(batches):
-        for batch in batches:
+        for batch in portions(batches):
             xs, ys, ws, hs = _columns(batch, "x", "y", "w", "h")
             out, profs = [], []
             for i, img in _images(batch):
@@ -276,7 +277,7 @@ def crops(images: DataFrame, keep: list[str], side: int | None = CROP_SIDE,
 def outlines(images: DataFrame, keep: list[str]) -> DataFrame:
     """Draw every box in ``boxes array<struct<x, y, w, h>>`` onto its image."""
     def run(batches):
-        for batch in batches:
+        for batch in portions(batches):
             (boxes,) = _columns(batch, "boxes")
             out = []
             for i, img in _images(batch):
@@ -295,7 +296,7 @@ def outlines(images: DataFrame, keep: list[str]) -> DataFrame:
 def png_files(images: DataFrame, keep: list[str], pixels: str, height: str, width: str) -> DataFrame:
     """Encode B-G-R pixel bytes as PNG ``content``."""
     def run(batches):
-        for batch in batches:
+        for batch in portions(batches):
             ps, hs, ws = _columns(batch, pixels, height, width)
             out = []
             for p, h, w in zip(ps, hs, ws):

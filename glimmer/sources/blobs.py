@@ -22,6 +22,19 @@ from glimmer.workspace import qualified, ship_package, write_table
 READ_BYTES, READ_FILES = 64 << 20, 10_000
 #: Bytes that a file's own name may have on common file systems.
 NAME_BYTES = 255
+#: Rows of images or files that a task takes in hand at once.
+PORTION = 128
+
+
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in short batches, one of them at least.
+
+    What a task makes of images may be many times their size, so a whole batch of results
+    would not fit its memory.
+    """
+    for batch in batches:
+        for start in range(0, max(batch.num_rows, 1), PORTION):
+            yield batch.slice(start, PORTION)
 
 
 def _open_filesystem(uri: str):
@@ -111,7 +124,7 @@ def write_files(df: DataFrame, folder: str, name_col: str, content_col: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = _open_filesystem(folder)
         made = set()
-        for batch in batches:
+        for batch in portions(batches):
             names = batch.column(name_col).to_pylist()
             contents = batch.column(content_col).to_pylist()
             lengths = []

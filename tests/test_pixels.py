@@ -98,3 +98,13 @@ def test_resize_matches_kernel(spark, work):
     m = dense_weights(60, 30)
     exact = np.einsum("yh,hwc,xw->yxc", m, src, m)
     assert np.abs(np.clip(exact, 0, 255) - want).max() <= 0.5 + 1e-9
+
+
+def test_images_are_handled_in_short_batches():
+    import pyarrow as pa
+
+    from glimmer.sources.blobs import portions
+    batch = pa.record_batch({"n": list(range(300))})
+    parts = list(portions(iter([batch, batch.slice(0, 0)])))
+    assert [p.num_rows for p in parts] == [128, 128, 44, 0]
+    assert pa.Table.from_batches(parts)["n"].to_pylist() == list(range(300))
