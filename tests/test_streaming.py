@@ -143,3 +143,17 @@ def test_a_backlog_of_files_costs_the_feature_store_one_pass(spark, work):
     want = store.compact_features(spark.read.parquet(f"{work}/tables/feature_puts.parquet")).collect()
     assert sorted(got) == sorted(want)
     assert os.listdir(local(f"{work}/run/store/store/rows")) == ["batch=0"]
+
+
+def test_a_backlog_of_files_costs_the_gallery_index_one_pass(spark, work):
+    rng = np.random.default_rng(5)
+    for part in range(3):
+        names = [f"photo{part}.jpg", "same.jpg"]
+        drop_file(local(f"{work}/tables/photo_files.parquet"), f"part-{part}.parquet", pa.table({
+            "path": [f"file:/srv/gallery/{part}/{n}" for n in names], "name": names,
+            "content": [pixels.encode_png(rng.integers(0, 256, (40, 50, 3), dtype=np.uint8)) for _ in names]}))
+    drop_file(local(f"{work}/tables/feature_puts.parquet"), "part-0.parquet",
+              puts_table([(1, "same", "data:feature", PROFILE_A, 5), (2, "other", "data:feature", PROFILE_B, 3)]))
+    got = jobs.stream_gallery_index(spark, f"{work}/tables", f"{work}/run").collect()
+    assert sorted(got) == sorted(jobs.build_feature_index(spark, f"{work}/tables").collect())
+    assert sorted(os.listdir(local(f"{work}/run/index/state/rows"))) == ["batch=-1", "batch=0"]
