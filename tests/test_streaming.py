@@ -157,3 +157,15 @@ def test_a_backlog_of_files_costs_the_gallery_index_one_pass(spark, work):
     got = jobs.stream_gallery_index(spark, f"{work}/tables", f"{work}/run").collect()
     assert sorted(got) == sorted(jobs.build_feature_index(spark, f"{work}/tables").collect())
     assert sorted(os.listdir(local(f"{work}/run/index/state/rows"))) == ["batch=-1", "batch=0"]
+
+
+def test_a_backlog_of_files_costs_the_scores_one_pass(spark, work):
+    for part in range(3):
+        days = [dt.date(2017, 1, 2) + dt.timedelta(days=i) for i in range(part, 90, 3)]
+        prices = {c: [50.0 + d.day for d in days] for c in stocks.PRICE_COLUMNS}
+        drop_file(local(f"{work}/tables/daily_bars.parquet"), f"part-{part}.parquet", pa.table({
+            "symbol": ["AAA"] * len(days), "date": days, "fetched_at": [dt.datetime(2021, 1, 1)] * len(days), **prices}))
+    drop_file(local(f"{work}/tables"), "watchlist.parquet", pa.table({"symbol": ["AAA", "BBB"]}))
+    got = jobs.stream_stock_scores(spark, f"{work}/tables", f"{work}/run").collect()
+    assert {r.symbol: r.failed for r in got} == {"AAA": False, "BBB": True}
+    assert os.listdir(local(f"{work}/run/scores/bars/rows")) == ["batch=0"]
