@@ -7,8 +7,12 @@ L-BFGS over the distributed rows; only the weight vector travels to the driver.
 
 from __future__ import annotations
 
+from itertools import product
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from glimmer.sources.libsvm import parse_labelled
@@ -20,6 +24,10 @@ BLOCK_SIZE = 128
 MAX_ITER = 100
 SEED = 1234
 TRAIN_SHARE = 0.7
+#: Models of a cross-validation that are trained at the same time.
+TRAINED_TOGETHER = 4
+#: Points that are worth a task of their own in training.
+TASK_POINTS = 10_000
 
 
 def keyed_split(df: DataFrame, key: str, share: float = TRAIN_SHARE, seed: int = SEED
@@ -86,15 +94,26 @@ def choose_layout(spark: SparkSession, folder: str, work: str,
     valid, invalid = parse_labelled(write_table(lines, f"{work}/lines"))
     write_table(invalid, f"{work}/invalid_lines")
     fold = F.pmod(F.xxhash64(F.lit(SEED), "line_id"), F.lit(folds))
-    points = write_table(valid.withColumn("fold", fold), f"{work}/points").cache()
+    points = write_table(valid.withColumn("fold", fold), f"{work}/points")
+    # points are so short that Spark reads very many of them in one task
+    tasks = min(spark.sparkContext.defaultParallelism, points.count() // TASK_POINTS)
+    if tasks > points.rdd.getNumPartitions():
+        points = points.repartition(tasks)
+    points = points.cache()
+    points.count()  # once, before several models ask for them
+
+    def predicted(run: tuple[tuple[int, ...], int]) -> Row:
+        layers, held_out = run
+        model = train_mlp(points.where(F.col("fold") != held_out), layers)
+        return predict_labels(model, points.where(F.col("fold") == held_out)).agg(
+            F.count("*"), F.count_if(F.col("prediction") == F.col("label"))).first()
+
+    # each training is a chain of short jobs, whose gaps the others fill
+    with ThreadPool(TRAINED_TOGETHER) as pool:
+        hits = pool.map(inheritable_thread_target(spark)(predicted), list(product(layouts, range(folds))), chunksize=1)
     results = []
-    for layers in layouts:
-        rows = right = 0
-        for held_out in range(folds):
-            model = train_mlp(points.where(F.col("fold") != held_out), layers)
-            hits = predict_labels(model, points.where(F.col("fold") == held_out)).agg(
-                F.count("*"), F.count_if(F.col("prediction") == F.col("label"))).first()
-            rows, right = rows + hits[0], right + hits[1]
+    for i, layers in enumerate(layouts):
+        rows, right = (sum(column) for column in zip(*hits[i * folds:(i + 1) * folds]))
         results.append(("-".join(map(str, layers)), rows, right / max(rows, 1)))
     best = max(range(len(layouts)), key=lambda i: results[i][2])
     train_mlp(points, layouts[best]).save(f"{work}/model")

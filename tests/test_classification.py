@@ -45,3 +45,19 @@ def test_layout_is_chosen_from_files(spark, work, data_dir):
     model = MultilayerPerceptronClassificationModel.load(f"{work}/model")
     assert model.transform(points).count() == points.count()
     assert tuple(model.getLayers()) == layouts[found.index(best)]
+
+
+def test_layouts_are_trained_on_all_cores(spark, work, monkeypatch):
+    from glimmer.plans import classification
+    lines = [(f"{i % 3} 1:{i % 3} 2:{i % 7}",) for i in range(300)]
+    spark.createDataFrame(lines, "value string").coalesce(1).write.text(f"{work}/in")
+    monkeypatch.setattr(classification, "TASK_POINTS", 10)
+    train, tasks = classification.train_mlp, []
+
+    def watched(points, layers):
+        tasks.append(points.rdd.getNumPartitions())
+        return train(points, layers, max_iter=2)
+    monkeypatch.setattr(classification, "train_mlp", watched)
+    got = classification.choose_layout(spark, f"{work}/in", work, folds=2).collect()
+    assert [r.rows for r in got] == [300, 300] and sum(r.chosen for r in got) == 1
+    assert tasks == [spark.sparkContext.defaultParallelism] * 5
