@@ -32,16 +32,24 @@ def accepted_files(files: DataFrame, pattern: str = IMAGE_NAME_PATTERN) -> DataF
         .withColumn("ext", F.substring_index("name", ".", -1))
 
 
-def winning_files(files: DataFrame, pattern: str = IMAGE_NAME_PATTERN) -> DataFrame:
-    """One file per ``row_key``: the greatest path wins a name collision.
+def winning_paths(files: DataFrame, pattern: str = IMAGE_NAME_PATTERN) -> DataFrame:
+    """``(row_key, path)``: the greatest path wins a name collision.
 
-    The winner is picked without file contents and the greatest path is aggregated
-    before the shuffle, so a camera-default name shared by many folders costs one
-    path per map task. Contents are joined to the winning paths afterwards.
+    Paths are aggregated before the shuffle, so a camera-default name shared by many
+    folders costs one path per map task.
     """
-    acc = accepted_files(files, pattern)
-    winners = acc.groupBy("row_key").agg(F.max("path").alias("path")).select("path")
-    return acc.join(winners, "path").dropDuplicates(["path"]).select("row_key", "path", "ext", "content")
+    return accepted_files(files, pattern).groupBy("row_key").agg(F.max("path").alias("path"))
+
+
+def files_at(paths: DataFrame, files: DataFrame, pattern: str = IMAGE_NAME_PATTERN) -> DataFrame:
+    """The accepted file at each ``path`` of ``paths``; contents are moved for this only."""
+    return accepted_files(files, pattern).join(paths.select("path"), "path").dropDuplicates(["path"]) \
+        .select("row_key", "path", "ext", "content")
+
+
+def winning_files(files: DataFrame, pattern: str = IMAGE_NAME_PATTERN) -> DataFrame:
+    """One file per ``row_key``, picked as in :func:`winning_paths`."""
+    return files_at(winning_paths(files, pattern), files, pattern)
 
 
 def ingest_gallery(files: DataFrame, work: str, pattern: str = IMAGE_NAME_PATTERN

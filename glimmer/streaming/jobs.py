@@ -122,18 +122,19 @@ def maintain_gallery_index(files: DataFrame, store: DataFrame, out: str, checkpo
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        winners = gallery.winning_files(batch)
         touched = buckets_of(gallery.accepted_files(batch), "row_key")
         prev = stored_rows(spark, f"{out}/state", INDEX_STATE, batch_id, touched)
-        newer = winners.join(prev.select("row_key", "photo_path"), "row_key", "left") \
-            .where(F.col("photo_path").isNull() | (F.col("path") > F.col("photo_path"))) \
-            .select("row_key", "path", "content")
+        # what is new is settled by paths alone, so that contents are moved once
+        newer = gallery.winning_paths(batch).join(prev.select("row_key", "photo_path"), "row_key", "left") \
+            .where(F.col("photo_path").isNull() | (F.col("path") > F.col("photo_path")))
         attempt = _attempt(work, batch_id)
-        profiled = gallery.decode_files(newer, attempt, pixels.profiles)
+        profiled = gallery.decode_files(gallery.files_at(newer, batch).select("row_key", "path", "content"), attempt,
+                                        pixels.profiles)
         write_snapshot(profiled.where(~F.col("ok")).select("path"), f"{out}/rejected", batch_id)
         updates = profiled.select("row_key", F.col("path").alias("photo_path"),
                                   F.col("profile").alias("photo_feature"))
-        base = prev.select("row_key", "base_feature", "base_valid")
+        # the stored rows of other photos stay where they are
+        base = prev.join(updates.select("row_key"), "row_key", "left_semi").select("row_key", "base_feature", "base_valid")
         changed = write_table(updates.join(base, "row_key", "left")
                               .select("row_key", "base_feature", "base_valid", "photo_path", "photo_feature"),
                               f"{attempt}/changed")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -169,3 +170,30 @@ def test_a_backlog_of_files_costs_the_scores_one_pass(spark, work):
     got = jobs.stream_stock_scores(spark, f"{work}/tables", f"{work}/run").collect()
     assert {r.symbol: r.failed for r in got} == {"AAA": False, "BBB": True}
     assert os.listdir(local(f"{work}/run/scores/bars/rows")) == ["batch=0"]
+
+
+def test_a_gallery_batch_moves_contents_once(spark, work, monkeypatch, capsys):
+    names = ["a.jpg", "b.jpg"]
+    drop_file(local(f"{work}/inbox"), "part-0.parquet", pa.table({
+        "path": [f"file:/srv/gallery/{n}" for n in names], "name": names,
+        "content": [pixels.encode_png(np.zeros((40, 50, 3), np.uint8))] * 2}))
+    plans, decode = [], gallery.decode_files
+
+    def explained(files, *rest):
+        capsys.readouterr()
+        files.explain("formatted")
+        plans.append(capsys.readouterr().out)
+        return decode(files, *rest)
+
+    monkeypatch.setattr(gallery, "decode_files", explained)
+    start = spark.createDataFrame([("a", [1] * 30, True)], "row_key string, feature array<int>, valid boolean")
+    source = spark.readStream.schema("path string, name string, content binary").parquet(f"{work}/inbox")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables too large to be sent to every task
+    try:
+        got = streams.maintain_gallery_index(source, start, f"{work}/index", f"{work}/ck", work)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(r.row_key for r in got.collect()) == ["a", "b"]
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plans[0])
+    assert len([columns for columns in moved if "content#" in columns]) == 1
