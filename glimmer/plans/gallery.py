@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from glimmer.functions.names import IMAGE_NAME_PATTERN
 from glimmer.functions.profiles import format_profile
 from glimmer.operators import matching, pixels, store
-from glimmer.sources.blobs import read_files, walk_files
+from glimmer.sources.blobs import read_files, short_batches, walk_files
 from glimmer.sources.images import decode_content
 from glimmer.workspace import write_bucketed, write_table
 
@@ -83,8 +83,9 @@ def decode_files(files: DataFrame, work: str, operation: Callable | None = None,
     once, so that later steps read them instead of decoding again.
     """
     stage = f"{work}/staged/{uuid.uuid4().hex[:12]}"
-    return write_table(decode_content(files, key, "content", f"{stage}/blobs", operation),
-                       f"{stage}/decoded")
+    with short_batches(files.sparkSession):
+        return write_table(decode_content(files, key, "content", f"{stage}/blobs", operation),
+                           f"{stage}/decoded")
 
 
 def row_profiles(files: DataFrame, work: str, resize: bool = True,

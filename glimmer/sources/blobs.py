@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
@@ -37,6 +38,22 @@ def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, PORTION)
 
 
+@contextmanager
+def short_batches(spark: SparkSession) -> Iterator[None]:
+    """Within it, Spark hands images and files to Python workers in short batches too.
+
+    Steps that follow each other in a task have a worker each, and each holds a batch or two.
+    The session's own setting holds again afterwards.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, PORTION)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _open_filesystem(uri: str):
     from pyarrow import fs
 
@@ -153,5 +170,6 @@ def export_files(df: DataFrame, folder: str, name_col: str, content_col: str,
                  manifest_path: str) -> DataFrame:
     """Write the files and a Parquet manifest of them; return the manifest."""
     written = write_files(df, folder, name_col, content_col)
-    written.write.mode("errorifexists").parquet(manifest_path)
+    with short_batches(df.sparkSession):
+        written.write.mode("errorifexists").parquet(manifest_path)
     return df.sparkSession.read.parquet(manifest_path)

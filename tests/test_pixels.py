@@ -1,6 +1,7 @@
 """Pixel kernels and the decode path through Spark's image source."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,3 +109,20 @@ def test_images_are_handled_in_short_batches():
     parts = list(portions(iter([batch, batch.slice(0, 0)])))
     assert [p.num_rows for p in parts] == [128, 128, 44, 0]
     assert pa.Table.from_batches(parts)["n"].to_pylist() == list(range(300))
+
+
+def test_workers_get_images_in_short_batches(spark, work):
+    def rows(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"file_name": batch.column("file_name"), "decoded_channels": batch.column("decoded_channels"),
+                                              "together": pa.array([batch.num_rows] * batch.num_rows, pa.int64())})
+
+    def together(images, keep):
+        return images.select(*keep).coalesce(1).mapInArrow(rows, "file_name string, decoded_channels int, together long")
+
+    setting = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    image = pixels.encode_png(np.zeros((4, 5, 3), np.uint8))
+    files = spark.createDataFrame([(f"{i}.png", image) for i in range(300)], "path string, content binary")
+    sizes = gallery.decode_files(files, work, together)
+    assert sorted(r.together for r in sizes.collect()) == [44] * 44 + [128] * 256
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == setting
