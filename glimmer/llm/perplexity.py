@@ -13,8 +13,8 @@ alone reject nothing, since quoted and copied prose has them too.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,42 +22,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glimmer.llm.tasks import map_batches, portions, utf8, written
-from glimmer.llm.word_pairs import WordPairs, half, pair_keys
-from glimmer.llm.words import WordHashes, runs
+from glimmer.llm.word_pairs import WORD_BITS, WordPairs, half, summed
+from glimmer.llm.words import hashed_words, mixed, runs
 
 ORDER = 4
-#: Bytes of text that are looked up together.
-LOOKED_UP = 1 << 22
+#: Bytes of text that are measured together.
+MEASURED = 1 << 18
+#: Words whose pairs are looked up together.
+LOOKED_UP = 1 << 21
 START, END, DIGIT, OTHER = 0, 1, 2, 3
 
 
 def _symbols() -> np.ndarray:
     """The symbol of each code point below 128: letters have their own, marks share one."""
-    table = np.full(128, OTHER, np.int64)
+    table = np.full(128, OTHER, np.int32)
     table[48:58] = DIGIT
     table[97:123] = np.arange(4, 30)
     return table
 
 
 ASCII = _symbols()
+#: Of each byte: whether it begins a character of a word, and whether it is a symbol character.
+IN_WORDS = ~np.isin(np.arange(256), list(b" \t\n\v\f\r")) & ((np.arange(256) & 0xC0) != 0x80)
+MARKS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
 def packed_runs(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Each word's letter runs, packed at 6 bits a symbol, and where each word's runs start.
 
-    A word of n letters has n + 1 runs; the last one predicts its end.
+    A word of n letters has n + 1 runs; the last one predicts its end. An item may
+    hold several words with a zero character between them.
     """
-    text = np.frombuffer("\0".join([w.lower() for w in words]).encode("utf-32-le") + bytes(4), np.uint32)
-    ends = np.flatnonzero(text == 0)
-    symbols = np.where(text < 128, ASCII[np.minimum(text, 127)], 30 + text % 34)
+    text = np.frombuffer("\0".join(words).lower().encode("utf-32-le") + bytes(4), np.uint32)
+    symbols = ASCII[np.minimum(text, 127)]
+    other = np.flatnonzero(text > 127)
+    symbols[other] = 30 + text[other] % 34
+    ends = text == 0
     symbols[ends] = END
-    starts = np.concatenate([[0], ends[:-1] + 1])
-    place = np.arange(len(text)) - np.repeat(starts, ends - starts + 1)
-    codes = symbols.copy()
+    codes, inside = symbols.copy(), np.ones(len(text), bool)
     for back in range(1, ORDER):
-        earlier = np.concatenate([np.zeros(back, np.int64), symbols[:-back]])[:len(symbols)]
-        codes |= np.where(place >= back, earlier, START) << (6 * back)
-    return codes, starts
+        inside[:back] = False
+        inside[back:] &= ~ends[:-back]
+        codes[back:] |= np.where(inside[back:], symbols[:-back], START) << 6 * back
+    return codes, np.concatenate([[0], np.flatnonzero(ends)[:-1] + 1])
+
+
+def _letter_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """``packed_runs`` of all words of the texts."""
+    words = b"\n".join(texts).replace(b"\0", b"\1").split()
+    return packed_runs([b"\0".join(words).decode(errors="replace")])
 
 
 class KneserNey:
@@ -84,6 +97,19 @@ class KneserNey:
         totals = np.bincount(of, counts)
         return codes, (counts - discount) / totals[of], contexts, np.bincount(of, discount) / totals
 
+    @cached_property
+    def _known(self) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each counted run, by its code, and the log probability at each place from 1."""
+        codes = self.levels[0][0]
+        places = np.zeros(1 << 6 * ORDER, np.int32)
+        places[codes] = np.arange(1, len(codes) + 1)
+        return places, np.concatenate([[0], self.log_probabilities(codes)])
+
+    def of_counted(self, codes: np.ndarray) -> np.ndarray:
+        """``log_probabilities`` of runs that the model has counted, at the price of a table in memory."""
+        places, logs = self._known
+        return logs[places[codes]]
+
     def log_probabilities(self, codes: np.ndarray) -> np.ndarray:
         result = np.full(len(codes), 1 / 64)
         for length, (runs_, shares, contexts, rest) in zip(range(1, ORDER + 1), reversed(self.levels)):
@@ -98,23 +124,16 @@ class KneserNey:
 def count_runs(documents: DataFrame) -> DataFrame:
     """(code, times) of every letter run in the ``text`` of all documents."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, times = np.empty(0, np.int64), np.empty(0, np.int64)
-        words: Counter[bytes] = Counter()
-
-        def added() -> tuple[np.ndarray, np.ndarray]:
-            own, starts = packed_runs([w.decode() for w in words])
-            weights = np.repeat(np.fromiter(words.values(), np.int64), np.diff(starts, append=len(own)))
-            merged, of = np.unique(np.concatenate([codes, own]), return_inverse=True)
-            words.clear()
-            return merged, np.bincount(of, np.concatenate([times, weights])).astype(np.int64)
-
-        for batch in batches:
-            for text in utf8(batch.column("text")):
-                words.update((text or b"").split())
-                if len(words) > 100_000:
-                    codes, times = added()
-        if words:
-            codes, times = added()
+        codes, times = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for part in (part for batch in batches for part in portions(batch, "text", MEASURED)):
+            texts = [text for text in utf8(part.column("text")) if text and not text.isspace()]
+            if texts:
+                own, often = np.unique(_letter_runs(texts)[0], return_counts=True)
+                codes.append(own.astype(np.int64))
+                times.append(often)
+            if len(codes) > 32:
+                codes, times = ([x] for x in summed(np.concatenate(codes), np.concatenate(times)))
+        codes, times = summed(np.concatenate(codes), np.concatenate(times))
         for start in range(0, len(codes), 50_000):
             part = slice(start, start + 50_000)
             yield pa.RecordBatch.from_arrays([pa.array(codes[part]), pa.array(times[part])], ["code", "times"])
@@ -123,17 +142,36 @@ def count_runs(documents: DataFrame) -> DataFrame:
             .groupBy("code").agg(F.sum("times").alias("times")))
 
 
-def _features(text: bytes, words: list[bytes], hashes: np.ndarray) -> tuple[int, int, int, int]:
-    """Code points in words, symbol characters, repeated lines, words in repeated windows of three."""
-    letters = np.frombuffer(b"".join(words), np.uint8)
-    lines = [line for line in text.split(b"\n") if line.strip(b" \t\n\v\f\r")]
-    repeated = 0
-    if len(words) > 3:
-        _, of, times = np.unique(runs(hashes, 3), return_inverse=True, return_counts=True)
-        twice = times[of] > 1
-        repeated = int(np.count_nonzero(np.pad(twice, (0, 2)) | np.pad(twice, 1) | np.pad(twice, (2, 0))))
-    return (int(np.count_nonzero((letters & 0xC0) != 0x80)), len(text) - len(text.translate(None, b"#*$%&|<>")),
-            len(lines) - len(set(lines)), repeated)
+def _repeated_words(hashes: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """Which words lie in a window of three that their text has twice or more; ``of`` has the text of each word."""
+    if len(hashes) < 3:
+        return np.zeros(len(hashes), bool)
+    whole = np.flatnonzero(of[2:] == of[:-2])
+    windows = mixed(runs(hashes, 3)[whole] + of[whole].astype(np.uint64))
+    order = np.argsort(windows)
+    same = np.flatnonzero(np.diff(windows[order]) == 0)
+    twice = np.zeros(len(hashes) - 2, bool)
+    twice[whole[order[np.concatenate([same, same + 1])]]] = True
+    return np.pad(twice, (0, 2)) | np.pad(twice, 1) | np.pad(twice, (2, 0))
+
+
+def _repeated_lines(text: bytes) -> int:
+    """How many lines with a word equal an earlier line."""
+    lines = [line for line in text.split(b"\n") if line and not line.isspace()]
+    return len(lines) - len(set(lines))
+
+
+def _features(texts: list[bytes], hashes: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """Code points in words, symbol characters, repeated lines, words in repeated windows of three of each text."""
+    letters = np.frombuffer(b"".join(texts), np.uint8)
+    ends = np.cumsum([len(text) for text in texts])
+    of = np.repeat(np.arange(len(texts)), sizes)
+
+    def in_each(marks: np.ndarray) -> np.ndarray:
+        return np.diff(np.concatenate([[0], np.cumsum(marks)])[ends], prepend=0)
+
+    return [in_each(IN_WORDS[letters]), in_each(MARKS[letters]), np.array([_repeated_lines(text) for text in texts]),
+            np.bincount(of[_repeated_words(hashes, of)], minlength=len(texts))]
 
 
 MEASURES = ("log_perplexity", "log_spelling")
@@ -206,40 +244,44 @@ def quality(documents: DataFrame, id_column: str = "doc_id", text_column: str =
     if len(counted):
         model = KneserNey(counted["code"].to_numpy(), counted["times"].to_numpy())
         shared = documents.sparkSession.sparkContext.broadcast(model)
-        pairs = WordPairs(rows)
-
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, known = WordHashes(), {}
-        for part in (part for batch in batches for part in portions(batch, "text", LOOKED_UP)):
-            found, keys, spelling, halves = [], [], [], []
-            for start in range(0, part.num_rows, 512):
-                texts = [t or b"" for t in utf8(part.column("text").slice(start, 512))]
-                words = [t.split() for t in texts]
-                if len(known) > 150_000:
-                    known.clear()
-                if new := list({w for own in words for w in own} - known.keys()):
-                    codes, starts = packed_runs([w.decode() for w in new])
-                    known.update(zip(new, np.add.reduceat(shared.value.log_probabilities(codes), starts).tolist()))
-                for text, own in zip(texts, words):
-                    hashed = hashes.of(own)
-                    found.append((len(own), *_features(text, own, hashed)))
-                    keys.append(pair_keys(hashed))
-                    spelling.append(np.fromiter(map(known.__getitem__, own), np.float64, len(own)))
-                    halves.append(half(text))
-            sizes = np.array([f[0] for f in found])
-            logs = np.concatenate(spelling)
-            whole = logs
-            if len(logs):
-                whole = pairs.log_probabilities(np.concatenate(keys), np.repeat(halves, sizes), logs)
-            of, letters = np.repeat(np.arange(len(sizes)), sizes), sizes + np.array([f[1] for f in found])
-            perplexities = [pa.array(-np.bincount(of, x, len(sizes)) / np.maximum(letters, 1), mask=sizes == 0)
-                            for x in (whole, logs)]
+        ends = counted["code"] % 64 == END
+        pairs = WordPairs(rows, int(counted["times"][ends].sum()))
+
+    def scored(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
+        columns, figures, *arrays = zip(*parts)
+        words, sizes, halves, spelling = map(np.concatenate, arrays)
+        whole = pairs.log_probabilities(words, sizes, halves, spelling) if len(words) else spelling
+        of, figures = np.repeat(np.arange(len(sizes)), sizes), np.concatenate(figures, axis=1)
+        letters = np.maximum(sizes + figures[0], 1)
+        perplexities = [-np.bincount(of, logs, len(sizes)) / letters for logs in (whole, spelling)]
+        start = 0
+        for own in columns:
+            part = slice(start, start := start + own.num_rows)
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), part.column("language"), part.column("source"),
-                 *(pa.array(column, pa.int64()) for column in zip(*found)), *perplexities],
+                [*own.columns, *(pa.array(column[part]) for column in (sizes, *figures)),
+                 *(pa.array(column[part], mask=sizes[part] == 0) for column in perplexities)],
                 ["id", "language", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                  "log_perplexity", "log_spelling"])
 
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
+        for part in (part for batch in batches for part in portions(batch, "text", MEASURED)):
+            texts = [text or b"" for text in utf8(part.column("text"))]
+            hashes, sizes = hashed_words(texts)
+            spelling = np.empty(0)
+            if len(hashes):
+                codes, starts = _letter_runs(texts)
+                spelling = np.add.reduceat(shared.value.of_counted(codes), starts)
+            parts.append((part.select(["id", "language", "source"]), np.stack(_features(texts, hashes, sizes)),
+                          (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64), sizes,
+                          np.array([half(text) for text in texts]), spelling))
+            size += len(hashes)
+            if size > LOOKED_UP:
+                yield from scored(parts)
+                parts, size = [], 0
+        if parts:
+            yield from scored(parts)
+
     types = {f.name: f.dataType.simpleString() for f in rows.schema}
     figures = written(map_batches(
         rows, measured, f"id {types['id']}, language {types['language']}, source string, n_words long, "

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import xxhash
 
@@ -34,6 +36,16 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of the texts, and the number of words of each text.
+
+    They equal those of ``WordHashes``. None are remembered, which is faster for large vocabularies.
+    """
+    words = [text.split() for text in texts]
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, sizes.sum()), sizes
+
+
 def runs(hashes: np.ndarray, width: int) -> np.ndarray:
     """One hash for each run of ``width`` words; a shorter text is one run of all its words."""
     width = min(width, len(hashes))

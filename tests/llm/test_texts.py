@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from glimmer.llm import graph, line_dedup, near_duplicates, perplexity, token_counts, toxicity, trie_bpe
+from glimmer.llm import graph, line_dedup, near_duplicates, perplexity, token_counts, toxicity, trie_bpe, word_pairs
+from glimmer.llm.words import hashed_words
 
 SPACE = " \t\n\v\f\r"
 ODD_TEXTS = [None, "", " \n\t ", "one", "One two three", "<|endoftext|>a b<|endoftext|>", "é" * 40, "a" * 3000,
@@ -188,6 +189,45 @@ def test_shuffled_words_are_rejected(spark):
     assert not any(found[i].kept or found[i].base_failed for i in range(120, 130))
 
 
+def test_word_pairs_take_few_bytes_and_lose_no_count(spark):
+    rng = random.Random(12)
+    vocabulary = [f"w{i}" for i in range(2000)]
+    texts = [" ".join(rng.choices(vocabulary, k=1000)) for _ in range(200)]
+    rows = word_pairs.count_pairs(documents(spark, texts).coalesce(1), 3).toArrow()
+    keys, times = word_pairs.unpacked_counts(iter(rows.to_batches()))
+    counts = Counter((word_pairs.half(t.encode()), *pair) for t in texts for pair in zip([None, *t.split()], t.split()))
+    assert sorted(times) == sorted(counts.values())
+    assert sum(len(x) for c in ("keys", "times") for x in rows[c].to_pylist()) < 6 * len(counts)
+    assert np.array_equal(word_pairs.pair_keys(*word_pairs.paired_words(keys >> 1, 3), 3), keys >> 1)
+
+
+@pytest.mark.parametrize("shard_words", [word_pairs.SHARD_WORDS, 500])
+def test_word_probabilities_equal_plain_counts(spark, monkeypatch, shard_words):
+    monkeypatch.setattr(word_pairs, "SHARD_WORDS", shard_words)
+    rng = random.Random(13)
+    vocabulary = [f"w{i}" for i in range(60)]
+    texts = [" ".join(rng.choices(vocabulary, k=rng.randrange(1, 80)) + [f"only{i}"]) for i in range(80)] + ["", "w1"]
+    tokens, halves = [t.split() for t in texts], [word_pairs.half(t.encode()) for t in texts]
+    hashes, sizes = hashed_words([t.encode() for t in texts])
+    assert sizes.tolist() == [len(t) for t in tokens]
+    model = word_pairs.WordPairs(documents(spark, texts), int(sizes.sum()))
+    found = model.log_probabilities((hashes >> np.uint64(33)).astype(np.int64), sizes, np.array(halves), np.full(len(hashes), -9.0))
+
+    pairs = [Counter(p for t, h in zip(tokens, halves) if h == side for p in zip([None, *t], t)) for side in (0, 1)]
+    both = set.intersection(*({w for pair in own for w in pair} for own in pairs))
+    expected = []
+    for own, side in zip(tokens, halves):
+        other = pairs[1 - side]
+        for before, word in zip([None, *own], own):
+            share = max(sum(w == word for _, w in other) - 0.75, 0) / len(other) if word in both else 0
+            result = share + 0.75 * len({w for _, w in other}) / len(other) * np.exp(-9)
+            after = [n for (b, _), n in other.items() if b == before and b in both]
+            if after:
+                result = (max(other[before, word] - 0.75, 0) + 0.75 * len(after) * result) / sum(after)
+            expected.append(np.log(result))
+    assert found == pytest.approx(expected)
+
+
 def test_a_third_of_noise_does_not_widen_the_bands(spark):
     rng = random.Random(9)
     # figures made up for the test: one source of noise with a third of the rows, and a small language of noise only
